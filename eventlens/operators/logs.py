@@ -131,7 +131,8 @@ def log_sessions(stamped: DataFrame, gap: str = "1 millisecond", own: str = "own
     on a stream as well, where a watermark decides when a session is complete.
     """
     return (stamped.filter(F.col(own).isNotNull())
-            .groupBy("source", F.col(own).alias("_stamp"), F.session_window(F.col(own), gap).alias("_s"))
+            .groupBy("source", F.unix_micros(F.col(own)).alias("_stamp"),
+                     F.session_window(F.col(own), gap).alias("_s"))
             .agg(F.count(F.lit(1)).alias("n_lines"), F.min("line_no").alias("first_line_no"))
             .select("source", F.col("_s.start").alias("session_start"),
                     F.col("_s.end").alias("session_end"), "n_lines", "first_line_no"))

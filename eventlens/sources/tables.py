@@ -16,14 +16,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a table: a ``<name>.parquet`` file or folder of Parquet files.
+    """Streaming read of a table kept as a folder of Parquet files, or as one Parquet file.
 
-    The schema is taken from the stored files, so no inference runs on the stream.
-    A table kept as a folder is read file by file as files land in it.
+    The schema is taken from the stored files, so no inference runs on the stream.  A
+    table kept as a folder is read file by file as files land in it; a table kept as
+    a single file is read through its folder with a file-name filter.
     """
     path = table_path(folder, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    stored = spark.read.parquet(path)
+    reader = spark.readStream.schema(stored.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = stored.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + f"{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
