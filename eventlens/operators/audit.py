@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.routing import segment_for
 from eventlens.functions.sequence import number_rows
+from eventlens.functions.text import utf8_bytes, utf8_text
 from eventlens.functions.times import (epoch_millis, millis_of, parse_iso_utc,
                                        whole_hours_between)
 
@@ -110,3 +112,21 @@ def running_histogram(ages: DataFrame, order_by=("request_time", "line_id"),
     slice_col = F.floor(millis_of(F.col("request_time")) / F.lit(bucket_ms))
     return number_rows(ages, order_by=list(order_by), partition_by=["hours_before"],
                        buckets=[slice_col], name="running_n")
+
+
+def summarize_events(events: DataFrame, as_of, segments: int = 1) -> DataFrame:
+    """Audit events of an event table reduced to user and age, as events for a second stream.
+
+    Payloads are decoded as UTF-8 and parsed like audit lines; unusable ones are skipped
+    and NonEvent ones kept.  The new routing key is the user name (empty when absent) and
+    the payload is the JSON summary ``{"username": ..., "before": ...}`` of two strings.
+    """
+    lines = events.select(F.col("scope").alias("src_scope"), F.col("segment").alias("src_segment"),
+                          F.col("offset").alias("src_offset"), "ts", utf8_text(F.col("payload")).alias("line"))
+    ages = audit_ages(lines, as_of, keep=("src_scope", "src_segment", "src_offset", "ts"))
+    key = F.coalesce(F.col("username"), F.lit(""))
+    summary = F.to_json(F.struct(F.col("username"), F.col("hours_before").cast("string").alias("before")),
+                        {"ignoreNullFields": "false"})
+    return ages.select("src_scope", "src_segment", "src_offset", "ts", key.alias("routing_key"),
+                       segment_for(key, segments).alias("segment"), "username", "hours_before",
+                       summary.alias("summary"), utf8_bytes(summary).alias("payload"))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import epoch_millis
 from eventlens.operators import audit as ops
+from eventlens.operators.events import OFFSET_BUCKET, select_stream
 from eventlens.session import use_utc, work_path
+from eventlens.sources.event_tables import append_events, number_from_tails
 from eventlens.sources.tables import read_table
 
 # The reference moment the jobs measure ages from unless told otherwise.
@@ -60,6 +62,26 @@ def audit_histogram_lexical(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return ops.sorted_histogram(ops.age_histogram(ops.audit_ages(kept, as_of)), lexical=True)
 
 
+def audit_forward_summaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, target: str = "audit-summaries",
+                            segments: int = 1, target_path: str | None = None) -> DataFrame:
+    """Reduce each audit event of the stream table to user and age and append it to a second stream.
+
+    The summary ``{"username": ..., "before": ...}`` is keyed by user name (the empty
+    key for a missing user); offsets in the target follow the source order.
+    """
+    use_utc(spark)
+    path = target_path or work_path(spark, f"stream-{target}")
+    events = select_stream(read_table(spark, data_dir, "stream_events"), None, "audit")
+    summaries = ops.summarize_events(events, as_of, segments)
+    numbered = number_from_tails(
+        spark, summaries, path, order_by=["src_scope", "src_segment", "src_offset"],
+        buckets=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))])
+    append_events(numbered.withColumn("stream", F.lit(target)), path)
+    return spark.read.parquet(path).select(
+        F.col("src_scope").alias("scope"), F.col("src_segment").alias("segment"),
+        F.col("src_offset").alias("offset"), "routing_key", "username", "hours_before", "summary")
+
+
 def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NonEvent lines that cannot be used for age analysis, with their reason."""
     return ops.quarantined(ops.drop_non_events(_lines(spark, data_dir)))
@@ -67,31 +89,37 @@ def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _AS_OF_MS = epoch_millis(DEFAULT_AS_OF)
 
+
+
+def audit_parsed_sql(source: str) -> str:
+    """DuckDB statement of parsed audit lines (``line_id``, ``line``) of a source relation."""
+    return AUDIT_PARSED_TEMPLATE.replace("__SOURCE__", source)
+
+
 # DuckDB statement of the usable audit lines and their ages, shared by the checks below.
-AUDIT_PARSED_SQL = f"""
+AUDIT_PARSED_TEMPLATE = f"""
 WITH src AS (
-  SELECT line_id, line,
-         coalesce(json_valid(line), false) AS ok_json
-  FROM audit_lines
+  SELECT *, coalesce(json_valid(line), false) AS ok_json FROM __SOURCE__
 ), typed AS (
-  SELECT line_id, line,
+  SELECT *,
          ok_json AND json_type(CASE WHEN ok_json THEN line ELSE '0' END) = 'OBJECT' AS is_obj,
          CASE WHEN ok_json THEN json_extract_string(line, '$.requestReceivedTimestamp') END AS t,
          CASE WHEN ok_json THEN json_extract_string(line, '$.user.username') END AS username
   FROM src
 ), parsed AS (
-  SELECT line_id, line, username, t, is_obj,
+  SELECT *,
          CASE WHEN regexp_full_match(t, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z')
-              THEN try_cast(replace(t, 'Z', '') AS TIMESTAMP) END AS ts
+              THEN try_cast(replace(t, 'Z', '') AS TIMESTAMP) END AS ts_
   FROM typed
 )
-SELECT line_id, line, username, ts,
+SELECT *, ts_ AS ts,
        CASE WHEN NOT is_obj THEN 'not_json' WHEN t IS NULL THEN 'no_time'
-            WHEN ts IS NULL THEN 'bad_time' END AS reason,
-       CASE WHEN is_obj AND ts IS NOT NULL
-            THEN (epoch_ms(ts) - {_AS_OF_MS}) // 3600000 END AS hours_before
+            WHEN ts_ IS NULL THEN 'bad_time' END AS reason,
+       CASE WHEN is_obj AND ts_ IS NOT NULL
+            THEN (epoch_ms(ts_) - {_AS_OF_MS}) // 3600000 END AS hours_before
 FROM parsed
 """
+AUDIT_PARSED_SQL = audit_parsed_sql("audit_lines")
 
 # Reference statement: hour histogram of kept lines, numbered by hour.
 AUDIT_HOUR_HISTOGRAM_SQL = f"""
@@ -133,3 +161,12 @@ AUDIT_QUARANTINE_SQL = f"""
 WITH p AS ({AUDIT_PARSED_SQL})
 SELECT line_id, reason FROM p WHERE line NOT LIKE '%NonEvent%' AND reason IS NOT NULL
 """
+
+AUDIT_FORWARD_SUMMARIES_SQL = f"""
+WITH p AS ({audit_parsed_sql("(SELECT scope AS src_scope, segment AS src_segment, \"offset\" AS src_offset, "
+                               "decode(payload) AS line FROM stream_events WHERE stream = 'audit')")})
+SELECT src_scope AS scope, src_segment AS segment, src_offset AS "offset", coalesce(username, '') AS routing_key,
+       username, hours_before::BIGINT AS hours_before,
+       json_object('username', username, 'before', hours_before::VARCHAR)::VARCHAR AS summary
+FROM p WHERE reason IS NULL
+"""
