@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators.events import select_stream
-from eventlens.plans import audit, backup, intake, network
+from eventlens.plans import audit, backup, intake, logs, network
 from eventlens.plans.audit import DEFAULT_AS_OF
 from eventlens.plans.backup import DEFAULT_RUN_ID
 from eventlens.session import use_utc, work_path
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming import jobs
+from eventlens.streaming import records as records_stream
+from eventlens.streaming.sinks import IdempotentBatchWriter, run_available
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -76,6 +78,24 @@ def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = No
     return spark.read.parquet(f"{base}/table").select("host", "n")
 
 
+def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 hour", lateness_ms: int = 3_600_000,
+                       root: str | None = None) -> DataFrame:
+    """Log records assembled on a stream of log lines; records still open at the end are closed.
+
+    The stream emits each record once, when it is complete; after the input is drained,
+    the records left open are assembled from the stored lines and written beside them.
+    """
+    base = _root(spark, "log-records-stream", root)
+    records = records_stream.stream_log_records(stream_table(spark, data_dir, "log_lines"), lateness, lateness_ms)
+    run_available(records, IdempotentBatchWriter(f"{base}/emitted"), f"{base}/checkpoint")
+    emitted = spark.read.parquet(f"{base}/emitted")
+    records_stream.close_open_records(read_table(spark, data_dir, "log_lines"), emitted) \
+        .write.mode("overwrite").parquet(f"{base}/closed")
+    final = emitted.drop("batch_id").unionByName(spark.read.parquet(f"{base}/closed"))
+    return final.select("source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class",
+                        "is_exception")
+
+
 def late_log_sessions(spark: SparkSession, data_dir: str, lateness: str = "4 seconds",
                       root: str | None = None) -> DataFrame:
     """Streaming log sessions accepting lines up to ``lateness`` late."""
@@ -104,3 +124,13 @@ RESUME_BACKUP_SQL = "SELECT object_key, sequence, segment, \"offset\", routing_k
 STREAM_POST_INTAKE_SQL = intake.APPEND_POST_EVENTS_SQL
 
 STREAM_HOST_COUNTS_SQL = network.HOST_COUNTS_SQL
+
+# Records as runs of adjacent lines sharing a carried stamp.
+STREAM_LOG_RECORDS_SQL = logs.LOG_RECORDS_SQL.replace(
+    "GROUP BY source, ts)", "GROUP BY source, run)").replace(
+    "SELECT source, ts, min(line_no) AS first_line_no,", "SELECT source, run, any_value(ts) AS ts, min(line_no) AS first_line_no,").replace(
+    "  FROM c), g AS (", "  FROM r), g AS (").replace(
+    "WITH c AS (", "WITH c0 AS (").replace(
+    "), w AS (", "), c AS (SELECT * FROM c0), r AS (SELECT *, sum(CASE WHEN ts IS NOT DISTINCT FROM prev THEN 0 ELSE 1 END) "
+    "OVER (PARTITION BY source ORDER BY line_no) AS run FROM (SELECT *, lag(ts) OVER (PARTITION BY source ORDER BY line_no) "
+    "AS prev, row_number() OVER (PARTITION BY source ORDER BY line_no) AS rn FROM c)), w AS (", 1)
