@@ -34,20 +34,23 @@ def with_ipv6_text(df: DataFrame, col: str) -> DataFrame:
     """Replace a column of 32 hex digits (four little-endian words) with compressed IPv6 text.
 
     Groups are lower-case hex without leading zeros; the first longest run of two or more
-    zero groups becomes ``::``; IPv4-mapped addresses print as ``::ffff:a.b.c.d``.  The
-    steps are separate columns so that each intermediate value is computed once per row.
+    zero groups becomes ``::``; IPv4-mapped addresses print as ``::ffff:a.b.c.d``.  Zero
+    groups are marked in an eight-character flag string, so the longest run is found with
+    plain string searches.  The steps are separate columns, each computed once per row.
     """
-    net, groups, runs = f"_{col}_net", f"_{col}_groups", f"_{col}_runs"
+    net, groups, flags = f"_{col}_net", f"_{col}_groups", f"_{col}_flags"
     staged = df.withColumn(net, _network_order(F.col(col)))
     staged = staged.withColumn(groups, F.array(
         *[F.lower(F.conv(F.substring(F.col(net), 4 * i + 1, 4), 16, 16)) for i in range(8)]))
-    padded = F.concat(F.transform(F.col(groups), lambda g: g == "0"), F.array(F.lit(False)))
-    staged = staged.withColumn(f"_{col}_zero", padded)
-    staged = staged.withColumn(runs, F.transform(
-        F.sequence(F.lit(0), F.lit(7)),
-        lambda i: F.array_position(F.slice(F.col(f"_{col}_zero"), i + 1, F.lit(9) - i), F.lit(False)) - 1))
-    best = F.array_max(F.col(runs))
-    at = F.array_position(F.col(runs), best) - 1
+    staged = staged.withColumn(flags, F.concat(
+        *[F.when(F.substring(F.col(net), 4 * i + 1, 4) == "0000", F.lit("1")).otherwise(F.lit("0"))
+          for i in range(8)]))
+    best = F.lit(0)
+    for length in range(2, 9):
+        best = F.when(F.instr(F.col(flags), "1" * length) > 0, F.lit(length)).otherwise(best)
+    staged = staged.withColumn(f"_{col}_best", best)
+    best = F.col(f"_{col}_best")
+    at = F.expr(f"instr(`{flags}`, repeat('1', `_{col}_best`))") - 1
     compressed = F.concat(
         F.array_join(F.slice(F.col(groups), F.lit(1), at), ":"), F.lit("::"),
         F.array_join(F.slice(F.col(groups), at + best + 1, F.lit(8) - at - best), ":"))
@@ -55,4 +58,4 @@ def with_ipv6_text(df: DataFrame, col: str) -> DataFrame:
     mapped = F.substring(F.col(net), 1, 24) == F.lit("00000000000000000000FFFF")
     dotted = F.concat_ws(".", *[F.conv(F.substring(F.col(net), 25 + 2 * i, 2), 16, 10) for i in range(4)])
     return (staged.withColumn(col, F.when(mapped, F.concat(F.lit("::ffff:"), dotted)).otherwise(text))
-            .drop(net, groups, runs, f"_{col}_zero"))
+            .drop(net, groups, flags, f"_{col}_best"))

@@ -62,10 +62,11 @@ def build_postings(docs: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS,
     parts = []
     for field in text_fields:
         toks = raw_tokens(F.col(field))
+        # The field length is a column of the document row, computed before the explode:
+        # an expression beside a generator in one select would run once per token.
         staged = docs.select(F.col(id_col).alias("doc_id"), F.lit(field).alias("field"),
-                             toks.alias("_toks"))
-        exploded = (staged.select("doc_id", "field", indexed_token_count(F.col("_toks")).alias("field_len"),
-                                  F.posexplode("_toks").alias("position", "term"))
+                             toks.alias("_toks")).withColumn("field_len", indexed_token_count(F.col("_toks")))
+        exploded = (staged.select("doc_id", "field", "field_len", F.posexplode("_toks").alias("position", "term"))
                     .filter(~is_stop_word(F.col("term"))))
         parts.append(exploded.groupBy("field", "term", "doc_id", "field_len").agg(
             F.count(F.lit(1)).cast("int").alias("tf"),
