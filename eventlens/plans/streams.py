@@ -88,7 +88,9 @@ def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 ho
     base = _root(spark, "log-records-stream", root)
     records = records_stream.stream_log_records(stream_table(spark, data_dir, "log_lines"), lateness, lateness_ms)
     run_available(records, IdempotentBatchWriter(f"{base}/emitted"), f"{base}/checkpoint")
-    emitted = spark.read.parquet(f"{base}/emitted")
+    # Read with the stream's own schema: when every record is still open at the end of
+    # the input (one large first batch), the stream has emitted nothing yet.
+    emitted = spark.read.schema(records.schema.add("batch_id", "long")).parquet(f"{base}/emitted")
     records_stream.close_open_records(read_table(spark, data_dir, "log_lines"), emitted) \
         .write.mode("overwrite").parquet(f"{base}/closed")
     final = emitted.drop("batch_id").unionByName(spark.read.parquet(f"{base}/closed"))
