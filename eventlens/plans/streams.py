@@ -2,12 +2,15 @@
 
 Each function reads its table as a stream, runs the checkpointed job into a new table
 below the session's checkpoint folder (or the given one), and returns the table as
-read back.  Running it again with the same paths resumes from the checkpoint.
+read back.  Running it again with the same paths resumes from the checkpoint.  For a
+table kept as a folder of many files, ``max_files_per_trigger`` bounds each
+micro-batch, so a backlog is worked off in steps of known size instead of one batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from eventlens.operators.events import select_stream
 from eventlens.plans import audit, backup, intake, logs, network
@@ -26,71 +29,78 @@ def _root(spark: SparkSession, name: str, root: str | None) -> str:
 
 
 def audit_ingest_lines(spark: SparkSession, data_dir: str, routing_key: str = "audit",
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving audit lines appended as events under one routing key, exactly once."""
     base = _root(spark, "audit-ingest", root)
-    jobs.ingest_lines(stream_table(spark, data_dir, "audit_lines"), f"{base}/table", f"{base}/checkpoint",
-                      routing_key)
+    lines = stream_table(spark, data_dir, "audit_lines", max_files_per_trigger)
+    jobs.ingest_lines(lines, f"{base}/table", f"{base}/checkpoint", routing_key)
     return spark.read.parquet(f"{base}/table").select("segment", "offset", "routing_key", "payload")
 
 
 def audit_stream_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                           root: str | None = None) -> DataFrame:
+                           root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The audit hour histogram kept current over a stream of audit lines."""
     base = _root(spark, "audit-histogram", root)
-    jobs.audit_histogram(stream_table(spark, data_dir, "audit_lines"), f"{base}/table", f"{base}/checkpoint", as_of)
+    lines = stream_table(spark, data_dir, "audit_lines", max_files_per_trigger)
+    jobs.audit_histogram(lines, f"{base}/table", f"{base}/checkpoint", as_of)
     return spark.read.parquet(f"{base}/table").select("hours_before", "n")
 
 
-def exactly_once_event_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def exactly_once_event_sink(spark: SparkSession, data_dir: str, root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored events streamed into a second table exactly once."""
     base = _root(spark, "event-sink", root)
-    jobs.copy_events(stream_table(spark, data_dir, "stream_events"), f"{base}/table", f"{base}/checkpoint")
+    events = stream_table(spark, data_dir, "stream_events", max_files_per_trigger)
+    jobs.copy_events(events, f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(
         "scope", "stream", "segment", "offset", "routing_key", "ts", "payload")
 
 
 def resume_backup(spark: SparkSession, data_dir: str, scope: str = "prod", stream: str = "logs",
-                  run_id: str = DEFAULT_RUN_ID, root: str | None = None) -> DataFrame:
+                  run_id: str = DEFAULT_RUN_ID, root: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream backed up continuously; sequences carry on across restarts."""
     base = _root(spark, "backup-stream", root)
-    events = select_stream(stream_table(spark, data_dir, "stream_events"), scope, stream)
+    events = select_stream(stream_table(spark, data_dir, "stream_events", max_files_per_trigger), scope, stream)
     jobs.backup_continuously(events, f"{base}/objects", f"{base}/checkpoint", run_id)
     return spark.read.parquet(f"{base}/objects").select(
         "object_key", "sequence", "segment", "offset", "routing_key", "ts", "payload")
 
 
 def stream_post_intake(spark: SparkSession, data_dir: str, routing_key: str = "intake", segments: int = 1,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Posted bodies streamed into line events, appended once each."""
     base = _root(spark, "post-intake", root)
-    jobs.intake_posts(stream_table(spark, data_dir, "posts"), f"{base}/table", f"{base}/checkpoint",
-                      routing_key, segments)
+    posts = stream_table(spark, data_dir, "posts", max_files_per_trigger)
+    jobs.intake_posts(posts, f"{base}/table", f"{base}/checkpoint", routing_key, segments)
     return spark.read.parquet(f"{base}/table").select(
         "post_id", "position", "segment", "offset", "routing_key", "payload")
 
 
-def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Connection counts per host kept current over a stream of socket snapshots."""
     base = _root(spark, "host-counts", root)
-    jobs.host_counts(stream_table(spark, data_dir, "socket_lines"), read_table(spark, data_dir, "host_names"),
-                     f"{base}/table", f"{base}/checkpoint")
+    lines = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger)
+    jobs.host_counts(lines, read_table(spark, data_dir, "host_names"), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select("host", "n")
 
 
 def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 hour", lateness_ms: int = 3_600_000,
-                       root: str | None = None) -> DataFrame:
+                       root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Log records assembled on a stream of log lines; records still open at the end are closed.
 
     The stream emits each record once, when it is complete; after the input is drained,
     the records left open are assembled from the stored lines and written beside them.
     """
     base = _root(spark, "log-records-stream", root)
-    records = records_stream.stream_log_records(stream_table(spark, data_dir, "log_lines"), lateness, lateness_ms)
+    lines = stream_table(spark, data_dir, "log_lines", max_files_per_trigger)
+    records = records_stream.stream_log_records(lines, lateness, lateness_ms)
     run_available(records, IdempotentBatchWriter(f"{base}/emitted"), f"{base}/checkpoint")
-    # Read with the stream's own schema: when every record is still open at the end of
-    # the input (one large first batch), the stream has emitted nothing yet.
-    emitted = spark.read.schema(records.schema.add("batch_id", "long")).parquet(f"{base}/emitted")
+    # Read with the stream's own schema: a stream that has emitted nothing yet (all of
+    # its records still open) leaves a folder without data files.
+    stored = T.StructType(records.schema.fields + [T.StructField("batch_id", T.LongType())])
+    emitted = spark.read.schema(stored).parquet(f"{base}/emitted")
     records_stream.close_open_records(read_table(spark, data_dir, "log_lines"), emitted) \
         .write.mode("overwrite").parquet(f"{base}/closed")
     final = emitted.drop("batch_id").unionByName(spark.read.parquet(f"{base}/closed"))
@@ -99,11 +109,11 @@ def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 ho
 
 
 def late_log_sessions(spark: SparkSession, data_dir: str, lateness: str = "4 seconds",
-                      root: str | None = None) -> DataFrame:
+                      root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming log sessions accepting lines up to ``lateness`` late."""
     base = _root(spark, "late-sessions", root)
-    jobs.late_sessions(stream_table(spark, data_dir, "log_lines"), f"{base}/table", f"{base}/checkpoint",
-                       lateness)
+    lines = stream_table(spark, data_dir, "log_lines", max_files_per_trigger)
+    jobs.late_sessions(lines, f"{base}/table", f"{base}/checkpoint", lateness)
     return spark.read.parquet(f"{base}/table").drop("batch_id")
 
 

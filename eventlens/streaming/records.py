@@ -4,13 +4,17 @@ Lines arrive in shipping order, possibly late and possibly re-sent; they are pla
 ``line_no`` within their source.  A record is a maximal run of consecutive lines of a
 source sharing one carried stamp (equal stamps merge only when adjacent).
 
-Per source, the state holds the lines not yet emitted, the carried stamp and the
-last emitted line number.  A run is emitted once, complete, when the line after it
-was shipped at or before the watermark: lines are assumed to ship at most
-``lateness`` after any later line of the same file, and the watermark trails the
-latest shipping time by ``lateness``, so every line before that one has arrived.  A
-source that goes quiet is closed by an event-time timeout.  When the input ends for
-good, ``close_open_records`` assembles what is still open, with the same logic.
+Per source, the state holds the lines not yet emitted, the carried stamp, the last
+emitted line number and the latest shipping time seen.  A run is emitted once,
+complete, when the line after it is known to be followed by all earlier lines: lines
+are assumed to ship at most ``lateness`` after any later line of the same file, and
+lines arrive in shipping order, so that holds once the line after the run shipped
+at or before the watermark, or more than ``lateness`` before the latest line of its
+own source seen so far.  The second test lets a large first batch (a backlog) emit
+its complete records at once, so the state keeps only each source's last
+``lateness`` of lines.  A source that goes quiet is closed by an event-time timeout.
+When the input ends for good, ``close_open_records`` assembles what is still open,
+with the same logic.
 
 Stamps, level words, exception names and stack frames are found by Spark
 expressions before the stateful step; Python only groups runs.
@@ -119,24 +123,34 @@ def assemble_with_state(lateness_ms: int):
         source = key[0]
         saved = json.loads(state.get[0]) if state.exists else {"carry": None, "last": None, "rows": []}
         rows, carry, last = saved["rows"], saved["carry"], saved["last"]
+        latest_us = saved.get("latest")
         if state.hasTimedOut:
             records, _ = _records(source, rows, carry)
             state.remove()
             yield _frame(records)
             return
         for batch in batches:
+            if len(batch):
+                top = int(batch["shipped_us"].max())
+                latest_us = top if latest_us is None else max(latest_us, top)
             rows = _merge(rows, batch, last)
         records, runs = _records(source, rows, carry)
         watermark_us = state.getCurrentWatermarkMs() * 1000
+        own_bound_us = latest_us - lateness_ms * 1000 if latest_us is not None else None
+
+        def complete(nxt: list) -> bool:
+            shipped = nxt[0][2]
+            return shipped <= watermark_us or (own_bound_us is not None and shipped < own_bound_us)
+
         emit = 0
-        while emit + 1 < len(runs) and runs[emit + 1][0][2] <= watermark_us:
+        while emit + 1 < len(runs) and complete(runs[emit + 1]):
             emit += 1
         out = records[:emit]
         if emit:
             carry = out[-1]["ts"].value // 1000 if out[-1]["ts"] is not None else None
             last = out[-1]["last_line_no"]
             rows = [r for run in runs[emit:] for r in run]
-        state.update((json.dumps({"carry": carry, "last": last, "rows": rows}),))
+        state.update((json.dumps({"carry": carry, "last": last, "rows": rows, "latest": latest_us}),))
         if rows:
             latest = max(r[2] for r in rows) // 1000
             state.setTimeoutTimestamp(max(latest + lateness_ms, state.getCurrentWatermarkMs()) + 1)

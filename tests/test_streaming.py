@@ -106,3 +106,26 @@ def test_stream_records_span_batches_and_equal_batch_assembly(spark, work):
     expected = log_ops.log_records(all_lines)
     cols = ["source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class", "is_exception"]
     assert sorted(map(tuple, final.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_stream_records_emit_from_one_large_batch(spark, work):
+    t0 = dt.datetime(2024, 3, 1)
+    rows = []
+    for n in range(1, 41):
+        text = f"2024-03-01 11:{n:02d}:00,000 WARN svc - m{n}" if n % 4 == 1 else f"\tat frame{n}"
+        rows.append((n, "s", n, text, t0 + dt.timedelta(minutes=n)))
+    src = f"{work}/in"
+    add_file(log_lines(spark, rows), src, "log_lines")
+    stream = rec.stream_log_records(stream_table(spark, src, "log_lines"), lateness="5 minutes", lateness_ms=300_000)
+    query = run_available(stream, IdempotentBatchWriter(f"{work}/emitted"), f"{work}/ck")
+    emitted = spark.read.parquet(f"{work}/emitted")
+    # All rows arrive in the first batch; records whose next line shipped more than
+    # five minutes before the last line are complete and leave at once.
+    first = emitted.filter("batch_id = 0")
+    assert first.count() == 8
+    assert query.lastProgress is not None
+    all_lines = log_lines(spark, rows)
+    final = emitted.drop("batch_id").unionByName(rec.close_open_records(all_lines, emitted))
+    cols = ["source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class", "is_exception"]
+    expected = log_ops.log_records(all_lines)
+    assert sorted(map(tuple, final.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
