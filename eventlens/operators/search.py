@@ -278,6 +278,18 @@ def search_wildcard(postings: DataFrame, field: str, pattern: str) -> DataFrame:
         "doc_id", "matched_terms", "score", "rank")
 
 
+def search_regex(postings: DataFrame, field: str, pattern: str) -> DataFrame:
+    """Documents holding a term that the regular expression matches as a whole.
+
+    The pattern is a Java regular expression; it must match the entire term, not a part
+    of it.  On a text field it is lower-cased first, as terms are.
+    """
+    p = _text_value(field, pattern)
+    hits = _pattern_hits(postings, field, F.col("term").rlike(f"^(?:{p})$"))
+    return rank_by(hits.withColumn("score", F.lit(1.0)), ["doc_id"]).select(
+        "doc_id", "matched_terms", "score", "rank")
+
+
 def search_term_range(postings: DataFrame, field: str, lower: str | None = None, upper: str | None = None,
                       include_lower: bool = True, include_upper: bool = True) -> DataFrame:
     """Documents holding a term between two bounds in code-point order (either may be open)."""

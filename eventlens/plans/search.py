@@ -73,6 +73,12 @@ def search_wildcard(spark: SparkSession, data_dir: str, field: str = "title", pa
     return ops.search_wildcard(postings, field, pattern)
 
 
+def search_regex(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "str[a-z]+m") -> DataFrame:
+    """Documents holding a term of ``field`` that a regular expression matches as a whole."""
+    _, postings, _n = _index(spark, data_dir)
+    return ops.search_regex(postings, field, pattern)
+
+
 def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", word: str = "strem",
                  max_edits: int = 2) -> DataFrame:
     _, postings, _n = _index(spark, data_dir)
@@ -220,6 +226,7 @@ SELECT doc_id, matched_terms, 1.0::DOUBLE AS score, row_number() OVER (ORDER BY
 
 SEARCH_PREFIX_SQL = _constant_sql("starts_with(term, 'ess')", "title")
 SEARCH_WILDCARD_SQL = _constant_sql("term LIKE 'da_a%'", "title")
+SEARCH_REGEX_SQL = _constant_sql("regexp_full_match(term, 'str[a-z]+m')", "title")
 SEARCH_TERM_RANGE_SQL = _constant_sql("term >= 'data' AND term < 'event'", "title")
 
 SEARCH_FUZZY_SQL = f"""

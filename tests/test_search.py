@@ -54,6 +54,9 @@ def test_patterns(spark):
     assert fuzzy == {0: 1, 1: 1}
     rng = sorted(r.doc_id for r in ops.search_term_range(postings, "title", "a", "b").collect())
     assert rng == [0, 3]
+    # The expression must cover the whole term: "luc" alone matches nothing.
+    assert [r.doc_id for r in ops.search_regex(postings, "title", "LUC[a-z]+").collect()] == [0, 1]
+    assert ops.search_regex(postings, "title", "luc").count() == 0
 
 
 def test_top_hits_per_query(spark):
