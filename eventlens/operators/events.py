@@ -163,3 +163,61 @@ def forward_events(events: DataFrame, key: str = "routing_key", segments: int =
     return number_rows(routed, order_by=["src_segment", "src_offset"], partition_by=["segment"],
                        buckets=[F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))],
                        name="offset", start=0)
+
+
+# Characters of generated payloads.
+PAYLOAD_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+
+
+def generate_events(ids: DataFrame, id_col: str = "id", sizes: Sequence[int] = (100,), seed: int = 0,
+                    ts_col: str | None = None) -> DataFrame:
+    """Synthetic events for load tests: a unique key and a payload of a chosen size per id.
+
+    Works on any DataFrame with a distinct ``id_col`` - ``spark.range(n)`` for a table of
+    events, or the ``value`` of the ``rate`` source for a paced stream.  Everything is a
+    seeded hash of ``(seed, id)``, so a rerun (or a retried task) gives the same events:
+    the key is an MD5 in UUID layout, the size is drawn uniformly from ``sizes`` and the
+    payload holds that many letters and digits.  ``ts_col`` (for example the rate
+    source's ``timestamp``) becomes the event time; without it the time is null.
+    """
+    if not sizes or any(int(s) < 0 for s in sizes):
+        raise ValueError("sizes must hold one or more non-negative sizes")
+    ident = F.col(id_col).cast("string")
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), ident))
+    key = F.concat_ws("-", *[F.substring(digest, start, length)
+                             for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+    choice = F.pmod(F.xxhash64(F.lit(seed), ident, F.lit("size")), F.lit(len(sizes)))
+    size = F.element_at(F.array(*[F.lit(int(s)) for s in sizes]), (choice + 1).cast("int"))
+    alphabet = F.lit(PAYLOAD_ALPHABET)
+
+    def char_at(i: Column) -> Column:
+        pick = F.pmod(F.xxhash64(F.lit(seed), ident, i), F.lit(len(PAYLOAD_ALPHABET))) + 1
+        return F.substring(alphabet, pick.cast("int"), 1)
+
+    data = F.when(size == 0, F.lit("")).otherwise(
+        F.array_join(F.transform(F.sequence(F.lit(1), size), char_at), ""))
+    ts = F.col(ts_col).cast("timestamp") if ts_col else F.lit(None).cast("timestamp")
+    return ids.select(F.col(id_col).alias("id"), key.alias("key"), data.alias("data"), ts.alias("ts"))
+
+
+def envelope_payloads(generated: DataFrame) -> DataFrame:
+    """Generated events as stored payloads: the JSON envelope ``{id, key, data, timestamp}``.
+
+    ``timestamp`` is epoch milliseconds of ``ts``; the routing key is the event's key.
+    """
+    body = F.to_json(F.struct(F.col("id").cast("string").alias("id"), "key", "data",
+                              F.unix_millis("ts").alias("timestamp")))
+    return generated.select(F.col("key").alias("routing_key"), "ts", F.encode(body, "UTF-8").alias("payload"))
+
+
+def with_event_time(events: DataFrame, millis_col: str, name: str = "event_time",
+                    delay: str | None = "0 seconds") -> DataFrame:
+    """Event time from an epoch-milliseconds column, with a watermark ``delay`` behind it.
+
+    For ascending times (the producer stamps events as it writes them) a zero delay is
+    right; a positive delay admits events that late.  ``delay=None`` adds no watermark,
+    for batch use.  The watermark matters only on a streaming DataFrame; each streaming
+    query declares its own, since a stored table keeps no watermark.
+    """
+    out = events.withColumn(name, F.timestamp_millis(F.col(millis_col).cast("long")))
+    return out.withWatermark(name, delay) if delay is not None else out

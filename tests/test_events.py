@@ -1,4 +1,9 @@
+import contextlib
 import datetime as dt
+import io
+import re
+
+from pyspark.sql import functions as F
 
 from eventlens.operators import backup as bops
 from eventlens.operators import events as ops
@@ -96,3 +101,45 @@ def test_inventory_missing(spark):
     assert (inv.n_objects, inv.max_sequence, inv.n_missing, inv.first_missing) == (5, 9, 4, 3)
     full = bops.backup_inventory(backup_df(spark, (1, 2, 3))).collect()[0]
     assert (full.n_missing, full.first_missing) == (0, None)
+
+
+def test_generated_events_are_unique_sized_and_repeatable(spark):
+    sizes = (10, 50, 200)
+    gen = ops.generate_events(spark.range(600), sizes=sizes, seed=7)
+    rows = gen.collect()
+    assert len({r.key for r in rows}) == 600
+    assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", r.key) for r in rows)
+    assert all(len(r.data) in sizes and set(r.data) <= set(ops.PAYLOAD_ALPHABET) for r in rows)
+    counts = {s: sum(len(r.data) == s for r in rows) for s in sizes}
+    assert all(130 <= c <= 270 for c in counts.values()), counts
+    again = {(r.id, r.key, r.data) for r in ops.generate_events(spark.range(600), sizes=sizes, seed=7).collect()}
+    assert again == {(r.id, r.key, r.data) for r in rows}
+    other = ops.generate_events(spark.range(600), sizes=sizes, seed=8).collect()
+    assert {r.key for r in other}.isdisjoint({r.key for r in rows})
+    constant = ops.generate_events(spark.range(5)).collect()
+    assert all(len(r.data) == 100 for r in constant)
+
+
+def test_generated_envelopes_decode_back(spark):
+    base = spark.range(50).withColumn("t", F.timestamp_millis(F.lit(1_709_251_200_000) + F.col("id") * 1000))
+    gen = ops.generate_events(base, sizes=(0, 30), seed=3, ts_col="t")
+    stored = ops.envelope_payloads(gen).select(
+        F.lit("s").alias("scope"), F.lit(0).alias("segment"), F.monotonically_increasing_id().alias("offset"),
+        "routing_key", "payload")
+    back = {(int(r.id), r.key, r.data_len, r.event_time) for r in ops.parse_envelopes(stored).collect()}
+    want = {(r.id, r.key, len(r.data), r.ts) for r in gen.collect()}
+    assert back == want
+    assert all(isinstance(t, dt.datetime) for _, _, _, t in back)
+    paced = ops.generate_events(spark.readStream.format("rate").load(), id_col="value", ts_col="timestamp")
+    assert paced.isStreaming
+
+
+def test_event_time_from_millis_with_watermark(spark):
+    df = spark.createDataFrame([(1, 1_709_251_200_123), (2, None)], "id long, ms long")
+    got = {r.id: r.event_time for r in ops.with_event_time(df, "ms", delay=None).collect()}
+    assert got == {1: dt.datetime(2024, 3, 1, 0, 0, 0, 123000), 2: None}
+    stream = ops.with_event_time(spark.readStream.format("rate").load(), "value", delay="2 seconds")
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        stream.explain()
+    assert "EventTimeWatermark" in shown.getvalue()
