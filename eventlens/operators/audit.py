@@ -49,7 +49,10 @@ def parse_audit(df: DataFrame, col: str = "line") -> DataFrame:
     not ISO-8601 UTC with 0 to 6 fraction digits), the first that applies.
     """
     doc = F.from_json(F.col(col), AUDIT_ENVELOPE, JSON_OPTIONS)
-    staged = df.withColumn("_audit", doc)
+    # The parsed object comes out of a one-element generator: filters on it (usable or
+    # not) then stay above the parse instead of being pushed below it with a second
+    # copy of the JSON parse.
+    staged = df.select("*", F.explode(F.array(doc)).alias("_audit"))
     text = F.col("_audit.requestReceivedTimestamp")
     parsed = parse_iso_utc(text)
     not_json = F.col("_audit").isNull() | F.col("_audit._corrupt_record").isNotNull()
