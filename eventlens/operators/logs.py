@@ -40,20 +40,28 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def carry_timestamps(stamped: DataFrame, own: str = "own_ts", name: str = "ts",
-                     chunk_lines: int = 1 << 16) -> DataFrame:
+                     chunk_lines: int = 1 << 16, distinct: bool = False) -> DataFrame:
     """Give each line the stamp of the nearest line at or before it (by line_no) that has one.
 
     Sources are cut into chunks of ``chunk_lines`` line numbers.  The carry runs inside
     each chunk, each chunk's last stamp is carried across chunks on the small table of
     chunk summaries, and the two are joined back, so a long file is never one task.
+    The chunk summaries are read from the same shuffled, windowed lines as the carry,
+    so the input is scanned and shuffled once.  With ``distinct`` a re-sent line
+    (same source and line_no) is kept once, the first by ``line_id`` when present; the
+    duplicates are found next to each other in the same sorted chunk, with no shuffle
+    of their own.
     """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines))
     staged = stamped.withColumn("_chunk", chunk)
-    upto = (Window.partitionBy("source", "_chunk").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, 0))
+    ties = ["line_id"] if distinct and "line_id" in stamped.columns else []
+    in_chunk = Window.partitionBy("source", "_chunk").orderBy("line_no", *ties)
+    if distinct:
+        again = F.coalesce(F.lag("line_no").over(in_chunk) == F.col("line_no"), F.lit(False))
+        staged = staged.withColumn("_again", again).filter(~F.col("_again")).drop("_again")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
     staged = staged.withColumn("_carry", F.last(own, ignorenulls=True).over(upto))
-    last_in_chunk = staged.groupBy("source", "_chunk").agg(
-        F.max(F.when(F.col(own).isNotNull(), F.struct("line_no", own)))[own].alias("_chunk_last"))
+    last_in_chunk = staged.groupBy("source", "_chunk").agg(F.max_by("_carry", "line_no").alias("_chunk_last"))
     earlier = (Window.partitionBy("source").orderBy("_chunk")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry_in = last_in_chunk.select(
@@ -112,7 +120,7 @@ def assemble_records(carried: DataFrame, record_keys=("source", "ts"), own: str
 
 def log_records(lines: DataFrame) -> DataFrame:
     """The whole record job on raw lines: de-duplicate, stamp, carry, assemble."""
-    carried = carry_timestamps(stamp_lines(distinct_lines(lines)))
+    carried = carry_timestamps(stamp_lines(lines), distinct=True)
     return assemble_records(carried).select(
         "source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class", "is_exception")
 

@@ -21,8 +21,8 @@ def log_stamp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_carry_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line with its own stamp and the stamp carried from the nearest earlier line."""
-    stamped = ops.stamp_lines(ops.distinct_lines(_lines(spark, data_dir)))
-    return ops.carry_timestamps(stamped).select("source", "line_no", "own_ts", "ts")
+    stamped = ops.stamp_lines(_lines(spark, data_dir))
+    return ops.carry_timestamps(stamped, distinct=True).select("source", "line_no", "own_ts", "ts")
 
 
 def log_records(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

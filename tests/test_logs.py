@@ -85,3 +85,19 @@ def test_http_pairs_restart_ids_and_unanswered(spark):
     assert [(r.line_no, r.request_id, r.method, r.uri, r.status, r.took_ms) for r in got] == [
         (1, 0, "GET", "http://example.com/a", 200, 12), (3, 1, "PUT", "http://example.com/b", None, None),
         (4, 0, "GET", "http://example.com/c", 404, 5)]
+
+
+def test_distinct_carry_keeps_each_line_once_whatever_the_chunking(spark):
+    rows = [("s", n, f"2024-03-01 11:00:{n % 60:02d},000 WARN m" if n % 5 == 0 else "\tat frame")
+            for n in range(1, 300, 2)]
+    resent = [r for r in rows if r[1] % 3 == 0]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + resent + resent)],
+                               "line_id long, source string, line_no long, line string")
+    stamped = ops.stamp_lines(df)
+    expected = {(r.source, r.line_no): r.ts
+                for r in ops.carry_timestamps(ops.stamp_lines(ops.distinct_lines(df))).collect()}
+    for chunk in (7, 1 << 16):
+        got = ops.carry_timestamps(stamped, chunk_lines=chunk, distinct=True).collect()
+        assert len(got) == len(rows)
+        assert {(r.source, r.line_no): r.ts for r in got} == expected
+        assert {(r.line_no, r.line_id) for r in got} == {(r[1], i) for i, r in enumerate(rows)}
