@@ -91,6 +91,15 @@ def age_histogram(ages: DataFrame) -> DataFrame:
     return ages.groupBy("hours_before").agg(F.count(F.lit(1)).alias("n"))
 
 
+def user_hour_histogram(ages: DataFrame) -> DataFrame:
+    """Count of records per user name and ``hours_before`` bucket (a missing user is null).
+
+    Partial counts combine on each task before the shuffle, so a user who writes a
+    large share of all records (the API server itself) does not make one heavy task.
+    """
+    return ages.groupBy("username", "hours_before").agg(F.count(F.lit(1)).alias("n"))
+
+
 def sorted_histogram(hist: DataFrame, lexical: bool = False) -> DataFrame:
     """Number the buckets from 1 in numeric order, or in text order of their labels.
 

@@ -132,6 +132,24 @@ def exception_counts(records: DataFrame, bucket: str = "1 hour") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def exception_trend(records: DataFrame) -> DataFrame:
+    """Exception records per UTC day and exception class, with the day before's count.
+
+    ``previous_n`` is the class's count on the calendar day before (0 when it had none)
+    and ``change`` is ``n - previous_n``.  Records without a stamp are left out; a null
+    class (an ERROR record naming no exception) is a class of its own.  The window
+    runs over the daily counts, one row per class and day, never over records.
+    """
+    daily = (records.filter(F.col("is_exception") & F.col("ts").isNotNull())
+             .groupBy(F.to_date("ts").alias("day"), "exception_class")
+             .agg(F.count(F.lit(1)).alias("n")))
+    by_class = Window.partitionBy("exception_class").orderBy("day")
+    before = F.lag(F.struct("day", "n")).over(by_class)
+    previous = F.when(before["day"] == F.date_sub("day", 1), before["n"]).otherwise(F.lit(0)).cast("long")
+    return daily.select("day", "exception_class", "n", previous.alias("previous_n")) \
+        .withColumn("change", F.col("n") - F.col("previous_n"))
+
+
 def log_sessions(stamped: DataFrame, gap: str = "1 millisecond", own: str = "own_ts") -> DataFrame:
     """Sessions of stamped lines per source and exact stamp, with a session gap.
 

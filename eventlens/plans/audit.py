@@ -35,6 +35,16 @@ def audit_hour_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return ops.sorted_histogram(ops.age_histogram(ops.audit_ages(kept, as_of)))
 
 
+def audit_user_hours(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Records per user and whole hour before ``as_of``: the hour histogram split by user.
+
+    NonEvent lines are dropped and unusable ones left out, as in the hour histogram, so
+    the counts of one hour over all users add up to that hour's histogram count.
+    """
+    kept = ops.drop_non_events(_lines(spark, data_dir))
+    return ops.user_hour_histogram(ops.audit_ages(kept, as_of)).select("username", "hours_before", "n")
+
+
 def audit_ages(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """User name and signed whole hours before ``as_of`` of every usable line (NonEvent kept)."""
     return ops.audit_ages(_lines(spark, data_dir), as_of).drop("request_time")
@@ -128,6 +138,12 @@ SELECT hours_before, count(*)::BIGINT AS n, row_number() OVER (ORDER BY hours_be
 FROM p WHERE line NOT LIKE '%NonEvent%' AND reason IS NULL GROUP BY hours_before
 """
 
+AUDIT_USER_HOURS_SQL = f"""
+WITH p AS ({AUDIT_PARSED_SQL})
+SELECT username, hours_before::BIGINT AS hours_before, count(*)::BIGINT AS n
+FROM p WHERE line NOT LIKE '%NonEvent%' AND reason IS NULL GROUP BY username, hours_before
+"""
+
 AUDIT_AGES_SQL = f"""
 WITH p AS ({AUDIT_PARSED_SQL})
 SELECT line_id, username, hours_before::BIGINT AS hours_before FROM p WHERE reason IS NULL

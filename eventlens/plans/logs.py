@@ -37,6 +37,11 @@ def exception_counts_hourly(spark: SparkSession, data_dir: str, bucket: str = "1
     return ops.exception_counts(ops.log_records(_lines(spark, data_dir)), bucket)
 
 
+def exception_class_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exception records per day and class with the change from the day before."""
+    return ops.exception_trend(ops.log_records(_lines(spark, data_dir)))
+
+
 def log_sessions(spark: SparkSession, data_dir: str, gap: str = "1 millisecond") -> DataFrame:
     """Sessions of own-stamped lines per source and stamp."""
     stamped = ops.stamp_lines(ops.distinct_lines(_lines(spark, data_dir)))
@@ -102,6 +107,15 @@ FROM ({LOG_RECORDS_SQL}) WHERE is_exception AND ts IS NOT NULL
 GROUP BY ALL
 """
 
+EXCEPTION_CLASS_TREND_SQL = f"""
+WITH c AS (
+  SELECT CAST(ts AS DATE) AS day, exception_class, count(*)::BIGINT AS n
+  FROM ({LOG_RECORDS_SQL}) WHERE is_exception AND ts IS NOT NULL GROUP BY ALL)
+SELECT a.day, a.exception_class, a.n, coalesce(b.n, 0)::BIGINT AS previous_n,
+       (a.n - coalesce(b.n, 0))::BIGINT AS change
+FROM c a LEFT JOIN c b ON b.exception_class IS NOT DISTINCT FROM a.exception_class AND b.day = a.day - 1
+"""
+
 LOG_SESSIONS_SQL = f"""
 SELECT source, own_ts AS session_start, own_ts + INTERVAL 1 MILLISECOND AS session_end,
        count(*)::BIGINT AS n_lines, min(line_no) AS first_line_no

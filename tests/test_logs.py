@@ -101,3 +101,14 @@ def test_distinct_carry_keeps_each_line_once_whatever_the_chunking(spark):
         assert len(got) == len(rows)
         assert {(r.source, r.line_no): r.ts for r in got} == expected
         assert {(r.line_no, r.line_id) for r in got} == {(r[1], i) for i, r in enumerate(rows)}
+
+
+def test_exception_trend_compares_with_the_calendar_day_before(spark):
+    day = dt.datetime(2024, 3, 1, 12)
+    rows = [("A", day), ("A", day), ("A", day + dt.timedelta(days=1)), ("A", day + dt.timedelta(days=3)),
+            (None, day), ("B", day + dt.timedelta(days=1))]
+    recs = spark.createDataFrame([(c, t, True) for c, t in rows] + [("A", day, False), ("A", None, True)],
+                                 "exception_class string, ts timestamp, is_exception boolean")
+    got = {(r.day.day, r.exception_class): (r.n, r.previous_n, r.change) for r in ops.exception_trend(recs).collect()}
+    assert got == {(1, "A"): (2, 0, 2), (2, "A"): (1, 2, -1), (4, "A"): (1, 0, 1),
+                   (1, None): (1, 0, 1), (2, "B"): (1, 0, 1)}
