@@ -114,3 +114,20 @@ def top_hosts(counts: DataFrame, k: int = 20) -> DataFrame:
 def host_shares(top: DataFrame) -> DataFrame:
     """Each shown host's percentage of the shown hosts' connections (the shares add up to 100)."""
     return top.withColumn("share_pct", F.lit(100.0) * F.col("n") / F.sum("n").over(Window.partitionBy()))
+
+
+def device_host_shares(resolved: DataFrame, k: int = 5) -> DataFrame:
+    """Per device, its ``k`` busiest remote hosts with each one's share of them.
+
+    Hosts are ranked within a device by connection count, then name; ``share_pct`` is
+    a host's percentage of the connections of the device's shown hosts.  Counts are
+    combined per task before the shuffle, and the per-device ranking keeps only the
+    first ``k`` rows of each device, which Spark can cut before its shuffle too.
+    """
+    counts = resolved.groupBy("device", "host").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("device").orderBy(F.col("n").desc(), F.col("host").asc())))
+    top = ranked.filter(F.col("rank") <= k)
+    shown = F.sum("n").over(Window.partitionBy("device"))
+    return top.select("device", F.col("rank").cast("int").alias("rank"), "host", "n",
+                      (F.lit(100.0) * F.col("n") / shown).alias("share_pct"))

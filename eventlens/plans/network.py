@@ -57,6 +57,11 @@ def host_shares(spark: SparkSession, data_dir: str, since=None, k: int = 20) ->
     return ops.host_shares(ops.top_hosts(ops.host_counts(_resolved(spark, data_dir, since)), k))
 
 
+
+def host_shares_by_device(spark: SparkSession, data_dir: str, since=None, k: int = 5) -> DataFrame:
+    """Each device's top remote hosts with their share of that device's shown connections."""
+    return ops.device_host_shares(_resolved(spark, data_dir, since), k)
+
 _H = "[0-9A-Fa-f]"
 _B = r"[ \t]+"
 
@@ -151,3 +156,12 @@ WHERE rank <= 20
 HOST_SHARES_SQL = f"""
 SELECT rank, host, n, 100.0 * n / sum(n) OVER () AS share_pct FROM ({TOP_HOSTS_SQL})
 """
+
+HOST_SHARES_BY_DEVICE_SQL = f"""
+WITH h AS (SELECT s.device, r.host FROM ({RESOLVE_HOSTS_SQL}) r JOIN socket_lines s USING (line_id)),
+c AS (SELECT device, host, count(*)::BIGINT AS n FROM h GROUP BY ALL),
+t AS (SELECT device, row_number() OVER (PARTITION BY device ORDER BY n DESC, host COLLATE "C")::INT AS rank, host, n
+      FROM c)
+SELECT device, rank, host, n, 100.0 * n / sum(n) OVER (PARTITION BY device) AS share_pct
+FROM (SELECT * FROM t WHERE rank <= 5)
+"""

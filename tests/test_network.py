@@ -74,3 +74,13 @@ def test_hosts_counts_and_shares(spark):
         ("Web.example", 10, 40), ("db.example", 7, 28), ("192.0.2.12", 5, 20), ("192.0.2.13", 3, 12)]
     assert [r.host for r in ops.top_hosts(ops.host_counts(resolved), k=2).orderBy("rank").collect()] == [
         "Web.example", "db.example"]
+
+
+def test_device_host_shares_rank_within_each_device(spark):
+    rows = ([("d1", "b")] * 3 + [("d1", "a")] * 3 + [("d1", "c")] * 2 + [("d1", "z")]
+            + [("d2", "a")] * 4 + [("d2", "q")])
+    resolved = spark.createDataFrame(rows, "device string, host string")
+    got = [(r.device, r.rank, r.host, r.n, round(r.share_pct, 6))
+           for r in ops.device_host_shares(resolved, k=3).orderBy("device", "rank").collect()]
+    assert got == [("d1", 1, "a", 3, 37.5), ("d1", 2, "b", 3, 37.5), ("d1", 3, "c", 2, 25.0),
+                   ("d2", 1, "a", 4, 80.0), ("d2", 2, "q", 1, 20.0)]
