@@ -82,8 +82,13 @@ def build_postings(docs: DataFrame, text_fields: Sequence[str] = TEXT_FIELDS,
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
-    """Store postings partitioned by field and sorted by term, so term filters skip row groups."""
-    (postings.repartition("field", "term").sortWithinPartitions("field", "term", "doc_id")
+    """Store postings partitioned by field and sorted by term, so term filters skip row groups.
+
+    Rows are range-partitioned on ``(field, term, doc_id)``: the files come out in term
+    order, and a very common term is split over several tasks by document instead of
+    landing whole in one.
+    """
+    (postings.repartitionByRange("field", "term", "doc_id").sortWithinPartitions("field", "term", "doc_id")
      .write.mode("overwrite").partitionBy("field").parquet(path))
 
 
@@ -105,8 +110,6 @@ def analyze_clause(spark: SparkSession, field: str, term: str) -> list[str]:
     return [t for _, t in analyze(spark, term)]
 
 
-
-
 def _clause_filter(clauses: Sequence[tuple[str, str]]) -> Column:
     by_field: dict[str, set[str]] = {}
     for field, term in clauses:

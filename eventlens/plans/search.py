@@ -26,9 +26,16 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "library_docs")
 
 
-def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+def _index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> tuple[DataFrame, DataFrame, int]:
+    """Catalogue, postings and document count.  Postings are read from a stored index
+    (as written by ``build_postings``) when ``index_path`` is given, else built from the
+    catalogue in the same plan."""
     docs = _docs(spark, data_dir)
-    return docs, ops.build_postings(docs), docs.count()
+    if index_path:
+        postings = spark.read.parquet(index_path).select("field", "term", "doc_id", "tf", "positions", "field_len")
+    else:
+        postings = ops.build_postings(docs)
+    return docs, postings, docs.count()
 
 
 def tokenize_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,79 +50,85 @@ def build_postings(spark: SparkSession, data_dir: str, output_path: str | None =
     return spark.read.parquet(target).select("field", "term", "doc_id", "tf", "positions", "field_len")
 
 
-def search_terms(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title") -> DataFrame:
+def search_terms(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title",
+                 index_path: str | None = None) -> DataFrame:
     """Documents matching any word of the query in ``field``, ranked by TF-IDF."""
-    _, postings, n = _index(spark, data_dir)
+    _, postings, n = _index(spark, data_dir, index_path)
     return ops.search_terms(spark, postings, n, text, field).select("doc_id", "score", "rank")
 
 
 def search_boolean(spark: SparkSession, data_dir: str, must=DEFAULT_MUST, should=DEFAULT_SHOULD,
-                   must_not=DEFAULT_MUST_NOT) -> DataFrame:
+                   must_not=DEFAULT_MUST_NOT, index_path: str | None = None) -> DataFrame:
     """Documents with all required, no excluded and (without requirements) some optional clauses."""
-    _, postings, n = _index(spark, data_dir)
+    _, postings, n = _index(spark, data_dir, index_path)
     return ops.search_boolean(spark, postings, n, must, should, must_not).select("doc_id", "score", "rank")
 
 
 def search_phrase(spark: SparkSession, data_dir: str, field: str = "body", words: str = "essential data",
-                  slop: int = 1) -> DataFrame:
+                  slop: int = 1, index_path: str | None = None) -> DataFrame:
     """Documents with the words in order, within ``slop`` extra positions."""
-    _, postings, _n = _index(spark, data_dir)
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_phrase(spark, postings, field, words, slop)
 
 
-def search_prefix(spark: SparkSession, data_dir: str, field: str = "title", prefix: str = "Ess") -> DataFrame:
-    _, postings, _n = _index(spark, data_dir)
+def search_prefix(spark: SparkSession, data_dir: str, field: str = "title", prefix: str = "Ess",
+                  index_path: str | None = None) -> DataFrame:
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_prefix(postings, field, prefix)
 
 
-def search_wildcard(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "da?a*") -> DataFrame:
-    _, postings, _n = _index(spark, data_dir)
+def search_wildcard(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "da?a*",
+                    index_path: str | None = None) -> DataFrame:
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_wildcard(postings, field, pattern)
 
 
-def search_regex(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "str[a-z]+m") -> DataFrame:
+def search_regex(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "str[a-z]+m",
+                 index_path: str | None = None) -> DataFrame:
     """Documents holding a term of ``field`` that a regular expression matches as a whole."""
-    _, postings, _n = _index(spark, data_dir)
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_regex(postings, field, pattern)
 
 
 def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", word: str = "strem",
-                 max_edits: int = 2) -> DataFrame:
-    _, postings, _n = _index(spark, data_dir)
+                 max_edits: int = 2, index_path: str | None = None) -> DataFrame:
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_fuzzy(postings, field, word, max_edits)
 
 
 def search_term_range(spark: SparkSession, data_dir: str, field: str = "title", lower: str | None = "data",
                       upper: str | None = "event", include_lower: bool = True,
-                      include_upper: bool = False) -> DataFrame:
-    _, postings, _n = _index(spark, data_dir)
+                      include_upper: bool = False, index_path: str | None = None) -> DataFrame:
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_term_range(postings, field, lower, upper, include_lower, include_upper)
 
 
-def search_keyword(spark: SparkSession, data_dir: str, field: str = "category", value: str = "Science") -> DataFrame:
-    _, postings, _n = _index(spark, data_dir)
+def search_keyword(spark: SparkSession, data_dir: str, field: str = "category", value: str = "Science",
+                   index_path: str | None = None) -> DataFrame:
+    _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_keyword(postings, field, value)
 
 
 def page_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title",
-              start: int = 5, rows: int = 10) -> DataFrame:
+              start: int = 5, rows: int = 10, index_path: str | None = None) -> DataFrame:
     """One page of ranked hits with the total number of matches."""
-    _, postings, n = _index(spark, data_dir)
+    _, postings, n = _index(spark, data_dir, index_path)
     terms = sorted({t for _, t in ops.analyze(spark, text)})
     scored = ops.score_clauses(postings, [(field, t) for t in terms], n).select("doc_id", "score")
     return ops.page_hits(ops.rank_by_score(scored, total_name="total"), start, rows)
 
 
-def fetch_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title") -> DataFrame:
+def fetch_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title",
+               index_path: str | None = None) -> DataFrame:
     """Ranked hits of a query with their stored title, isbn and category."""
-    docs, postings, n = _index(spark, data_dir)
+    docs, postings, n = _index(spark, data_dir, index_path)
     return ops.fetch_hits(ops.search_terms(spark, postings, n, text, field), docs)
 
 
 def search_top_hits(spark: SparkSession, data_dir: str, queries=DEFAULT_TOP_QUERIES, field: str = "title",
-                    k: int = 10) -> DataFrame:
+                    k: int = 10, index_path: str | None = None) -> DataFrame:
     """Whole search job: the ``k`` best documents of each query in a table of queries."""
-    docs, postings, n = _index(spark, data_dir)
+    docs, postings, n = _index(spark, data_dir, index_path)
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("text", T.StringType())])
     qdf = spark.createDataFrame([(int(i), t) for i, t in queries], schema)
     return ops.top_hits(spark, postings, docs, n, qdf, field, k)

@@ -1,6 +1,8 @@
 import math
+import os
 
 from eventlens.operators import search as ops
+from eventlens.plans import search as jobs
 
 F6 = [(0, "Lucene in Action", "193398817"), (1, "Lucene for Dummies", "55320055Z"),
       (2, "Managing Gigabytes", "55063554A"), (3, "The Art of Computer Science", "9900333X")]
@@ -73,3 +75,13 @@ def test_export_round_trip(spark):
     objs = ops.export_documents(docs_df(spark)).collect()
     doc = json.loads([o for o in objs if o.object_key == "3"][0].content)
     assert doc["title"] == "The Art of Computer Science" and doc["body"] is None and "body" in doc
+
+
+def test_queries_on_a_stored_index_equal_queries_on_the_catalogue(spark, data_root, work):
+    small = os.path.join(data_root, "sf0.001")
+    index = os.path.join(work, "index")
+    jobs.build_postings(spark, small, output_path=index)
+    for job in (jobs.search_terms, jobs.search_phrase, jobs.search_top_hits):
+        fresh = sorted(map(tuple, job(spark, small).collect()))
+        stored = sorted(map(tuple, job(spark, small, index_path=index).collect()))
+        assert stored == fresh and fresh
