@@ -164,39 +164,38 @@ def log_sessions(stamped: DataFrame, gap: str = "1 millisecond", own: str = "own
                     F.col("_s.end").alias("session_end"), "n_lines", "first_line_no"))
 
 
-def pair_requests(lines: DataFrame) -> DataFrame:
+def pair_requests(lines: DataFrame, distinct: bool = False) -> DataFrame:
     """Tie each logged HTTP request to the first later response of the same source and id.
 
     A response answers the latest request with its id before it, so ids that restart at
-    0 in a new process pair correctly.  Lines are ordered per ``(source, id)`` only; no
-    pairs are formed beyond one response per request.
+    0 in a new process pair correctly: within ``(source, id)`` in line order, a request
+    is answered by the row right after it when that row is a response.  Only trace
+    lines are shuffled, once, and no join is needed.  With ``distinct`` a re-sent line
+    is kept once (the first by ``line_id`` when present); its copies sort next to it.
     """
     req_id = F.regexp_extract("line", REQUEST_PATTERN, 1)
     resp_id = F.regexp_extract("line", RESPONSE_PATTERN, 1)
-    base = stamp_lines(lines)
-    requests = base.filter(req_id != "").select(
-        "source", "line_no", req_id.try_cast("long").alias("request_id"),
-        F.regexp_extract("line", REQUEST_PATTERN, 2).alias("method"),
-        F.regexp_extract("line", REQUEST_PATTERN, 3).alias("uri"),
-        F.col("own_ts").alias("requested_at"))
-    responses = base.filter(resp_id != "").select(
-        "source", "line_no", resp_id.try_cast("long").alias("request_id"),
-        F.regexp_extract("line", RESPONSE_PATTERN, 2).try_cast("int").alias("status"),
-        F.regexp_extract("line", RESPONSE_PATTERN, 3).try_cast("long").alias("took_ms"))
-    events = (requests.select("source", "line_no", "request_id", F.lit(True).alias("_req"),
-                              F.lit(None).cast("int").alias("status"),
-                              F.lit(None).cast("long").alias("took_ms"))
-              .unionByName(responses.withColumn("_req", F.lit(False))))
-    upto = (Window.partitionBy("source", "request_id").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, 0))
-    answered = (events.withColumn("_open", F.last(F.when(F.col("_req"), F.col("line_no")),
-                                                  ignorenulls=True).over(upto))
-                .filter(~F.col("_req") & F.col("_open").isNotNull())
-                .groupBy("source", "_open")
-                .agg(F.min(F.struct("line_no", "status", "took_ms")).alias("_r")))
-    answered = answered.select(F.col("source").alias("_a_source"), "_open",
-                               F.col("_r.status").alias("status"), F.col("_r.took_ms").alias("took_ms"))
-    joined = requests.join(answered, (requests["source"] == answered["_a_source"])
-                           & (requests["line_no"] == answered["_open"]), "left")
-    return joined.select("source", "line_no", "request_id", "method", "uri", "requested_at",
-                         "status", "took_ms")
+    ties = ["line_id"] if distinct and "line_id" in lines.columns else []
+    traced = (lines.select("source", "line_no", *ties, "line",
+                           F.when(req_id != "", F.lit(True)).when(resp_id != "", F.lit(False)).alias("_req"))
+              .filter(F.col("_req").isNotNull()))
+    staged = traced.select(
+        "source", "line_no", *ties, "_req",
+        F.when(F.col("_req"), req_id).otherwise(resp_id).try_cast("long").alias("request_id"),
+        F.when(F.col("_req"), F.regexp_extract("line", REQUEST_PATTERN, 2)).alias("method"),
+        F.when(F.col("_req"), F.regexp_extract("line", REQUEST_PATTERN, 3)).alias("uri"),
+        F.when(F.col("_req"), parse_log_stamp(first_log_stamp_text(F.col("line")))).alias("requested_at"),
+        F.when(~F.col("_req"), F.regexp_extract("line", RESPONSE_PATTERN, 2).try_cast("int")).alias("status"),
+        F.when(~F.col("_req"), F.regexp_extract("line", RESPONSE_PATTERN, 3).try_cast("long")).alias("took_ms"))
+    in_id = Window.partitionBy("source", "request_id").orderBy("line_no", *ties)
+    if distinct:
+        again = F.coalesce(F.lag("line_no").over(in_id) == F.col("line_no"), F.lit(False))
+        staged = staged.withColumn("_again", again).filter(~F.col("_again")).drop("_again")
+    after = F.lead(F.struct("_req", "status", "took_ms")).over(in_id)
+    paired = staged.withColumn("_next", after).filter(F.col("_req"))
+    answered = F.coalesce(~F.col("_next._req"), F.lit(False))
+    return paired.select("source", "line_no", "request_id", "method", "uri", "requested_at",
+                         F.when(answered, F.col("_next.status")).alias("status"),
+                         F.when(answered, F.col("_next.took_ms")).alias("took_ms"))
+
+

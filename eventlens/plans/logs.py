@@ -50,7 +50,7 @@ def log_sessions(spark: SparkSession, data_dir: str, gap: str = "1 millisecond")
 
 def http_request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged HTTP requests with method, address, status and elapsed time of their response."""
-    return ops.pair_requests(ops.distinct_lines(_lines(spark, data_dir)))
+    return ops.pair_requests(_lines(spark, data_dir), distinct=True)
 
 
 _STAMP = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})"

@@ -85,6 +85,10 @@ def test_http_pairs_restart_ids_and_unanswered(spark):
     assert [(r.line_no, r.request_id, r.method, r.uri, r.status, r.took_ms) for r in got] == [
         (1, 0, "GET", "http://example.com/a", 200, 12), (3, 1, "PUT", "http://example.com/b", None, None),
         (4, 0, "GET", "http://example.com/c", 404, 5)]
+    # Re-sent copies of requests and responses change nothing when lines are made distinct.
+    doubled = lines_df(spark, rows + [r for r in rows if r[1] in (1, 2, 5)])
+    again = sorted(ops.pair_requests(doubled, distinct=True).collect(), key=lambda r: r.line_no)
+    assert [tuple(r) for r in again] == [tuple(r) for r in got]
 
 
 def test_distinct_carry_keeps_each_line_once_whatever_the_chunking(spark):
