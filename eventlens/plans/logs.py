@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.operators import logs as ops
 from eventlens.session import use_utc, work_path
@@ -44,8 +45,10 @@ def exception_class_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_sessions(spark: SparkSession, data_dir: str, gap: str = "1 millisecond") -> DataFrame:
     """Sessions of own-stamped lines per source and stamp."""
-    stamped = ops.stamp_lines(ops.distinct_lines(_lines(spark, data_dir)))
-    return ops.log_sessions(stamped, gap)
+    # Only own-stamped lines join sessions: keep those before re-sent copies are dropped,
+    # so the de-duplicating shuffle carries stamped lines alone.
+    stamped = ops.stamp_lines(_lines(spark, data_dir)).filter(F.col("own_ts").isNotNull())
+    return ops.log_sessions(ops.distinct_lines(stamped), gap)
 
 
 def http_request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
