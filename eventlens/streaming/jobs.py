@@ -89,8 +89,10 @@ def late_sessions(lines: DataFrame, path: str, checkpoint: str, lateness: str =
     """Log sessions on a stream that accept lines up to ``lateness`` late and drop later ones.
 
     The watermark trails the latest stamp seen by ``lateness``; a session is written once,
-    when the watermark passes its end, and lines older than the watermark are dropped
-    (Spark reports them as rows dropped by the watermark).  Re-sent lines count once.
+    when the watermark passes its end.  A line within ``lateness`` of the latest stamp
+    always counts.  A later one is dropped once the watermark it falls behind applies to
+    arriving lines, which is from the micro-batch after the one that set it (Spark reports
+    such lines as rows dropped by the watermark).  Re-sent lines count once.
     """
     stamped = (log_ops.stamp_lines(lines).filter(F.col("own_ts").isNotNull())
                .withWatermark("own_ts", lateness)

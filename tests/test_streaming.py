@@ -129,3 +129,24 @@ def test_stream_records_emit_from_one_large_batch(spark, work):
     cols = ["source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class", "is_exception"]
     expected = log_ops.log_records(all_lines)
     assert sorted(map(tuple, final.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_late_sessions_accept_lines_within_lateness_and_drop_older_ones(spark, work):
+    def stamped(no, clock, lid):
+        return (lid, "s", no, f"2024-03-01 {clock} INFO svc - m{no}", dt.datetime(2024, 3, 1, 12))
+
+    # After the first batch the watermark is 10:00:06.  A line at 10:00:07 is late but
+    # within four seconds and counts; a line at 10:00:05 arriving once that watermark
+    # applies is dropped; the re-sent line 3 counts once.  A line an hour on moves the
+    # watermark past every earlier session; its own session stays open.
+    batches = [[stamped(1, "10:00:00,000", 0), stamped(2, "10:00:00,000", 1), stamped(3, "10:00:10,000", 2)],
+               [stamped(4, "10:00:07,000", 3)],
+               [stamped(5, "10:00:05,000", 4), stamped(3, "10:00:10,000", 5)],
+               [stamped(6, "11:00:00,000", 6)]]
+    src = f"{work}/in"
+    for rows in batches:
+        add_file(log_lines(spark, rows), src, "log_lines")
+    jobs.late_sessions(stream_table(spark, src, "log_lines", max_files_per_trigger=1), f"{work}/out", f"{work}/ck")
+    got = sorted((r.first_line_no, r.n_lines, r.session_start) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(1, 2, dt.datetime(2024, 3, 1, 10, 0, 0)), (3, 1, dt.datetime(2024, 3, 1, 10, 0, 10)),
+                   (4, 1, dt.datetime(2024, 3, 1, 10, 0, 7))]
