@@ -101,6 +101,7 @@ def assemble_records(carried: DataFrame, record_keys=("source", "ts"), own: str
     )
     grouped = staged.groupBy(*record_keys).agg(
         F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
         F.min("_lvl").alias("_lvl"),
         F.min("_exc").alias("_exc"),
@@ -115,6 +116,7 @@ def assemble_records(carried: DataFrame, record_keys=("source", "ts"), own: str
         F.col("_exc.x").alias("exception_class"),
         (F.coalesce(level.isin(*EXCEPTION_LEVELS), F.lit(False)) | (F.col("_frame") == 1))
         .alias("is_exception"),
+        "last_line_no",
     )
 
 

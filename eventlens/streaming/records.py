@@ -26,7 +26,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -169,20 +169,26 @@ def stream_log_records(lines: DataFrame, lateness: str = "1 hour", lateness_ms:
 
 def close_open_records(lines: DataFrame, emitted: DataFrame) -> DataFrame:
     """Records still open when the input has ended: the lines after each source's last
-    emitted line, carried on from that record's stamp."""
+    emitted line, carried on from that record's stamp.
+
+    This is a batch step with Spark windows, not Python: per source, the open lines are
+    sorted by line number, stamps are carried forward (starting from the last emitted
+    record's stamp), a run starts wherever the carried stamp changes, and each run is
+    assembled like a batch record.  The open lines of a source are at most its last
+    ``lateness`` of shipping, and a window sorts them with spilling, so no task holds
+    them in memory at once.
+    """
     done = emitted.groupBy("source").agg(F.max(F.struct("last_line_no", "ts")).alias("_d")).select(
-        F.col("source").alias("_src"), F.col("_d.last_line_no").alias("_last"),
-        F.unix_micros(F.col("_d.ts")).alias("_carry"))
-    prepared = prepare_lines(lines).dropDuplicates(["source", "line_no"])
+        F.col("source").alias("_src"), F.col("_d.last_line_no").alias("_last"), F.col("_d.ts").alias("_carry"))
+    prepared = log_ops.distinct_lines(log_ops.stamp_lines(lines))
     rest = (prepared.join(done, prepared["source"] == done["_src"], "left")
             .filter(F.col("_last").isNull() | (F.col("line_no") > F.col("_last"))))
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        source = pdf["source"].iloc[0]
-        carry = pdf["_carry"].iloc[0]
-        carry = None if pd.isna(carry) else int(carry)
-        rows = _merge([], pdf, None)
-        records, _ = _records(source, rows, carry)
-        return _frame(records)
-
-    return rest.groupBy("source").applyInPandas(finish, RECORD_SCHEMA)
+    in_source = Window.partitionBy("source").orderBy("line_no")
+    upto = in_source.rowsBetween(Window.unboundedPreceding, 0)
+    carried = rest.withColumn("ts", F.coalesce(F.last("own_ts", ignorenulls=True).over(upto), F.col("_carry")))
+    starts = (F.lag("line_no").over(in_source).isNull()
+              | ~F.lag("ts").over(in_source).eqNullSafe(F.col("ts")))
+    runs = (carried.withColumn("_start", starts)
+            .withColumn("_run", F.last(F.when(F.col("_start"), F.col("line_no")), ignorenulls=True).over(upto)))
+    records = log_ops.assemble_records(runs, record_keys=("source", "_run", "ts"))
+    return records.select(*[f.name for f in RECORD_SCHEMA.fields])
