@@ -130,6 +130,19 @@ def event_counts(events: DataFrame) -> DataFrame:
                  F.max(size).cast("long").alias("max_bytes")))
 
 
+def observe_counts(events: DataFrame, name="event_counters") -> DataFrame:
+    """The same events, reporting their count and payload bytes as named metrics on the side.
+
+    Nothing is aggregated into the result and no extra job runs: the counters are
+    collected while the events are processed anyway.  On a stream each micro-batch's
+    progress carries them (``progress.observedMetrics[name]``); on a batch, pass a
+    ``pyspark.sql.Observation`` as ``name`` and read it after an action.
+    """
+    size = F.octet_length("payload")
+    return events.observe(name, F.count(F.lit(1)).alias("n_events"),
+                          F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("n_bytes"))
+
+
 def parse_envelopes(events: DataFrame) -> DataFrame:
     """Decode generated envelopes ``{id, key, data, timestamp}``; event time from epoch ms.
 

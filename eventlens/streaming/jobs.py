@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.routing import segment_for
 from eventlens.functions.text import utf8_bytes
@@ -18,7 +19,7 @@ from eventlens.operators import backup as backup_ops
 from eventlens.operators import intake as intake_ops
 from eventlens.operators import logs as log_ops
 from eventlens.operators import network as net_ops
-from eventlens.operators.events import OFFSET_BUCKET
+from eventlens.operators.events import OFFSET_BUCKET, observe_counts
 from eventlens.streaming.sinks import (CompleteTableWriter, IdempotentBatchWriter, NumberedBatchAppender,
                                        run_available)
 
@@ -39,9 +40,13 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, routing_key: str
     run_available(lines, sink, checkpoint)
 
 
-def copy_events(events: DataFrame, table: str, checkpoint: str) -> None:
-    """Copy a stream of events into a table exactly once, whatever the stops and replays."""
-    run_available(events, IdempotentBatchWriter(table), checkpoint)
+def copy_events(events: DataFrame, table: str, checkpoint: str, counters: str = "copied_events") -> StreamingQuery:
+    """Copy a stream of events into a table exactly once, whatever the stops and replays.
+
+    Each micro-batch's progress reports the events and payload bytes it copied under
+    ``counters``; the finished query is returned so callers can read them.
+    """
+    return run_available(observe_counts(events, counters), IdempotentBatchWriter(table), checkpoint)
 
 
 def backup_continuously(events: DataFrame, path: str, checkpoint: str, run_id: str) -> None:

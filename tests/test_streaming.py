@@ -150,3 +150,19 @@ def test_late_sessions_accept_lines_within_lateness_and_drop_older_ones(spark, w
     got = sorted((r.first_line_no, r.n_lines, r.session_start) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [(1, 2, dt.datetime(2024, 3, 1, 10, 0, 0)), (3, 1, dt.datetime(2024, 3, 1, 10, 0, 10)),
                    (4, 1, dt.datetime(2024, 3, 1, 10, 0, 7))]
+
+
+def test_copied_events_report_counters_per_batch(spark, work):
+    schema = "scope string, stream string, segment int, offset long, routing_key string, ts timestamp, payload binary"
+    src = f"{work}/in"
+    payloads = [b"", b"abc", b"hello world", "été".encode()]
+    for chunk in (payloads[:2], payloads[2:]):
+        rows = [("s", "logs", 0, len(b"".join(payloads[:payloads.index(p)])) + 8 * payloads.index(p), "k", None, p)
+                for p in chunk]
+        add_file(spark.createDataFrame(rows, schema), src, "stream_events")
+    query = jobs.copy_events(stream_table(spark, src, "stream_events", max_files_per_trigger=1),
+                             f"{work}/copy", f"{work}/ck")
+    seen = [p.observedMetrics["copied_events"] for p in query.recentProgress if "copied_events" in p.observedMetrics]
+    assert sum(r["n_events"] for r in seen) == 4
+    assert sum(r["n_bytes"] for r in seen) == sum(len(p) for p in payloads)
+    assert spark.read.parquet(f"{work}/copy").count() == 4
