@@ -22,7 +22,7 @@ def _cols(items) -> list:
 
 def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] = (),
                 buckets: Sequence[Column] = (), name: str = "seq", start: int = 1,
-                total_name: str | None = None) -> DataFrame:
+                total_name: str | None = None, coarse: Sequence[Column] = ()) -> DataFrame:
     """Add ``name``: dense numbers from ``start`` per ``partition_by`` in ``order_by`` order.
 
     ``buckets`` are deterministic expressions that never decrease along ``order_by``
@@ -30,6 +30,12 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
     numbering is the same for any bucketing; buckets only bound the work of one task.
     ``order_by`` must be a total order inside each partition for the result to be
     deterministic.  With ``total_name`` the partition's row count is added as well.
+
+    When buckets are nearly as many as rows (for example an exact score), the running sum
+    over the bucket table would itself be one long window.  ``coarse`` expressions, each
+    constant within a bucket and never decreasing along ``order_by`` (for example a
+    rounded score), group the buckets: the sum runs over the small table of coarse
+    groups, and buckets are summed only within their own coarse group.
     """
     part = list(partition_by)
     bcols = [f"_bkt{i}" for i in range(len(buckets))]
@@ -42,16 +48,32 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
         if total_name:
             out = out.withColumn(total_name, F.count(F.lit(1)).over(Window.partitionBy(*part)))
         return out
-    sizes = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bkt_n"))
-    before = Window.partitionBy(*part).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    ccols = [f"_crs{i}" for i in range(len(coarse))]
+    if ccols:
+        staged = staged.select("*", *[c.alias(n) for c, n in zip(coarse, ccols)])
+    sizes = staged.groupBy(*part, *ccols, *bcols).agg(F.count(F.lit(1)).alias("_bkt_n"))
+    before = Window.partitionBy(*part, *ccols).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+    base = F.coalesce(F.sum("_bkt_n").over(before), F.lit(0))
+    if ccols:
+        groups = sizes.groupBy(*part, *ccols).agg(F.sum("_bkt_n").alias("_crs_n"))
+        earlier = Window.partitionBy(*part).orderBy(*ccols).rowsBetween(Window.unboundedPreceding, -1)
+        group_bases = groups.select(
+            *[F.col(k).alias(f"_g_{k}") for k in part + ccols],
+            F.coalesce(F.sum("_crs_n").over(earlier), F.lit(0)).alias("_crs_base"),
+            *([F.sum("_crs_n").over(Window.partitionBy(*part)).alias(total_name)] if total_name else []))
+        within = sizes.select(*part, *ccols, *bcols, base.alias("_in_base"))
+        cond = [within[k].eqNullSafe(group_bases[f"_g_{k}"]) for k in part + ccols]
+        sizes = within.join(group_bases, cond, "inner").drop(*[f"_g_{k}" for k in part + ccols])
+        base = F.col("_crs_base") + F.col("_in_base")
     bases = sizes.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.coalesce(F.sum("_bkt_n").over(before), F.lit(0)).alias("_bkt_base"),
-        *([F.sum("_bkt_n").over(Window.partitionBy(*part)).alias(total_name)] if total_name else []),
+        base.alias("_bkt_base"),
+        *([F.col(total_name) if ccols else F.sum("_bkt_n").over(Window.partitionBy(*part)).alias(total_name)]
+          if total_name else []),
     )
     cond = [staged[k].eqNullSafe(bases[f"_k_{k}"]) for k in keys]
     joined = staged.join(bases, cond, "inner").drop(*[f"_k_{k}" for k in keys])
     inner = Window.partitionBy(*keys).orderBy(*order)
     out = joined.withColumn(
         name, (F.col("_bkt_base") + F.row_number().over(inner) + F.lit(start - 1)).cast("long"))
-    return out.drop("_bkt_base", *bcols)
+    return out.drop("_bkt_base", *bcols, *ccols)

@@ -30,6 +30,8 @@ TEXT_FIELDS = ("title", "body")
 KEYWORD_FIELDS = ("isbn", "category", "lang")
 DOC_BLOCK = 1 << 16
 SCORE_DIGITS = 10
+# Steps per unit of log(1 + score) when ranks are counted over groups of scores.
+SCORE_STEPS = 1024
 _STOP = frozenset(STOP_WORDS)
 
 
@@ -161,8 +163,11 @@ def score_clauses(postings: DataFrame, clauses: Sequence[tuple[str, str]], n_doc
 
 def rank_by_score(scored: DataFrame, name: str = "rank", total_name: str | None = None) -> DataFrame:
     """Number hits from 1 by score descending, then doc_id; buckets keep each task small."""
+    # Scores are nearly all distinct, so exact-score buckets are grouped by a rounded
+    # log-score: the running sum over buckets then never runs as one long window.
     out = number_rows(scored, order_by=[F.col("score").desc(), F.col("doc_id").asc()],
                       buckets=[-F.col("score"), F.floor(F.col("doc_id") / F.lit(DOC_BLOCK))],
+                      coarse=[-F.floor(F.log1p(F.col("score")) * F.lit(SCORE_STEPS))],
                       name=name, total_name=total_name)
     return out.withColumn(name, F.col(name).cast("int"))
 
