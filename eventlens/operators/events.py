@@ -17,8 +17,10 @@ from eventlens.functions.routing import segment_for
 from eventlens.functions.sequence import number_rows
 from eventlens.functions.text import utf8_text
 
-# Offsets are byte positions; this many bytes of offset form one numbering bucket.
+# Offsets are byte positions; this many bytes of offset form one numbering bucket, and
+# this many form one group of buckets, so a huge segment's bucket sums run in parallel too.
 OFFSET_BUCKET = 1 << 20
+OFFSET_GROUP = 1 << 30
 # Fixed per-event header size in bytes: an event occupies its payload plus this header.
 EVENT_HEADER_BYTES = 8
 
@@ -66,6 +68,7 @@ def number_in_segments(events: DataFrame, name: str = "position", start: int = 1
     """Dense numbers of events per segment in offset order, bucketed by offset range."""
     return number_rows(events, order_by=["offset"], partition_by=list(partition_by),
                        buckets=[F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))],
+                       coarse=[F.floor(F.col("offset") / F.lit(OFFSET_GROUP))],
                        name=name, start=start)
 
 
@@ -77,11 +80,12 @@ def number_events(events: DataFrame, partition_by: Sequence[str] = ("scope", "st
     With the default read order the rows are bucketed by segment and offset range, so a
     hot segment is numbered by many tasks; any other order is numbered per partition.
     """
-    buckets = []
+    buckets, coarse = [], []
     if list(order_by) == ["segment", "offset"]:
         buckets = [F.col("segment"), F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))]
+        coarse = [F.col("segment"), F.floor(F.col("offset") / F.lit(OFFSET_GROUP))]
     return number_rows(events, order_by=list(order_by), partition_by=list(partition_by),
-                       buckets=buckets, name=name, start=start)
+                       buckets=buckets, coarse=coarse, name=name, start=start)
 
 
 def _cut_map(cut: Mapping[int, int] | None) -> Column | None:
@@ -175,6 +179,7 @@ def forward_events(events: DataFrame, key: str = "routing_key", segments: int =
         F.col("new_segment").alias("segment"), F.col("new_key").alias("routing_key"), "ts", "payload")
     return number_rows(routed, order_by=["src_segment", "src_offset"], partition_by=["segment"],
                        buckets=[F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))],
+                       coarse=[F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_GROUP))],
                        name="offset", start=0)
 
 

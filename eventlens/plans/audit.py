@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.times import epoch_millis
 from eventlens.operators import audit as ops
-from eventlens.operators.events import OFFSET_BUCKET, select_stream
+from eventlens.operators.events import OFFSET_BUCKET, OFFSET_GROUP, select_stream
 from eventlens.session import use_utc, work_path
 from eventlens.sources.event_tables import append_events, number_from_tails
 from eventlens.sources.tables import read_table
@@ -85,7 +85,8 @@ def audit_forward_summaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     summaries = ops.summarize_events(events, as_of, segments)
     numbered = number_from_tails(
         spark, summaries, path, order_by=["src_scope", "src_segment", "src_offset"],
-        buckets=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))])
+        buckets=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))],
+        coarse=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_GROUP))])
     append_events(numbered.withColumn("stream", F.lit(target)), path)
     return spark.read.parquet(path).select(
         F.col("src_scope").alias("scope"), F.col("src_segment").alias("segment"),

@@ -32,10 +32,13 @@ def stream_tails(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def number_from_tails(spark: SparkSession, events: DataFrame, path: str, order_by: Sequence,
-                      buckets: Sequence[Column] = ()) -> DataFrame:
-    """Give events (with ``segment`` set) dense offsets per segment after the table's tail."""
+                      buckets: Sequence[Column] = (), coarse: Sequence[Column] = ()) -> DataFrame:
+    """Give events (with ``segment`` set) dense offsets per segment after the table's tail.
+
+    ``buckets`` and ``coarse`` bound the work of one numbering task (see ``number_rows``).
+    """
     numbered = number_rows(events, order_by=list(order_by), partition_by=["segment"],
-                           buckets=list(buckets), name="offset", start=0)
+                           buckets=list(buckets), coarse=list(coarse), name="offset", start=0)
     tails = stream_tails(spark, path)
     if tails is None:
         return numbered
