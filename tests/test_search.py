@@ -85,3 +85,15 @@ def test_queries_on_a_stored_index_equal_queries_on_the_catalogue(spark, data_ro
         fresh = sorted(map(tuple, job(spark, small).collect()))
         stored = sorted(map(tuple, job(spark, small, index_path=index).collect()))
         assert stored == fresh and fresh
+
+
+def test_top_hits_equal_the_best_of_each_single_query(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    top = {}
+    for r in jobs.search_top_hits(spark, small, k=10).collect():
+        top.setdefault(r.query_id, []).append((r.rank, r.doc_id, round(r.score, 9)))
+    for query_id, text in jobs.DEFAULT_TOP_QUERIES:
+        single = jobs.search_terms(spark, small, text=text).filter("rank <= 10").collect()
+        want = sorted((r.rank, r.doc_id, round(r.score, 9)) for r in single)
+        assert sorted(top.get(query_id, [])) == want
+    assert top
