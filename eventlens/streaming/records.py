@@ -127,7 +127,8 @@ def assemble_with_state(lateness_ms: int):
         if state.hasTimedOut:
             records, _ = _records(source, rows, carry)
             state.remove()
-            yield _frame(records)
+            if records:
+                yield _frame(records)
             return
         for batch in batches:
             if len(batch):
@@ -154,7 +155,8 @@ def assemble_with_state(lateness_ms: int):
         if rows:
             latest = max(r[2] for r in rows) // 1000
             state.setTimeoutTimestamp(max(latest + lateness_ms, state.getCurrentWatermarkMs()) + 1)
-        yield _frame(out)
+        if out:
+            yield _frame(out)
 
     return step
 
