@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from eventlens.operators import logs as ops
 
 F2 = [
@@ -116,3 +119,25 @@ def test_exception_trend_compares_with_the_calendar_day_before(spark):
     got = {(r.day.day, r.exception_class): (r.n, r.previous_n, r.change) for r in ops.exception_trend(recs).collect()}
     assert got == {(1, "A"): (2, 0, 2), (2, "A"): (1, 2, -1), (4, "A"): (1, 0, 1),
                    (1, None): (1, 0, 1), (2, "B"): (1, 0, 1)}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 40), st.integers(0, 4)), max_size=50))
+def test_records_lose_no_line_and_keep_line_order(spark, picks):
+    # Made-up lines: a stamp (one of a few seconds, so stamps repeat) or a stack frame.
+    def text(kind):
+        return f"2024-03-01 10:00:0{kind},000 INFO m" if kind else "\tat frame"
+    rows = [(src, no, text(kind)) for src, no, kind in picks]
+    if not rows:
+        return
+    first = {}
+    for src, no, line in rows:
+        first.setdefault((src, no), line)
+    df = lines_df(spark, rows + rows[:5])
+    got = ops.log_records(df).collect()
+    assert sum(r.n_lines for r in got) == len(first)
+    held = sorted((r.source, line) for r in got for line in r.lines)
+    assert held == sorted((src, line) for (src, _), line in first.items())
+    for r in got:
+        nos = [no for (src, no), line in sorted(first.items()) if src == r.source]
+        assert r.first_line_no in nos and len(r.lines) == r.n_lines
