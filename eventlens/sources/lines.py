@@ -24,3 +24,19 @@ def read_lines(spark: SparkSession, path: str, position_start: int = 1) -> DataF
     numbered = number_rows(raw, order_by=["_block", "_order"], partition_by=["_path"],
                            buckets=[F.col("_block")], name="position", start=position_start)
     return numbered.select("source", "position", "line")
+
+
+def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files as they land in ``folder``, as a stream.
+
+    Columns: ``source`` (file name), ``file_path``, ``file_block`` (byte offset of the
+    split the line was read from) and ``line``.  Files are picked up in the order they
+    land; ``max_files_per_trigger`` bounds a micro-batch.  Within a micro-batch, file
+    path, split offset and read order give the lines' order (see ``ingest_text_lines``).
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.col("_metadata.file_name").alias("source"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("file_block"), F.col("value").alias("line"))

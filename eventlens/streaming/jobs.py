@@ -40,6 +40,25 @@ def ingest_lines(lines: DataFrame, table: str, checkpoint: str, routing_key: str
     run_available(lines, sink, checkpoint)
 
 
+def ingest_text_lines(lines: DataFrame, table: str, checkpoint: str, routing_key: str, segments: int = 1) -> None:
+    """Lines of landed text files (``sources.lines.stream_lines``) appended as events, in file order.
+
+    Within a micro-batch, lines are ordered by file path, then split offset, then read
+    order inside the split (a batch is a plain DataFrame, so its read order can be
+    numbered there); offsets are dense per segment and continue across batches and
+    restarts.  A replayed batch reads the same files into the same splits, so it numbers
+    its lines exactly as before.
+    """
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.select("source", "file_path", "file_block", F.monotonically_increasing_id().alias("_read"),
+                            segment_for(F.lit(routing_key), segments).alias("segment"),
+                            F.lit(routing_key).alias("routing_key"), utf8_bytes(F.col("line")).alias("payload"))
+    sink = NumberedBatchAppender(table, order_by=["file_path", "file_block", "_read"], counter_by=["segment"],
+                                 buckets=[F.col("file_path"), F.col("file_block")], prepare=prepare,
+                                 finish=lambda numbered: numbered.drop("file_block", "_read"))
+    run_available(lines, sink, checkpoint)
+
+
 def copy_events(events: DataFrame, table: str, checkpoint: str, counters: str = "copied_events") -> StreamingQuery:
     """Copy a stream of events into a table exactly once, whatever the stops and replays.
 

@@ -3,6 +3,7 @@ import json
 import os
 
 from eventlens.operators import logs as log_ops
+from eventlens.sources.lines import stream_lines
 from eventlens.sources.tables import stream_table
 from eventlens.streaming import jobs
 from eventlens.streaming import records as rec
@@ -166,3 +167,20 @@ def test_copied_events_report_counters_per_batch(spark, work):
     assert sum(r["n_events"] for r in seen) == 4
     assert sum(r["n_bytes"] for r in seen) == sum(len(p) for p in payloads)
     assert spark.read.parquet(f"{work}/copy").count() == 4
+
+
+def test_landed_text_files_become_events_in_file_order(spark, work):
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+
+    def land(name, text):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as out:
+            out.write(text)
+
+    land("a.log", "a1\na2\n")
+    land("b.log", "b1\n")
+    jobs.ingest_text_lines(stream_lines(spark, landing), f"{work}/t", f"{work}/ck", "audit")
+    land("c.log", "c1\r\nc2 é\n")
+    jobs.ingest_text_lines(stream_lines(spark, landing), f"{work}/t", f"{work}/ck", "audit")
+    got = sorted((r.offset, r.source, bytes(r.payload).decode()) for r in spark.read.parquet(f"{work}/t").collect())
+    assert got == [(0, "a.log", "a1"), (1, "a.log", "a2"), (2, "b.log", "b1"), (3, "c.log", "c1"), (4, "c.log", "c2 é")]
