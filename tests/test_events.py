@@ -1,12 +1,14 @@
 import contextlib
 import datetime as dt
 import io
+import os
 import re
 
 from pyspark.sql import functions as F
 
 from eventlens.operators import backup as bops
 from eventlens.operators import events as ops
+from eventlens.plans import backup as jobs
 
 SCHEMA = "scope string, stream string, segment int, offset long, routing_key string, ts timestamp, payload binary"
 
@@ -143,3 +145,12 @@ def test_event_time_from_millis_with_watermark(spark):
     with contextlib.redirect_stdout(shown):
         stream.explain()
     assert "EventTimeWatermark" in shown.getvalue()
+
+
+def test_backup_and_restore_jobs_can_run_again_without_doubling(spark, data_root, work):
+    small = os.path.join(data_root, "sf0.001")
+    once = jobs.backup_stream(spark, small, output_path=f"{work}/b").count()
+    assert jobs.backup_stream(spark, small, output_path=f"{work}/b").count() == once > 0
+    first = sorted(map(tuple, jobs.restore_backup(spark, small, output_path=f"{work}/r").collect()))
+    again = sorted(map(tuple, jobs.restore_backup(spark, small, output_path=f"{work}/r").collect()))
+    assert again == first and first
