@@ -45,7 +45,8 @@ def sanitize_bodies(posts: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT
     redacted = F.col(col)
     for pattern, replacement in rules:
         redacted = F.regexp_replace(redacted, pattern, replacement)
-    staged = posts.withColumn("_red", redacted).withColumn("n_bytes", F.octet_length(utf8_bytes(F.col("_red"))).cast("long"))
+    staged = (posts.withColumn("_red", redacted)
+              .withColumn("n_bytes", F.octet_length(utf8_bytes(F.col("_red"))).cast("long")))
     cut = F.col("n_bytes") > F.lit(max_bytes)
     return staged.select(
         "*",

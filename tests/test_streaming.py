@@ -183,4 +183,5 @@ def test_landed_text_files_become_events_in_file_order(spark, work):
     land("c.log", "c1\r\nc2 é\n")
     jobs.ingest_text_lines(stream_lines(spark, landing), f"{work}/t", f"{work}/ck", "audit")
     got = sorted((r.offset, r.source, bytes(r.payload).decode()) for r in spark.read.parquet(f"{work}/t").collect())
-    assert got == [(0, "a.log", "a1"), (1, "a.log", "a2"), (2, "b.log", "b1"), (3, "c.log", "c1"), (4, "c.log", "c2 é")]
+    assert got == [(0, "a.log", "a1"), (1, "a.log", "a2"), (2, "b.log", "b1"),
+                   (3, "c.log", "c1"), (4, "c.log", "c2 é")]
