@@ -70,15 +70,25 @@ def parse_audit(df: DataFrame, col: str = "line") -> DataFrame:
 
 def audit_ages(df: DataFrame, as_of, col: str = "line", keep: tuple = ("line_id",)) -> DataFrame:
     """User name and signed whole hours before ``as_of`` for each usable audit line."""
-    as_of_ms = epoch_millis(as_of)
-    parsed = parse_audit(df, col).filter(F.col("reason").isNull())
-    return parsed.select(*keep, "username", "request_time",
-                         whole_hours_between(F.col("request_ms"), as_of_ms).alias("hours_before"))
+    return ages_of_parsed(parse_audit(df, col), as_of, keep)
+
+
+def ages_of_parsed(parsed: DataFrame, as_of, keep: tuple = ("line_id",)) -> DataFrame:
+    """``audit_ages`` of lines already run through ``parse_audit``; ``keep`` may be empty."""
+    usable = parsed.filter(F.col("reason").isNull())
+    extra = [c for c in ("username", "request_time") if c in parsed.columns]
+    return usable.select(*keep, *extra,
+                         whole_hours_between(F.col("request_ms"), epoch_millis(as_of)).alias("hours_before"))
 
 
 def quarantined(df: DataFrame, col: str = "line", keep: tuple = ("line_id",)) -> DataFrame:
     """Audit lines that cannot be used for age analysis, with the reason for each."""
-    return parse_audit(df, col).filter(F.col("reason").isNotNull()).select(*keep, "reason")
+    return quarantined_of_parsed(parse_audit(df, col), keep)
+
+
+def quarantined_of_parsed(parsed: DataFrame, keep: tuple = ("line_id",)) -> DataFrame:
+    """``quarantined`` of lines already run through ``parse_audit``."""
+    return parsed.filter(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
 def recent_audit(ages: DataFrame, hours: int = 24) -> DataFrame:

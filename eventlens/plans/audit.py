@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +23,29 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_hour_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                         quarantine_path: str | None = None) -> DataFrame:
+                         quarantine_path: str | None = None, histogram_path: str | None = None) -> DataFrame:
     """Whole audit job: records per whole hour before ``as_of``, numbered by hour.
 
     NonEvent lines are dropped first; the remaining unusable lines are written to the
     quarantine table (a new folder below the checkpoint root unless a path is given)
     with their reason, and the histogram counts every other line, duplicates included.
+    Each line is read and parsed once: the narrow parsed rows (ids, reason, request
+    time) are kept on executor disks for the two outputs and released afterwards; a
+    lost executor's share is recomputed from the lines.  The small histogram is stored
+    beside the quarantine and returned as read back.
     """
     kept = ops.drop_non_events(_lines(spark, data_dir))
     target = quarantine_path or work_path(spark, "audit-quarantine")
-    ops.quarantined(kept, keep=("line_id", "file", "line_no")).write.mode("overwrite").parquet(target)
-    return ops.sorted_histogram(ops.age_histogram(ops.audit_ages(kept, as_of)))
+    hist_target = histogram_path or work_path(spark, "audit-histogram")
+    parsed = (ops.parse_audit(kept).select("line_id", "file", "line_no", "reason", "request_ms")
+              .persist(StorageLevel.DISK_ONLY))
+    try:
+        ops.quarantined_of_parsed(parsed, keep=("line_id", "file", "line_no")).write.mode("overwrite").parquet(target)
+        hist = ops.sorted_histogram(ops.age_histogram(ops.ages_of_parsed(parsed, as_of, keep=())))
+        hist.write.mode("overwrite").parquet(hist_target)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(hist_target).select("hours_before", "n", "position")
 
 
 def audit_user_hours(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,8 +1,11 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from eventlens.operators import audit as ops
+from eventlens.plans import audit as jobs
+from eventlens.sources.tables import read_table
 
 AS_OF = "2019-09-15T16:30:00Z"
 
@@ -83,3 +86,13 @@ def test_running_histogram_counts_per_bucket_in_time_order(spark):
     ages = ops.audit_ages(lines_df(spark, [audit_line(t) for t in stamps]), AS_OF)
     got = {r.line_id: (r.hours_before, r.running_n) for r in ops.running_histogram(ages, bucket_ms=1000).collect()}
     assert got == {1: (-3, 1), 3: (-3, 2), 0: (-2, 1), 2: (0, 1)}
+
+
+def test_whole_job_sets_aside_what_the_quarantine_lists(spark, data_root, work):
+    small = os.path.join(data_root, "sf0.001")
+    hist = jobs.audit_hour_histogram(spark, small, quarantine_path=f"{work}/q", histogram_path=f"{work}/h")
+    assert hist.count() > 0
+    lines = ops.drop_non_events(read_table(spark, small, "audit_lines"))
+    want = sorted(map(tuple, ops.quarantined(lines, keep=("line_id", "file", "line_no")).collect()))
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/q").select("line_id", "file", "line_no", "reason").collect()))
+    assert got == want and got
