@@ -21,6 +21,7 @@ def utf8_text(payload: Column) -> Column:
 
 
 def utf8_bytes(text: Column) -> Column:
+    """The UTF-8 bytes of a text (null stays null)."""
     return F.encode(text, "UTF-8")
 
 
@@ -31,6 +32,7 @@ def raw_tokens(text: Column) -> Column:
 
 
 def is_stop_word(term: Column) -> Column:
+    """True for the English stop words that indexing drops."""
     return term.isin(STOP_WORDS)
 
 

@@ -55,6 +55,7 @@ def zip_status(zip_code: Column, code: Column) -> Column:
 
 
 def validate_zips(requests: DataFrame, col: str = "zip") -> DataFrame:
+    """Add the parsed postal ``code`` and its ``status`` (valid, invalid format or not found)."""
     code = parse_zip(F.col(col))
     return requests.withColumn("code", code).withColumn("status", zip_status(F.col(col), F.col("code")))
 

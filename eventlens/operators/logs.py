@@ -74,11 +74,13 @@ def carry_timestamps(stamped: DataFrame, own: str = "own_ts", name: str = "ts",
 
 
 def level_word(line: Column) -> Column:
+    """The word right after the first stamp of a line (null when there is none)."""
     word = F.regexp_extract(line, _LEVEL_WORD, 2)
     return F.when(word != "", word)
 
 
 def exception_class(line: Column) -> Column:
+    """The first exception-like name (ending in Exception or Error) in a line, else null."""
     found = F.regexp_extract(line, EXCEPTION_CLASS_PATTERN, 0)
     return F.when(found != "", found)
 

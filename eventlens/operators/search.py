@@ -132,6 +132,7 @@ def _literal_map(values: dict[str, float]) -> Column:
 
 
 def clause_key(field: Column | str, term: Column | str) -> Column:
+    """One text key for a (field, term) clause, used to look up clause weights."""
     f = F.col(field) if isinstance(field, str) else field
     t = F.col(term) if isinstance(term, str) else term
     return F.concat_ws("\u0000", f, t)

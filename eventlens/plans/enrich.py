@@ -10,12 +10,14 @@ from eventlens.sources.tables import read_table
 
 
 def validate_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every postal-code request with its parsed code and status."""
     use_utc(spark)
     return ops.validate_zips(read_table(spark, data_dir, "zip_requests")).select(
         "request_id", "zip", "code", "status")
 
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather observation flattened to city, state, temperature and a report."""
     use_utc(spark)
     return ops.flatten_weather(read_table(spark, data_dir, "weather_obs")).select(
         "zip", "observed_at", "status", "city", "state", "temp_f", "report")

@@ -20,18 +20,22 @@ def _lines(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
 
 
 def parse_sockets_v4(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of the IPv4 socket tables (tcp, udp, raw)."""
     return ops.parse_sockets_v4(_lines(spark, data_dir))
 
 
 def parse_sockets_v6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of the IPv6 socket tables, addresses in compressed text form."""
     return ops.parse_sockets_v6(_lines(spark, data_dir))
 
 
 def all_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed rows of all six socket tables, tagged by protocol."""
     return ops.all_connections(_lines(spark, data_dir))
 
 
 def label_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections with protocol and state names and printable endpoints."""
     return ops.label_connections(ops.all_connections(_lines(spark, data_dir)))
 
 
@@ -41,14 +45,17 @@ def _resolved(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
 
 
 def resolve_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connection's remote host name, or its address when the lookup misses."""
     return _resolved(spark, data_dir).select("line_id", "remote_addr", "host")
 
 
 def host_counts(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Connections per remote host over all snapshots (optionally since a time)."""
     return ops.host_counts(_resolved(spark, data_dir, since))
 
 
 def top_hosts(spark: SparkSession, data_dir: str, since=None, k: int = 20) -> DataFrame:
+    """The ``k`` hosts with most connections, ties ordered by name."""
     return ops.top_hosts(ops.host_counts(_resolved(spark, data_dir, since)), k)
 
 

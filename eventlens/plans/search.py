@@ -73,12 +73,14 @@ def search_phrase(spark: SparkSession, data_dir: str, field: str = "body", words
 
 def search_prefix(spark: SparkSession, data_dir: str, field: str = "title", prefix: str = "Ess",
                   index_path: str | None = None) -> DataFrame:
+    """Documents holding a term of ``field`` that starts with ``prefix``."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_prefix(postings, field, prefix)
 
 
 def search_wildcard(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "da?a*",
                     index_path: str | None = None) -> DataFrame:
+    """Documents holding a term of ``field`` that matches a ``?``/``*`` pattern."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_wildcard(postings, field, pattern)
 
@@ -92,6 +94,7 @@ def search_regex(spark: SparkSession, data_dir: str, field: str = "title", patte
 
 def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", word: str = "strem",
                  max_edits: int = 2, index_path: str | None = None) -> DataFrame:
+    """Documents holding a term within ``max_edits`` edits of ``word``."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_fuzzy(postings, field, word, max_edits)
 
@@ -99,12 +102,14 @@ def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", word:
 def search_term_range(spark: SparkSession, data_dir: str, field: str = "title", lower: str | None = "data",
                       upper: str | None = "event", include_lower: bool = True,
                       include_upper: bool = False, index_path: str | None = None) -> DataFrame:
+    """Documents holding a term between two bounds in text order."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_term_range(postings, field, lower, upper, include_lower, include_upper)
 
 
 def search_keyword(spark: SparkSession, data_dir: str, field: str = "category", value: str = "Science",
                    index_path: str | None = None) -> DataFrame:
+    """Documents whose keyword field equals ``value`` exactly."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_keyword(postings, field, value)
 
