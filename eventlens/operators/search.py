@@ -34,6 +34,8 @@ SCORE_DIGITS = 10
 SCORE_STEPS = 1024
 # Most distinct query terms turned into a literal filter on the postings.
 LITERAL_TERMS = 10_000
+# Folder of the term dictionary inside a stored postings table.
+TERMS_FOLDER = "_terms"
 _STOP = frozenset(STOP_WORDS)
 
 
@@ -90,10 +92,23 @@ def write_postings(postings: DataFrame, path: str) -> None:
 
     Rows are range-partitioned on ``(field, term, doc_id)``: the files come out in term
     order, and a very common term is split over several tasks by document instead of
-    landing whole in one.
+    landing whole in one.  The term dictionary is stored in the ``_terms`` folder inside
+    (a folder Spark skips when it reads the postings).
     """
     (postings.repartitionByRange("field", "term", "doc_id").sortWithinPartitions("field", "term", "doc_id")
      .write.mode("overwrite").partitionBy("field").parquet(path))
+    stored = postings.sparkSession.read.parquet(path)
+    (term_stats(stored).repartitionByRange("field", "term").sortWithinPartitions("field", "term")
+     .write.mode("overwrite").partitionBy("field").parquet(f"{path}/{TERMS_FOLDER}"))
+
+
+def term_stats(postings: DataFrame) -> DataFrame:
+    """The term dictionary: ``field, term, df``, the number of documents holding each term.
+
+    Stored beside a written postings table, it gives a query its document frequencies
+    from a small table instead of a pass over the matching postings.
+    """
+    return postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def analyze(spark: SparkSession, text: str | None) -> list[tuple[int, str]]:
@@ -138,17 +153,20 @@ def clause_key(field: Column | str, term: Column | str) -> Column:
     return F.concat_ws("\u0000", f, t)
 
 
-def score_clauses(postings: DataFrame, clauses: Sequence[tuple[str, str]], n_docs: int) -> DataFrame:
+def score_clauses(postings: DataFrame, clauses: Sequence[tuple[str, str]], n_docs: int,
+                  terms: DataFrame | None = None) -> DataFrame:
     """``doc_id, score, matched`` for documents holding any clause, by the formula above.
 
-    Document frequencies of the query's own clauses are counted on the cluster and only
-    those few numbers come back, to build literal weights for the scoring pass.
+    Document frequencies of the query's own clauses are counted on the cluster (or read
+    from the term dictionary ``terms`` when given) and only those few numbers come back,
+    to build literal weights for the scoring pass.
     """
     if not clauses:
         return postings.limit(0).select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("matched"))
     counts = Counter(clauses)
     matched = postings.filter(_clause_filter(list(counts)))
-    df_rows = matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")).collect()
+    source = terms if terms is not None else matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    df_rows = source.filter(_clause_filter(list(counts))).select("field", "term", "df").collect()
     dfs = {(r["field"], r["term"]): r["df"] for r in df_rows}
     idf = {c: 1.0 + math.log(n_docs / (dfs.get(c, 0) + 1)) for c in counts}
     norm_sq = sum(counts[c] * idf[c] ** 2 for c in counts)
@@ -183,23 +201,23 @@ def rank_by(scored: DataFrame, order: Sequence[str], name: str = "rank") -> Data
 
 
 def search_terms(spark: SparkSession, postings: DataFrame, n_docs: int, text: str,
-                 field: str = "title") -> DataFrame:
+                 field: str = "title", terms: DataFrame | None = None) -> DataFrame:
     """Documents matching any query word in ``field``, scored and ranked."""
-    terms = sorted({t for _, t in analyze(spark, text)})
-    scored = score_clauses(postings, [(field, t) for t in terms], n_docs)
+    words = sorted({t for _, t in analyze(spark, text)})
+    scored = score_clauses(postings, [(field, t) for t in words], n_docs, terms)
     return rank_by_score(scored.select("doc_id", "score"))
 
 
 def search_boolean(spark: SparkSession, postings: DataFrame, n_docs: int,
                    must: Sequence[tuple[str, str]] = (), should: Sequence[tuple[str, str]] = (),
-                   must_not: Sequence[tuple[str, str]] = ()) -> DataFrame:
+                   must_not: Sequence[tuple[str, str]] = (), terms: DataFrame | None = None) -> DataFrame:
     """Documents with every must clause, no must_not clause and, without musts, some should."""
     def expand(clauses):
         return [(f, t) for f, term in clauses for t in analyze_clause(spark, f, term)]
     must_c, should_c, not_c = expand(must), expand(should), expand(must_not)
     if not must_c and not should_c:
         return postings.limit(0).select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    scored = score_clauses(postings, must_c + should_c, n_docs)
+    scored = score_clauses(postings, must_c + should_c, n_docs, terms)
     if must_c:
         need = Counter(must_c)
         holds = (postings.filter(_clause_filter(list(need)))
@@ -350,7 +368,7 @@ def fetch_hits(hits: DataFrame, docs: DataFrame, fields: Sequence[str] = ("title
 
 
 def top_hits(spark: SparkSession, postings: DataFrame, docs: DataFrame, n_docs: int,
-             queries: DataFrame, field: str = "title", k: int = 10) -> DataFrame:
+             queries: DataFrame, field: str = "title", k: int = 10, terms: DataFrame | None = None) -> DataFrame:
     """Answer a table of ``(query_id, text)`` with each query's ``k`` best documents.
 
     Query terms are joined to the postings on ``term``; document frequencies and query
@@ -368,7 +386,10 @@ def top_hits(spark: SparkSession, postings: DataFrame, docs: DataFrame, n_docs:
     if len(few) <= LITERAL_TERMS:
         fp = fp.filter(F.col("term").isin(sorted(few)))
     matched = qterms.join(fp, "term")
-    dfs = matched.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("df"))
+    if terms is not None:
+        dfs = qterms.join(terms.filter(F.col("field") == field).select("term", "df"), "term")
+    else:
+        dfs = matched.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("df"))
     stats = (qterms.join(dfs, ["query_id", "term"], "left")
              .withColumn("idf", F.lit(1.0) + F.log(F.lit(float(n_docs)) / (F.coalesce(F.col("df"), F.lit(0)) + 1))))
     per_query = stats.groupBy("query_id").agg(

@@ -38,6 +38,11 @@ def _index(spark: SparkSession, data_dir: str, index_path: str | None = None) ->
     return docs, postings, docs.count()
 
 
+def _terms(spark: SparkSession, index_path: str | None) -> DataFrame | None:
+    """The term dictionary stored with an index, or None when postings are built in the plan."""
+    return spark.read.parquet(f"{index_path}/{ops.TERMS_FOLDER}") if index_path else None
+
+
 def tokenize_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indexed tokens of the title and body of every catalogue document."""
     return ops.tokenize_documents(_docs(spark, data_dir)).select("doc_id", "field", "position", "term")
@@ -54,14 +59,16 @@ def search_terms(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY,
                  index_path: str | None = None) -> DataFrame:
     """Documents matching any word of the query in ``field``, ranked by TF-IDF."""
     _, postings, n = _index(spark, data_dir, index_path)
-    return ops.search_terms(spark, postings, n, text, field).select("doc_id", "score", "rank")
+    return ops.search_terms(spark, postings, n, text, field, _terms(spark, index_path)).select(
+        "doc_id", "score", "rank")
 
 
 def search_boolean(spark: SparkSession, data_dir: str, must=DEFAULT_MUST, should=DEFAULT_SHOULD,
                    must_not=DEFAULT_MUST_NOT, index_path: str | None = None) -> DataFrame:
     """Documents with all required, no excluded and (without requirements) some optional clauses."""
     _, postings, n = _index(spark, data_dir, index_path)
-    return ops.search_boolean(spark, postings, n, must, should, must_not).select("doc_id", "score", "rank")
+    terms = _terms(spark, index_path)
+    return ops.search_boolean(spark, postings, n, must, should, must_not, terms).select("doc_id", "score", "rank")
 
 
 def search_phrase(spark: SparkSession, data_dir: str, field: str = "body", words: str = "essential data",
@@ -118,8 +125,9 @@ def page_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, fie
               start: int = 5, rows: int = 10, index_path: str | None = None) -> DataFrame:
     """One page of ranked hits with the total number of matches."""
     _, postings, n = _index(spark, data_dir, index_path)
-    terms = sorted({t for _, t in ops.analyze(spark, text)})
-    scored = ops.score_clauses(postings, [(field, t) for t in terms], n).select("doc_id", "score")
+    words = sorted({t for _, t in ops.analyze(spark, text)})
+    scored = ops.score_clauses(postings, [(field, t) for t in words], n, _terms(spark, index_path)).select(
+        "doc_id", "score")
     return ops.page_hits(ops.rank_by_score(scored, total_name="total"), start, rows)
 
 
@@ -127,7 +135,7 @@ def fetch_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, fi
                index_path: str | None = None) -> DataFrame:
     """Ranked hits of a query with their stored title, isbn and category."""
     docs, postings, n = _index(spark, data_dir, index_path)
-    return ops.fetch_hits(ops.search_terms(spark, postings, n, text, field), docs)
+    return ops.fetch_hits(ops.search_terms(spark, postings, n, text, field, _terms(spark, index_path)), docs)
 
 
 def search_top_hits(spark: SparkSession, data_dir: str, queries=DEFAULT_TOP_QUERIES, field: str = "title",
@@ -136,7 +144,7 @@ def search_top_hits(spark: SparkSession, data_dir: str, queries=DEFAULT_TOP_QUER
     docs, postings, n = _index(spark, data_dir, index_path)
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("text", T.StringType())])
     qdf = spark.createDataFrame([(int(i), t) for i, t in queries], schema)
-    return ops.top_hits(spark, postings, docs, n, qdf, field, k)
+    return ops.top_hits(spark, postings, docs, n, qdf, field, k, _terms(spark, index_path))
 
 
 def export_documents(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

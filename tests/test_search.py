@@ -81,7 +81,8 @@ def test_queries_on_a_stored_index_equal_queries_on_the_catalogue(spark, data_ro
     small = os.path.join(data_root, "sf0.001")
     index = os.path.join(work, "index")
     jobs.build_postings(spark, small, output_path=index)
-    for job in (jobs.search_terms, jobs.search_phrase, jobs.search_top_hits):
+    assert spark.read.parquet(os.path.join(index, "_terms")).count() > 0
+    for job in (jobs.search_terms, jobs.search_boolean, jobs.page_hits, jobs.search_phrase, jobs.search_top_hits):
         fresh = sorted(map(tuple, job(spark, small).collect()))
         stored = sorted(map(tuple, job(spark, small, index_path=index).collect()))
         assert stored == fresh and fresh
