@@ -203,3 +203,26 @@ def pair_requests(lines: DataFrame, distinct: bool = False) -> DataFrame:
                          F.when(answered, F.col("_next.took_ms")).alias("took_ms"))
 
 
+
+
+def request_latency(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per method and host: requests, answered ones, error answers and response-time quantiles.
+
+    ``pairs`` is the output of ``pair_requests``.  The host is taken from the request
+    address (null when it has none).  Quantiles of ``took_ms`` over answered requests
+    are approximate with a bounded sketch per group (relative rank error about
+    ``1 / accuracy``), so a busy endpoint never gathers its values in one place; each
+    quantile is a value that occurred.
+    """
+    host = F.parse_url(F.col("uri"), F.lit("HOST"))
+    took = F.col("took_ms")
+    quantiles = F.percentile_approx(took, [0.5, 0.9, 0.99], accuracy)
+    grouped = pairs.groupBy("method", host.alias("host")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(took).alias("n_answered"),
+        F.count(F.when(F.col("status") >= 500, True)).alias("n_server_errors"),
+        quantiles.alias("_q"),
+        F.max(took).alias("max_ms"))
+    return grouped.select("method", "host", "n_requests", "n_answered", "n_server_errors",
+                          F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"),
+                          F.col("_q")[2].alias("p99_ms"), "max_ms")

@@ -56,6 +56,11 @@ def http_request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.pair_requests(_lines(spark, data_dir), distinct=True)
 
 
+
+def http_latency_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request counts and response-time quantiles per HTTP method and host of the logged client."""
+    return ops.request_latency(ops.pair_requests(_lines(spark, data_dir), distinct=True))
+
 _STAMP = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})"
 
 # DuckDB statement of distinct lines with their own and carried stamps.
