@@ -6,6 +6,8 @@ row per line with the device and snapshot time.  Headers and torn rows give noth
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,8 +77,11 @@ def _endpoint(ip: Column, port: Column) -> Column:
     return F.concat(F.regexp_replace(ip, "^::ffff:", ""), F.lit(":"), shown)
 
 
-def label_connections(conns: DataFrame) -> DataFrame:
-    """Protocol and state names and printable ``ip:port`` endpoints (port 0 as ``*``)."""
+def label_connections(conns: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Protocol and state names and printable ``ip:port`` endpoints (port 0 as ``*``).
+
+    ``keep`` names further columns of ``conns`` to pass through (for example ``device``).
+    """
     proto = F.coalesce(F.try_element_at(
         F.create_map(*[F.lit(x) for kv in PROTOCOL_LABELS.items() for x in kv]), F.col("protocol")), F.lit("????"))
     names = F.create_map(*[x for i, n in enumerate(STATE_NAMES, 1) for x in (F.lit(i), F.lit(n))])
@@ -84,7 +89,7 @@ def label_connections(conns: DataFrame) -> DataFrame:
               .otherwise(F.coalesce(F.try_element_at(names, F.col("state")), F.lit("UNKNOWN"))))
     return conns.select("line_id", proto.alias("protocol_label"), status.alias("status"),
                         _endpoint(F.col("local_ip"), F.col("local_port")).alias("local"),
-                        _endpoint(F.col("remote_ip"), F.col("remote_port")).alias("remote"), "uid")
+                        _endpoint(F.col("remote_ip"), F.col("remote_port")).alias("remote"), "uid", *keep)
 
 
 def resolve_hosts(conns: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -131,3 +136,15 @@ def device_host_shares(resolved: DataFrame, k: int = 5) -> DataFrame:
     shown = F.sum("n").over(Window.partitionBy("device"))
     return top.select("device", F.col("rank").cast("int").alias("rank"), "host", "n",
                       (F.lit(100.0) * F.col("n") / shown).alias("share_pct"))
+
+
+def connection_states(labelled: DataFrame) -> DataFrame:
+    """Connections per protocol label and state name, with the devices and snapshots they span.
+
+    ``labelled`` is the output of ``label_connections`` keeping ``device`` and
+    ``snapshot_ts``; partial counts combine before the shuffle.
+    """
+    return labelled.groupBy("protocol_label", "status").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("device").alias("n_devices"),
+        F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))

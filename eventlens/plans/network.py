@@ -39,6 +39,12 @@ def label_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.label_connections(ops.all_connections(_lines(spark, data_dir)))
 
 
+
+def connection_states(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Connections per protocol and state name, with the devices and snapshot times they span."""
+    conns = ops.all_connections(_lines(spark, data_dir, since))
+    return ops.connection_states(ops.label_connections(conns, keep=("device", "snapshot_ts")))
+
 def _resolved(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     conns = ops.all_connections(_lines(spark, data_dir, since))
     return ops.resolve_hosts(conns, read_table(spark, data_dir, "host_names"))
@@ -172,3 +178,10 @@ t AS (SELECT device, row_number() OVER (PARTITION BY device ORDER BY n DESC, hos
 SELECT device, rank, host, n, 100.0 * n / sum(n) OVER (PARTITION BY device) AS share_pct
 FROM (SELECT * FROM t WHERE rank <= 5)
 """
+
+CONNECTION_STATES_SQL = f"""
+WITH l AS ({LABEL_CONNECTIONS_SQL}), c AS ({ALL_CONNECTIONS_SQL})
+SELECT l.protocol_label, l.status, count(*)::BIGINT AS n, count(DISTINCT c.device)::BIGINT AS n_devices,
+       min(c.snapshot_ts) AS first_seen, max(c.snapshot_ts) AS last_seen
+FROM l JOIN c USING (line_id) GROUP BY l.protocol_label, l.status
+"""
