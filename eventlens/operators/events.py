@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,6 +147,42 @@ def observe_counts(events: DataFrame, name="event_counters") -> DataFrame:
                           F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("n_bytes"))
 
 
+def event_time_lag(events: DataFrame, range_bytes: int = OFFSET_BUCKET) -> DataFrame:
+    """How far event times run behind, per stream: the evidence for a watermark delay.
+
+    An event is behind when an earlier event of its segment (by offset) carries a later
+    time; its lag is that latest earlier time minus its own.  Per ``(scope, stream)``:
+    ``n_events``, ``n_behind`` and ``max_lag_seconds`` (0 when none is behind), the
+    smallest watermark delay that would have kept every event.  Copies of an event
+    (same position) count once.
+
+    The running maximum is taken inside offset ranges (``range_bytes`` long) of each
+    segment, and each range starts from the maximum of the ranges before it (a small
+    table of range maxima), so a hot segment is spread over many tasks; copies sort next
+    to each other there.
+    """
+    seg = ["scope", "stream", "segment"]
+    staged = events.select(*seg, "offset", F.col("ts").cast("timestamp").alias("ts"),
+                           F.floor(F.col("offset") / F.lit(range_bytes)).alias("_range"))
+    in_range = Window.partitionBy(*seg, "_range").orderBy("offset")
+    again = F.coalesce(F.lag("offset").over(in_range) == F.col("offset"), F.lit(False))
+    staged = (staged.withColumn("_again", again).filter(~F.col("_again"))
+              .withColumn("_before", F.max("ts").over(in_range.rowsBetween(Window.unboundedPreceding, -1))))
+    range_max = staged.groupBy(*seg, "_range").agg(F.max("ts").alias("_top"))
+    earlier = Window.partitionBy(*seg).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = range_max.select(*[F.col(c).alias(f"_c_{c}") for c in seg + ["_range"]],
+                             F.max("_top").over(earlier).alias("_prior"))
+    cond = [staged[c] == carry[f"_c_{c}"] for c in seg + ["_range"]]
+    joined = staged.join(carry, cond, "left")
+    prior = F.greatest(F.col("_before"), F.col("_prior"))
+    behind = F.coalesce(prior > F.col("ts"), F.lit(False))
+    lag_s = (F.unix_micros(prior) - F.unix_micros("ts")) / F.lit(1e6)
+    return joined.groupBy("scope", "stream").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count(F.when(behind, True)).alias("n_behind"),
+        F.coalesce(F.max(F.when(behind, lag_s)), F.lit(0.0)).alias("max_lag_seconds"))
+
+
 def parse_envelopes(events: DataFrame) -> DataFrame:
     """Decode generated envelopes ``{id, key, data, timestamp}``; event time from epoch ms.
 

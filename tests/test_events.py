@@ -154,3 +154,15 @@ def test_backup_and_restore_jobs_can_run_again_without_doubling(spark, data_root
     first = sorted(map(tuple, jobs.restore_backup(spark, small, output_path=f"{work}/r").collect()))
     again = sorted(map(tuple, jobs.restore_backup(spark, small, output_path=f"{work}/r").collect()))
     assert again == first and first
+
+
+def test_event_time_lag_whatever_the_offset_ranges(spark):
+    t0 = dt.datetime(2024, 3, 1)
+    minutes = [0, 5, 3, 6, 1, 9, 9, 2]  # event minutes in offset order; 3, 1 and 2 run behind
+    rows = [("s", "logs", 0, 10 * i, "k", t0 + dt.timedelta(minutes=m), b"x") for i, m in enumerate(minutes)]
+    rows += [("s", "logs", 0, 20, "k", t0 + dt.timedelta(minutes=3), b"x")]  # a copy of offset 20
+    rows += [("s", "logs", 1, 0, "k", t0 + dt.timedelta(minutes=7), b"x"), ("s", "other", 0, 0, "k", t0, b"x")]
+    df = events_df(spark, rows)
+    for width in (1, 25, 1 << 20):
+        got = {(r.stream, r.n_events, r.n_behind, r.max_lag_seconds) for r in ops.event_time_lag(df, width).collect()}
+        assert got == {("logs", 9, 3, 7 * 60.0), ("other", 1, 0, 0.0)}
