@@ -56,6 +56,16 @@ def exactly_once_event_sink(spark: SparkSession, data_dir: str, root: str | None
         "scope", "stream", "segment", "offset", "routing_key", "ts", "payload")
 
 
+def stream_audit_events(spark: SparkSession, data_dir: str, scope: str | None = None, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The audit stream's events without NonEvent records, filtered on a stream into a table exactly once."""
+    base = _root(spark, "audit-events", root)
+    events = select_stream(stream_table(spark, data_dir, "stream_events", max_files_per_trigger), scope, "audit")
+    jobs.filter_events(events, f"{base}/table", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/table").select(
+        "scope", "stream", "segment", "offset", "routing_key", "ts", "payload")
+
+
 def resume_backup(spark: SparkSession, data_dir: str, scope: str = "prod", stream: str = "logs",
                   run_id: str = DEFAULT_RUN_ID, root: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -128,6 +138,11 @@ EXACTLY_ONCE_EVENT_SINK_SQL = """
 SELECT scope, stream, segment, "offset", routing_key, ts, payload FROM stream_events
 """
 
+STREAM_AUDIT_EVENTS_SQL = """
+SELECT scope, stream, segment, "offset", routing_key, ts, payload FROM stream_events
+WHERE stream = 'audit' AND CAST(payload AS VARCHAR) NOT LIKE '%NonEvent%'
+"""
+
 AUDIT_STREAM_HISTOGRAM_SQL = "SELECT hours_before, n FROM (" + audit.AUDIT_HOUR_HISTOGRAM_SQL + ")"
 
 RESUME_BACKUP_SQL = "SELECT object_key, sequence, segment, \"offset\", routing_key, ts, payload FROM (" \

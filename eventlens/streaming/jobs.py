@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.routing import segment_for
-from eventlens.functions.text import utf8_bytes
+from eventlens.functions.text import utf8_bytes, utf8_text
 from eventlens.operators import audit as audit_ops
 from eventlens.operators import backup as backup_ops
 from eventlens.operators import intake as intake_ops
@@ -59,6 +59,18 @@ def ingest_text_lines(lines: DataFrame, table: str, checkpoint: str, routing_key
     run_available(lines, sink, checkpoint)
 
 
+def filter_events(events: DataFrame, table: str, checkpoint: str,
+                  marker: str = audit_ops.NON_EVENT_MARKER) -> StreamingQuery:
+    """Events whose payload does not hold ``marker`` (exact case) copied into a table exactly once.
+
+    This is the audit event filter on a stream: NonEvent records are dropped anywhere
+    in the payload text, the rest pass unchanged.
+    """
+    text = events.withColumn("_text", utf8_text(F.col("payload")))
+    kept = audit_ops.drop_non_events(text, col="_text", marker=marker).drop("_text")
+    return run_available(kept, IdempotentBatchWriter(table), checkpoint)
+
+
 def copy_events(events: DataFrame, table: str, checkpoint: str, counters: str = "copied_events") -> StreamingQuery:
     """Copy a stream of events into a table exactly once, whatever the stops and replays.
 

@@ -185,3 +185,17 @@ def test_landed_text_files_become_events_in_file_order(spark, work):
     got = sorted((r.offset, r.source, bytes(r.payload).decode()) for r in spark.read.parquet(f"{work}/t").collect())
     assert got == [(0, "a.log", "a1"), (1, "a.log", "a2"), (2, "b.log", "b1"),
                    (3, "c.log", "c1"), (4, "c.log", "c2 é")]
+
+
+def test_filtered_audit_events_once_across_restarts(spark, work):
+    schema = "scope string, stream string, segment int, offset long, routing_key string, ts timestamp, payload binary"
+    # Made-up audit payloads; every third one is a NonEvent record.
+    docs = [json.dumps({"kind": "NonEvent" if i % 3 == 0 else "Event", "auditID": str(i)}).encode() for i in range(12)]
+    rows = [("s", "audit", 0, 100 * i, "k", None, d) for i, d in enumerate(docs)]
+    src = f"{work}/in"
+    add_file(spark.createDataFrame(rows[:6], schema), src, "stream_events")
+    jobs.filter_events(stream_table(spark, src, "stream_events"), f"{work}/t", f"{work}/ck")
+    add_file(spark.createDataFrame(rows[6:], schema), src, "stream_events")
+    jobs.filter_events(stream_table(spark, src, "stream_events"), f"{work}/t", f"{work}/ck")
+    got = sorted(r.offset for r in spark.read.parquet(f"{work}/t").collect())
+    assert got == [100 * i for i in range(12) if i % 3]
