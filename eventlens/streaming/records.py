@@ -13,8 +13,8 @@ at or before the watermark, or more than ``lateness`` before the latest line of
 own source seen so far.  The second test lets a large first batch (a backlog) emit
 its complete records at once, so the state keeps only each source's last
 ``lateness`` of lines.  A source that goes quiet is closed by an event-time timeout.
-When the input ends for good, ``close_open_records`` assembles what is still open,
-with the same logic.
+When the input ends for good, ``close_open_records`` assembles what is still open
+by the same rules, as a batch step of Spark windows.
 
 Stamps, level words, exception names and stack frames are found by Spark
 expressions before the stateful step; Python only groups runs.
