@@ -3,6 +3,8 @@ import json
 import os
 
 from eventlens.operators import logs as log_ops
+from eventlens.plans import logs as log_jobs
+from eventlens.plans import streams as stream_jobs
 from eventlens.sources.lines import stream_lines
 from eventlens.sources.tables import stream_table
 from eventlens.streaming import jobs
@@ -199,3 +201,16 @@ def test_filtered_audit_events_once_across_restarts(spark, work):
     jobs.filter_events(stream_table(spark, src, "stream_events"), f"{work}/t", f"{work}/ck")
     got = sorted(r.offset for r in spark.read.parquet(f"{work}/t").collect())
     assert got == [100 * i for i in range(12) if i % 3]
+
+
+def test_late_sessions_on_the_stored_lines_are_the_closed_batch_sessions(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    streamed = {tuple(r) for r in stream_jobs.late_log_sessions(spark, small).collect()}
+    batch = {tuple(r) for r in log_jobs.log_sessions(spark, small).select(
+        "source", "session_start", "session_end", "n_lines", "first_line_no").collect()}
+    assert streamed and streamed <= batch
+    # One micro-batch holds every line, so nothing is late; every session that ends
+    # well before the final watermark (latest stamp less four seconds) is closed.
+    watermark = max(r[2] for r in batch) - dt.timedelta(seconds=4)
+    assert {r for r in batch if r[2] < watermark} <= streamed
+    assert all(r[2] <= watermark for r in streamed)
