@@ -24,13 +24,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value, digits: int):
+def _norm(value, digits: int, local: bool = False):
     if value is None:
         return None
     if isinstance(value, bool):
         return value
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
+        # Spark hands timestamps to Python as naive local times; DuckDB's naive times are UTC.
+        if value.tzinfo is not None or local:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat(timespec="microseconds")
     if isinstance(value, dt.date):
@@ -48,12 +49,12 @@ def _norm(value, digits: int):
     if isinstance(value, dict):
         if set(value.keys()) == {"key", "value"} and isinstance(value["key"], list):
             value = dict(zip(value["key"], value["value"]))
-        return ("map", tuple(sorted((repr(_norm(k, digits)), repr(_norm(v, digits)))
+        return ("map", tuple(sorted((repr(_norm(k, digits, local)), repr(_norm(v, digits, local)))
                                     for k, v in value.items())))
     if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_norm(v, digits, local) for v in value)
     if isinstance(value, (list, tuple)) or type(value).__name__ == "ndarray":
-        return tuple(_norm(v, digits) for v in value)
+        return tuple(_norm(v, digits, local) for v in value)
     return value
 
 
@@ -63,7 +64,7 @@ def _key(row):
 
 def rows_of_spark(df, digits: int = 6):
     cols = df.columns
-    rows = [tuple(_norm(r[c], digits) for c in cols) for r in df.collect()]
+    rows = [tuple(_norm(r[c], digits, local=True) for c in cols) for r in df.collect()]
     return cols, sorted(rows, key=_key)
 
 
