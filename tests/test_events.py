@@ -4,6 +4,8 @@ import io
 import os
 import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.operators import backup as bops
@@ -166,3 +168,24 @@ def test_event_time_lag_whatever_the_offset_ranges(spark):
     for width in (1, 25, 1 << 20):
         got = {(r.stream, r.n_events, r.n_behind, r.max_lag_seconds) for r in ops.event_time_lag(df, width).collect()}
         assert got == {("logs", 9, 3, 7 * 60.0), ("other", 1, 0, 0.0)}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.dictionaries(st.sampled_from(["r1", "r2", "r3"]), st.sets(st.integers(1, 30), min_size=1), min_size=1),
+       st.integers(0, 3))
+def test_restore_gaps_equal_a_walk_through_each_run(spark, runs, start):
+    schema = "object_key string, run_id string, scope string, stream string, sequence long, routing_key string, " \
+             "ts timestamp, payload binary, backed_up_at timestamp"
+    rows = [(f"{run}/{seq}", run, "s", "logs", seq, "", None, b"x", None) for run, seqs in runs.items() for seq in seqs]
+    got = {r.run_id: (r.gap, r.restored, r.beyond) for r in bops.restore_gaps(spark.createDataFrame(rows, schema),
+                                                                               start).collect()}
+    want = {}
+    for run, seqs in runs.items():
+        gap = start
+        while gap in seqs:
+            gap += 1
+        want[run] = (gap, max(gap - start, 0), sum(1 for s in seqs if s > gap))
+    assert got == want
+    restored = bops.restore_backup(spark.createDataFrame(rows, schema), start).collect()
+    assert sorted((r.run_id, r.sequence) for r in restored) == sorted(
+        (run, s) for run, seqs in runs.items() for s in seqs if start <= s < want[run][0])
