@@ -163,3 +163,14 @@ def test_request_latency_quantiles_are_nearest_rank_values(spark, data_root):
         for q, value in ((0.5, row.p50_ms), (0.9, row.p90_ms), (0.99, row.p99_ms)):
             assert value == (took[max(math.ceil(q * len(took)), 1) - 1] if took else None)
         assert row.max_ms == (took[-1] if took else None)
+
+
+def test_records_and_pairs_do_not_depend_on_partitioning(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "log_lines.parquet"))
+    results = []
+    for parts in (1, 7):
+        split = lines.repartition(parts)
+        records = sorted(map(tuple, ops.log_records(split).collect()))
+        pairs = sorted(map(tuple, ops.pair_requests(split, distinct=True).collect()))
+        results.append((records, pairs))
+    assert results[0] == results[1] and results[0][0] and results[0][1]
