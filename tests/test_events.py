@@ -6,6 +6,7 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from eventlens.operators import backup as bops
@@ -189,3 +190,10 @@ def test_restore_gaps_equal_a_walk_through_each_run(spark, runs, start):
     restored = bops.restore_backup(spark.createDataFrame(rows, schema), start).collect()
     assert sorted((r.run_id, r.sequence) for r in restored) == sorted(
         (run, s) for run, seqs in runs.items() for s in seqs if start <= s < want[run][0])
+
+
+def test_observed_counters_on_a_batch(spark):
+    seen = Observation("counters")
+    ev = five_events(spark)
+    assert ops.observe_counts(ev, seen).count() == 5
+    assert seen.get == {"n_events": 5, "n_bytes": sum(len(f"Hello World {i}".encode()) for i in range(5))}
