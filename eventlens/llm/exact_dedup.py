@@ -1,7 +1,8 @@
 """Exact duplicates by naming text blocks with integers.
 
-A text is cut into blocks of a fixed number of bytes.  The distinct blocks are sorted and
-numbered, so equal blocks share an integer name and different blocks never do.  Adjacent
+A text is cut into blocks of a fixed number of bytes.  The distinct blocks are sorted (by
+fingerprint, then content, so that the sort splits evenly) and numbered, so equal blocks share an
+integer name and different blocks never do.  Adjacent
 names are then paired and the pairs numbered in the same way, level by level, until each
 text is left with one name.  Two texts of the same length are equal exactly when those
 names are equal: no decision rests on a hash.
@@ -26,9 +27,14 @@ ROW = ["doc_id", "text_sha256"]
 
 def _named(parts: DataFrame, content: list[str], path: str) -> DataFrame:
     """Replace the ``content`` columns by ``name``, the number of their value in sorted order; stored at ``path``."""
-    names = parts.select(*content).distinct().sort(*content).withColumn("name", F.monotonically_increasing_id())
-    parts.join(names, content).drop(*content).write.parquet(path)
-    return parts.sparkSession.read.parquet(path)
+    spark = parts.sparkSession
+    parts.write.parquet(f"{path}/parts")
+    parts = spark.read.parquet(f"{path}/parts")
+    names = (parts.select(*content).distinct().withColumn("place", F.xxhash64(*content))
+             .repartitionByRange("place").sortWithinPartitions("place", *content)
+             .select(*content, F.monotonically_increasing_id().alias("name")))
+    parts.join(names, content).drop(*content).write.parquet(f"{path}/named")
+    return spark.read.parquet(f"{path}/named")
 
 
 def text_names(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

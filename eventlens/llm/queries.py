@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.llm import exact_dedup, mixing, pii, sharding
+from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, pii, sharding
 from eventlens.sources.tables import read_table
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that many documents repeat: counts, and a digest of what is left."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and the spans."""
     return pii.personal_data_report(read_table(spark, data_dir, "documents"))
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, decoded again: token counts and digests of both."""
+    encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return byte_bpe.decode_documents(encoded.drop("text")).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
