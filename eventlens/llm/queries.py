@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, pii, sharding
+from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, pii, sharding, toxicity
 from eventlens.sources.tables import read_table
 
 
@@ -20,6 +20,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.personal_data_report(read_table(spark, data_dir, "documents"))
 
 
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the labels is held out to measure it."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    scored = toxicity.score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                      read_table(spark, data_dir, "labels"), learn_from=part != 2)
+    return scored.select("doc_id", (part == 2).alias("held_out"), "score", "predicted")
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, decoded again: token counts and digests of both."""
     encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
