@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from eventlens.llm.batches import bound_batches
+
 VOCABULARY = "byte_bpe_50k.json"
 #: The split pattern that the vocabulary was made with.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -93,6 +95,7 @@ def read_vocabulary(folder: str | None = None) -> str:
 
 def _per_value(spark: SparkSession, vocabulary: str, convert, kind: str):
     """A column function that applies ``convert(bpe, value)`` over Arrow batches; the vocabulary is sent once."""
+    bound_batches(spark)
     sent = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(kind)

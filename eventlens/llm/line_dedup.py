@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.llm.batches import bound_batches
 from eventlens.llm.prefix import join_null_safe
 from eventlens.session import work_path
 
@@ -120,6 +121,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_docum
     the last document's line stays in all rows of its id.  A null id comes before all others.
     """
     spark, folder = docs.sparkSession, work_path(docs.sparkSession, "line-runs")
+    bound_batches(spark)
     rows = docs.withColumn("fingerprint", F.xxhash64("text"))
     (rows.select(*ROW, F.pmod(F.xxhash64("doc_id"), F.lit(batches)).alias("batch"),
                  F.explode(_line_keys(min_length)("text")).alias("line"))

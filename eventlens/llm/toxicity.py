@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from eventlens.llm.batches import bound_batches
 from eventlens.llm.prefix import hash_order
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -164,6 +165,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, learn_from: Column | Non
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1; null counts as no label).  ``learn_from``, a condition on
     ``doc_id``, keeps all other rows out of the training.  Columns of the two new names are replaced.
     """
+    bound_batches(docs.sparkSession)
     chosen = F.lit(True) if learn_from is None else learn_from
     known = labels.filter(chosen & F.col("toxic").isNotNull())
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
