@@ -75,6 +75,6 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
     start = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), words.cast("string"), F.lit("}+"))
     copies = (mix_sources(docs, **options).filter("taken > 0")
               .withColumn("_copy", F.explode(F.expr("sequence(0, (taken - 1) div size)")))
-              .withColumn("_text", F.when(words < F.col("size"), F.regexp_extract("text", start, 0)).otherwise(F.col("text"))))
+              .withColumn("_text", F.when(words < F.col("size"), F.call_function("regexp_extract", F.col("text"), start, F.lit(0))).otherwise(F.col("text"))))
     text = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
     return copies.select(*[text[c].alias(c) if c in text else F.col(c) for c in docs.columns])

@@ -7,8 +7,9 @@ the minhashes to compute grow with the square root of the number of tables.
 
 Documents of equal sets are one node.  Within a bucket, each node is compared with a few leaders rather than
 with all others: the node that shares most buckets, which lies nearest the middle of its group, and one drawn
-anew for each bucket.  Every link is confirmed on the full sets, and linked nodes form components.  Further
-rounds compare what a bucket still holds of different components.
+anew for each bucket.  Every link is confirmed on the full sets, and linked nodes form components.  Where a
+bucket still holds several components, further rounds compare members of its smallest ones with all the rest,
+until a round finds no more links.
 """
 
 from __future__ import annotations
@@ -24,39 +25,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType
 
 from eventlens.llm.batches import bound_batches
+from eventlens.llm.words import WordNumbers, runs
 from eventlens.session import work_path
 
 ENTRIES = 8
 PER_ENTRY = 2
 SIMILARITY = 80
-ROUNDS = 2
-REMEMBERED = 500_000
 _MIX = np.random.default_rng(20240301).integers(1, 2 ** 63, size=(2, 2 * ENTRIES * PER_ENTRY), dtype=np.uint64) | np.uint64(1)
-_FIRST, _SECOND, _ALONE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
 
 class Shingler:
-    """Turns texts into sorted arrays of shingle numbers; remembers the numbers of words it has seen."""
+    """Turns texts into sorted arrays of shingle numbers."""
 
     def __init__(self, words: int):
-        self._words, self._seen = words, {}
+        self._words, self._numbers = words, WordNumbers()
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Distinct runs of words (A-Z in lower case); a shorter text is one run, an empty one has none."""
-        words = (text or "").encode().lower().split()
-        if len(self._seen) > REMEMBERED:
-            self._seen.clear()
-        for word in set(words).difference(self._seen):
-            self._seen[word] = xxhash.xxh3_64_intdigest(word)
-        numbers = np.fromiter(map(self._seen.__getitem__, words), dtype=np.uint64, count=len(words))
-        length = min(self._words, len(numbers))
-        if not length:
-            return numbers
-        runs = np.full(len(numbers) - length + 1, _ALONE * np.uint64(length), dtype=np.uint64)
-        for place in range(length):
-            runs = (runs ^ numbers[place:place + len(runs)]) * _FIRST
-            runs ^= runs >> np.uint64(29)
-        return np.unique(runs * _SECOND)
+        numbers = self._numbers((text or "").encode().lower().split())
+        return np.unique(runs(numbers, min(self._words, len(numbers)))) if len(numbers) else numbers
 
 
 def entries(shingles: np.ndarray) -> np.ndarray:
@@ -65,12 +52,7 @@ def entries(shingles: np.ndarray) -> np.ndarray:
     for start in range(0, len(shingles), 4096):
         mixed = shingles[start:start + 4096, None] * _MIX[0] + _MIX[1]
         lowest = np.minimum(lowest, (mixed ^ (mixed >> np.uint64(32))).min(axis=0))
-    pairs = lowest.reshape(-1, PER_ENTRY)
-    joined = np.zeros(len(pairs), dtype=np.uint64)
-    for column in range(PER_ENTRY):
-        joined = (joined ^ pairs[:, column]) * _FIRST
-        joined ^= joined >> np.uint64(31)
-    return joined.view(np.int64)
+    return np.array([runs(pair, PER_ENTRY)[0] for pair in lowest.reshape(-1, PER_ENTRY)]).view(np.int64)
 
 
 def _sketches(words: int):
@@ -172,25 +154,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     texts = docs.join(ranked.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     sets = tables.store(texts.select(F.col("doc_id").alias("id"), _packed_sets(words)("text").alias("shingles")))
 
-    links, found, compared = None, None, None
-    for turn in range(ROUNDS):
-        # A bucket's members stand for their components; after the first round most buckets hold only one.
-        members = ranked.withColumn("component", F.col("id")) if found is None else (
-            ranked.join(found.withColumnRenamed("node", "id"), "id", "left")
-            .withColumn("component", F.coalesce("component", "id")))
+    links = compared = found = None
+    members = ranked.select("key", "id", "rank", F.col("id").alias("component"), F.lit(1).cast("long").alias("size"))
+    for turn in itertools.count():
+        draw = F.xxhash64("key", "id", F.lit(turn))
         leaders = members.groupBy("key").agg(
             F.max(F.struct("rank", "id", "component")).alias("central"),
-            F.max(F.struct(F.xxhash64("key", "id", F.lit(turn)).alias("rank"), "id", "component")).alias("drawn"))
-        pairs = (members.join(leaders, "key").withColumn("leader", F.explode(F.array("central", "drawn")))
+            F.max(F.struct(draw.alias("rank"), "id", "component")).alias("drawn"),
+            F.max(F.struct(-F.col("size"), draw.alias("rank"), "id", "component")).alias("apart"),
+            F.min("component").alias("one"), F.max("component").alias("other")).filter("one <> other").drop("one", "other")
+        chosen = [F.struct(f"{name}.id", f"{name}.component") for name in ("central", "drawn", "apart")[:3 if turn else 2]]
+        pairs = (members.join(leaders, "key").withColumn("leader", F.explode(F.array(*chosen)))
                  .filter(F.col("component") != F.col("leader.component"))
                  .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
         pairs = tables.store(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
         confirmed = tables.store(both.filter(_similar(similarity)("one", "other")).select("a", "b"))
-        links = confirmed if links is None else links.union(confirmed)
+        if turn and confirmed.isEmpty():
+            break
+        # Found components are links already: stars, far fewer than all links confirmed so far.
+        links = confirmed if found is None else found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed)
         compared = pairs if compared is None else compared.union(pairs)
         found = components(links, tables.store)
+        sizes = found.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("size"))
+        members = (ranked.join(found.withColumnRenamed("node", "id"), "id", "left")
+                   .withColumn("component", F.coalesce("component", "id"))
+                   .join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1))))
     classes = (nodes.select("node", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
                .select("node", F.coalesce("component", "id").alias("component_id")))
     out = sketches.select("doc_id", "n_shingles", "node").join(classes, "node", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, pii, sharding, toxicity
+from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding, substring_dedup, toxicity
 from eventlens.sources.tables import read_table
 
 
@@ -28,6 +28,11 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (part == 2).alias("held_out"), "score", "predicted")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, decoded again: token counts and digests of both."""
     encoded = byte_bpe.encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -49,3 +54,14 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, and its shard once another is added."""
     return sharding.shard_documents(read_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of near-duplicates, by runs of two words."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), words=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages that an earlier one holds: counts, and a digest of what is left."""
+    cleaned = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
