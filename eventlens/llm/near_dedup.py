@@ -5,11 +5,10 @@ union.  Candidates come from tables in which similar documents fall into one buc
 an entry of one small collection of minhashes with an entry of another, so 8 + 8 entries key 64 tables and
 the minhashes to compute grow with the square root of the number of tables.
 
-Documents of equal sets are one node.  Within a bucket, each node is compared with a few leaders rather than
-with all others: the node that shares most buckets, which lies nearest the middle of its group, and one drawn
-anew for each bucket.  Every link is confirmed on the full sets, and linked nodes form components.  Where a
-bucket still holds several components, further rounds compare members of its smallest ones with all the rest,
-until a round finds no more links.
+Documents of equal sets are one node.  No bucket is compared pair by pair.  First, eight of the tables link
+each node with one leader of its bucket, which joins most groups.  Then all tables are searched for buckets
+that still hold several components, and each of these components is compared with several members drawn from
+the bucket.  Every link is confirmed on the full sets, and linked nodes form components.
 """
 
 from __future__ import annotations
@@ -31,6 +30,8 @@ from eventlens.session import work_path
 ENTRIES = 8
 PER_ENTRY = 2
 SIMILARITY = 80
+#: Members of a bucket that its components are compared with in the second search.
+DRAWS = 6
 _MIX = np.random.default_rng(20240301).integers(1, 2 ** 63, size=(2, 2 * ENTRIES * PER_ENTRY), dtype=np.uint64) | np.uint64(1)
 
 
@@ -143,44 +144,40 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     sketches = tables.store(docs.select("doc_id", _sketches(words)("text").alias("sketch")).select("doc_id", "sketch.*"))
     nodes = tables.store(sketches.filter("node is not null and doc_id is not null").groupBy("node")
                          .agg(F.min("doc_id").alias("id"), F.first("entries").alias("entries")))
-    numbered = nodes.select("id", F.posexplode(F.slice("entries", 1, ENTRIES)).alias("row", "one"),
-                            F.slice("entries", ENTRIES + 1, ENTRIES).alias("others"))
-    keyed = numbered.select("id", "row", "one", F.posexplode("others").alias("column", "other")).select(
-        "id", F.xxhash64("row", "column", "one", "other").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    buckets = tables.store(keyed.join(shared, "key"))
-    middle = buckets.groupBy("id").agg(F.sum("size").alias("rank"))
-    ranked = tables.store(buckets.select("key", "id").join(middle, "id"))
-    texts = docs.join(ranked.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = tables.store(texts.select(F.col("doc_id").alias("id"), _packed_sets(words)("text").alias("shingles")))
-
-    links = compared = found = None
-    members = ranked.select("key", "id", "rank", F.col("id").alias("component"), F.lit(1).cast("long").alias("size"))
-    for turn in itertools.count():
-        draw = F.xxhash64("key", "id", F.lit(turn))
-        leaders = members.groupBy("key").agg(
-            F.max(F.struct("rank", "id", "component")).alias("central"),
-            F.max(F.struct(draw.alias("rank"), "id", "component")).alias("drawn"),
-            F.max(F.struct(-F.col("size"), draw.alias("rank"), "id", "component")).alias("apart"),
-            F.min("component").alias("one"), F.max("component").alias("other")).filter("one <> other").drop("one", "other")
-        chosen = [F.struct(f"{name}.id", f"{name}.component") for name in ("central", "drawn", "apart")[:3 if turn else 2]]
-        pairs = (members.join(leaders, "key").withColumn("leader", F.explode(F.array(*chosen)))
-                 .filter(F.col("component") != F.col("leader.component"))
-                 .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
-        pairs = tables.store(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text").filter("text is not null")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a, b`` whose sets are similar."""
+        pairs = tables.store(pairs)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = tables.store(texts.join(wanted, "id", "left_semi").select("id", _packed_sets(words)("text").alias("shingles")))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
-        confirmed = tables.store(both.filter(_similar(similarity)("one", "other")).select("a", "b"))
-        if turn and confirmed.isEmpty():
-            break
-        # Found components are links already: stars, far fewer than all links confirmed so far.
-        links = confirmed if found is None else found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed)
-        compared = pairs if compared is None else compared.union(pairs)
-        found = components(links, tables.store)
-        sizes = found.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("size"))
-        members = (ranked.join(found.withColumnRenamed("node", "id"), "id", "left")
-                   .withColumn("component", F.coalesce("component", "id"))
-                   .join(sizes, "component", "left").withColumn("size", F.coalesce("size", F.lit(1))))
+        return tables.store(both.filter(_similar(similarity)("one", "other")).select("a", "b"))
+
+    def pair(one: str, other: str) -> list:
+        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+    def drawn(number: int):
+        return F.max(F.struct(F.xxhash64("key", "id", F.lit(number)), "id", "component"))
+
+    some = nodes.select("id", F.col("id").alias("component"), F.explode(F.expr(
+        f"transform(sequence(1, {ENTRIES}), i -> xxhash64(i, entries[i - 1], entries[{ENTRIES} + i - 1]))")).alias("key"))
+    leaders = some.groupBy("key").agg(F.count(F.lit(1)).alias("size"), drawn(0)["id"].alias("leader")).filter("size > 1")
+    links = confirmed(some.join(leaders, "key").filter("id <> leader").select(*pair("id", "leader")).distinct())
+    found = components(links, tables.store)
+
+    every = (nodes.join(found.withColumnRenamed("node", "id"), "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component"), F.explode(F.expr(
+                 f"""flatten(transform(slice(entries, 1, {ENTRIES}), (one, i) ->
+                             transform(slice(entries, {ENTRIES + 1}, {ENTRIES}), (other, j) -> xxhash64(i, j, one, other))))""")).alias("key")))
+    mixed = every.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.array(*map(drawn, range(1, DRAWS + 1))).alias("drawn")).filter("low < high")
+    parts = every.groupBy("key", "component").agg(F.max("id").alias("id"))
+    more = confirmed(parts.join(mixed, "key").select("id", "component", F.explode("drawn").alias("leader"))
+                     .filter("component <> leader.component").select(*pair("id", "leader.id")).distinct())
+    # Found components are links already: stars, far fewer than all links confirmed before.
+    found = components(more.union(found.select(F.col("component").alias("a"), F.col("node").alias("b"))), tables.store)
     classes = (nodes.select("node", "id").join(found.withColumnRenamed("node", "id"), "id", "left")
                .select("node", F.coalesce("component", "id").alias("component_id")))
     out = sketches.select("doc_id", "n_shingles", "node").join(classes, "node", "left")
