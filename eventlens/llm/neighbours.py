@@ -109,7 +109,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 10, trees: int = TREES, share: float = SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column | str, k: int = 10, trees: int = TREES, share: float = SHARE) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
     ``vectors`` needs ``vec_id`` (a whole number) and ``embedding``; ``is_query`` is a condition on its columns.
