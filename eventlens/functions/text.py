@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # English stop words of the classic analyzer, dropped from text fields after positions are given.
 STOP_WORDS = (
@@ -25,9 +26,22 @@ def utf8_bytes(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
+def one_json_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object that makes up the whole text, or null for anything else.
+
+    Text after the object, a second object, single quotes and other JSON values are not accepted.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(found) == 1)
+    return F.when(whole, F.get(found, F.lit(0)))
+
+
 def raw_tokens(text: Column) -> Column:
-    """All lower-cased tokens of a text, stop words included, in order (empty for null)."""
-    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0),
+    """All lower-cased tokens of a text, stop words included, in order (empty for null).
+
+    Tokens are found before they are lower-cased, which may turn a letter into two characters.
+    """
+    return F.coalesce(F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower),
                       F.array().cast("array<string>"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.routing import segment_for
 from eventlens.functions.sequence import number_rows
-from eventlens.functions.text import utf8_bytes, utf8_text
+from eventlens.functions.text import one_json_object, utf8_bytes, utf8_text
 from eventlens.functions.times import (epoch_millis, millis_of, parse_iso_utc,
                                        whole_hours_between)
 
@@ -27,9 +27,7 @@ NON_EVENT_MARKER = "NonEvent"
 AUDIT_ENVELOPE = T.StructType([
     T.StructField("user", T.StringType()),
     T.StructField("requestReceivedTimestamp", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 REASON_NOT_JSON = "not_json"
 REASON_NO_TIME = "no_time"
@@ -48,14 +46,14 @@ def parse_audit(df: DataFrame, col: str = "line") -> DataFrame:
     ``no_time`` (no or null ``requestReceivedTimestamp``) or ``bad_time`` (present but
     not ISO-8601 UTC with 0 to 6 fraction digits), the first that applies.
     """
-    doc = F.from_json(F.col(col), AUDIT_ENVELOPE, JSON_OPTIONS)
+    doc = one_json_object(F.col(col), AUDIT_ENVELOPE)
     # The parsed object comes out of a one-element generator: filters on it (usable or
     # not) then stay above the parse instead of being pushed below it with a second
     # copy of the JSON parse.
     staged = df.select("*", F.explode(F.array(doc)).alias("_audit"))
     text = F.col("_audit.requestReceivedTimestamp")
     parsed = parse_iso_utc(text)
-    not_json = F.col("_audit").isNull() | F.col("_audit._corrupt_record").isNotNull()
+    not_json = F.col("_audit").isNull()
     reason = (F.when(not_json, F.lit(REASON_NOT_JSON))
               .when(text.isNull(), F.lit(REASON_NO_TIME))
               .when(parsed.isNull(), F.lit(REASON_BAD_TIME)))

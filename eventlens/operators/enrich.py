@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.text import one_json_object
+
 INVALID_FORMAT = "invalid zip code format"
 NOT_FOUND = "zip code not found"
 VALID = "valid"
@@ -36,7 +38,6 @@ WEATHER = T.StructType([
             T.StructField("city", T.StringType()), T.StructField("state", T.StringType())])),
         T.StructField("temp_f", T.DoubleType()),
     ])),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 
@@ -60,15 +61,22 @@ def validate_zips(requests: DataFrame, col: str = "zip") -> DataFrame:
     return requests.withColumn("code", code).withColumn("status", zip_status(F.col(col), F.col("code")))
 
 
+def _json_type(col: str, path: str) -> Column:
+    """SQL type of a field of the observation, null if it is absent."""
+    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(col), f"$.current_observation.{path}", "variant"))
+
+
 def flatten_weather(obs: DataFrame, col: str = "body") -> DataFrame:
     """City, state, temperature and a three-line report; a body containing ``error`` is rejected."""
-    doc = F.from_json(F.col(col), WEATHER, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = obs.withColumn("_w", doc)
+    staged = obs.withColumn("_w", one_json_object(F.col(col), WEATHER))
     city = F.col("_w.current_observation.observation_location.city")
     state = F.col("_w.current_observation.observation_location.state")
     temp = F.col("_w.current_observation.temp_f")
-    ok = (~F.col(col).contains("error") & F.col("_w").isNotNull() & F.col("_w._corrupt_record").isNull()
-          & city.isNotNull() & state.isNotNull() & temp.isNotNull())
+    ok = (~F.col(col).contains("error") & F.col("_w").isNotNull()
+          & city.isNotNull() & state.isNotNull() & temp.isNotNull()
+          & (_json_type(col, "observation_location.city") == "STRING")
+          & (_json_type(col, "observation_location.state") == "STRING")
+          & _json_type(col, "temp_f").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"))
     ok = F.coalesce(ok, F.lit(False))
     report = F.concat(F.lit("City:"), city, F.lit("\r\n"), F.lit("State:"), state, F.lit("\r\n"),
                       F.lit("Temperature:"), temp.cast("string"), F.lit(" F"))

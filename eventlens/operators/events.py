@@ -203,6 +203,13 @@ def parse_envelopes(events: DataFrame) -> DataFrame:
         F.timestamp_millis(field("timestamp")).alias("event_time"))
 
 
+def rekey_events(events: DataFrame, key: str = "routing_key", segments: int = 1, constant: str = "") -> DataFrame:
+    """Events of one stream with the key and segment they have in a target stream, and their source position."""
+    return route_events(events, key, segments, constant).select(
+        F.col("segment").alias("src_segment"), F.col("offset").alias("src_offset"),
+        F.col("new_segment").alias("segment"), F.col("new_key").alias("routing_key"), "ts", "payload")
+
+
 def forward_events(events: DataFrame, key: str = "routing_key", segments: int = 1,
                    constant: str = "") -> DataFrame:
     """Events of one stream re-keyed for a target stream, with target segment and offset.
@@ -210,10 +217,7 @@ def forward_events(events: DataFrame, key: str = "routing_key", segments: int =
     Offsets count each target segment's events from 0 in source ``(segment, offset)``
     order; payload and ts are unchanged.  Numbering is bucketed by source position.
     """
-    routed = route_events(events, key, segments, constant).select(
-        F.col("segment").alias("src_segment"), F.col("offset").alias("src_offset"),
-        F.col("new_segment").alias("segment"), F.col("new_key").alias("routing_key"), "ts", "payload")
-    return number_rows(routed, order_by=["src_segment", "src_offset"], partition_by=["segment"],
+    return number_rows(rekey_events(events, key, segments, constant), order_by=["src_segment", "src_offset"], partition_by=["segment"],
                        buckets=[F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))],
                        coarse=[F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_GROUP))],
                        name="offset", start=0)

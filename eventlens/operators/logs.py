@@ -24,9 +24,9 @@ EXCEPTION_CLASS_PATTERN = (r"(?<![\p{L}\p{Nd}._$])[\p{L}\p{Nd}._$]*(?:Exception|
 # A stack frame: optional blanks or tabs, then "at" and a blank.
 STACK_FRAME_PATTERN = r"^[ \t]*at "
 
-# HTTP client trace lines: "N > METHOD URI" and "N < STATUS  took T ms" at the end of a line.
-REQUEST_PATTERN = r"(?:^|[ \t])(\d+) > (\S+) (\S+)[ \t\r]*\z"
-RESPONSE_PATTERN = r"(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms[ \t\r]*\z"
+# HTTP client trace lines: "N > METHOD URI" at the end of a line, and "N < STATUS  took T ms".
+REQUEST_PATTERN = r"(?:^|[ \t])(\d+) > (\S+) (\S+)\r?\z"
+RESPONSE_PATTERN = r"(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms"
 
 
 def stamp_lines(lines: DataFrame, col: str = "line", name: str = "own_ts") -> DataFrame:

@@ -311,10 +311,10 @@ def search_regex(postings: DataFrame, field: str, pattern: str) -> DataFrame:
     """Documents holding a term that the regular expression matches as a whole.
 
     The pattern is a Java regular expression; it must match the entire term, not a part
-    of it.  On a text field it is lower-cased first, as terms are.
+    of it.  Letters match in either case on a text field, whose terms are lower-cased.
     """
-    p = _text_value(field, pattern)
-    hits = _pattern_hits(postings, field, F.col("term").rlike(f"^(?:{p})$"))
+    case = "" if field in KEYWORD_FIELDS else "(?iu)"
+    hits = _pattern_hits(postings, field, F.col("term").rlike(f"{case}^(?:{pattern})$"))
     return rank_by(hits.withColumn("score", F.lit(1.0)), ["doc_id"]).select(
         "doc_id", "matched_terms", "score", "rank")
 

@@ -100,8 +100,7 @@ def audit_forward_summaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
         spark, summaries, path, order_by=["src_scope", "src_segment", "src_offset"],
         buckets=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_BUCKET))],
         coarse=[F.col("src_scope"), F.col("src_segment"), F.floor(F.col("src_offset") / F.lit(OFFSET_GROUP))])
-    append_events(numbered.withColumn("stream", F.lit(target)), path)
-    return spark.read.parquet(path).select(
+    return append_events(numbered.withColumn("stream", F.lit(target)), path).select(
         F.col("src_scope").alias("scope"), F.col("src_segment").alias("segment"),
         F.col("src_offset").alias("offset"), "routing_key", "username", "hours_before", "summary")
 

@@ -53,8 +53,7 @@ def append_post_events(spark: SparkSession, data_dir: str, stream: str = "intake
     events = post_line_events(_posts(spark, data_dir), routing_key, segments)
     numbered = number_from_tails(spark, events, path, order_by=["received_at", "post_id", "position"],
                                  buckets=[F.date_trunc("hour", F.col("received_at"))])
-    append_events(numbered.withColumn("stream", F.lit(stream)), path)
-    return spark.read.parquet(path).select("post_id", "position", "segment", "offset", "routing_key", "payload")
+    return append_events(numbered.withColumn("stream", F.lit(stream)), path).select("post_id", "position", "segment", "offset", "routing_key", "payload")
 
 
 # Reference statement of the lines of each body.

@@ -134,18 +134,18 @@ HTTP_REQUEST_PAIRS_SQL = rf"""
 WITH c AS ({CARRIED_LINES_SQL}),
 req AS (
   SELECT source, line_no,
-         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)[ \t\r]*$', 1) AS rid,
-         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)[ \t\r]*$', 2) AS method,
-         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)[ \t\r]*$', 3) AS uri,
+         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)\r?$', 1) AS rid,
+         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)\r?$', 2) AS method,
+         regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)\r?$', 3) AS uri,
          own_ts AS requested_at
-  FROM c WHERE regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)[ \t\r]*$', 1) <> ''),
+  FROM c WHERE regexp_extract(line, '(?:^|[ \t])(\d+) > (\S+) (\S+)\r?$', 1) <> ''),
 nxt AS (SELECT *, lead(line_no) OVER (PARTITION BY source, rid ORDER BY line_no) AS next_req FROM req),
 resp AS (
   SELECT source, line_no,
-         regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms[ \t\r]*$', 1) AS rid,
-         CAST(regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms[ \t\r]*$', 2) AS INT) AS status,
-         CAST(regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms[ \t\r]*$', 3) AS BIGINT) AS took_ms
-  FROM c WHERE regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms[ \t\r]*$', 1) <> ''),
+         regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms', 1) AS rid,
+         CAST(regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms', 2) AS INT) AS status,
+         CAST(regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms', 3) AS BIGINT) AS took_ms
+  FROM c WHERE regexp_extract(line, '(?:^|[ \t])(\d+) < (\d+)  took (\d+) ms', 1) <> ''),
 ans AS (
   SELECT n.source, n.line_no, arg_min(r.status, r.line_no) AS status, arg_min(r.took_ms, r.line_no) AS took_ms
   FROM nxt n JOIN resp r ON r.source = n.source AND r.rid = n.rid AND r.line_no > n.line_no

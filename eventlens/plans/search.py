@@ -72,7 +72,7 @@ def search_boolean(spark: SparkSession, data_dir: str, must=DEFAULT_MUST, should
 
 
 def search_phrase(spark: SparkSession, data_dir: str, field: str = "body", words: str = "essential data",
-                  slop: int = 1, index_path: str | None = None) -> DataFrame:
+                  slop: int = 0, index_path: str | None = None) -> DataFrame:
     """Documents with the words in order, within ``slop`` extra positions."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_phrase(spark, postings, field, words, slop)
@@ -108,7 +108,7 @@ def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", word:
 
 def search_term_range(spark: SparkSession, data_dir: str, field: str = "title", lower: str | None = "data",
                       upper: str | None = "event", include_lower: bool = True,
-                      include_upper: bool = False, index_path: str | None = None) -> DataFrame:
+                      include_upper: bool = True, index_path: str | None = None) -> DataFrame:
     """Documents holding a term between two bounds in text order."""
     _, postings, _n = _index(spark, data_dir, index_path)
     return ops.search_term_range(postings, field, lower, upper, include_lower, include_upper)
@@ -122,7 +122,7 @@ def search_keyword(spark: SparkSession, data_dir: str, field: str = "category",
 
 
 def page_hits(spark: SparkSession, data_dir: str, text: str = DEFAULT_QUERY, field: str = "title",
-              start: int = 5, rows: int = 10, index_path: str | None = None) -> DataFrame:
+              start: int = 0, rows: int = 10, index_path: str | None = None) -> DataFrame:
     """One page of ranked hits with the total number of matches."""
     _, postings, n = _index(spark, data_dir, index_path)
     words = sorted({t for _, t in ops.analyze(spark, text)})
@@ -206,7 +206,7 @@ PAGE_HITS_SQL = f"""
 WITH r AS (SELECT doc_id, score, row_number() OVER (ORDER BY score DESC, doc_id)::INT AS rank,
                   count(*) OVER ()::BIGINT AS total
            FROM ({_scored_sql(['data', 'essential', 'stream'], 'title')}))
-SELECT rank, doc_id, score, total FROM r WHERE rank > 5 AND rank <= 15
+SELECT rank, doc_id, score, total FROM r WHERE rank <= 10
 """
 
 FETCH_HITS_SQL = f"""
@@ -237,7 +237,7 @@ WITH t AS ({TOKENS_SQL}),
 a AS (SELECT doc_id, position FROM t WHERE field = 'body' AND term = 'essential'),
 b AS (SELECT doc_id, position FROM t WHERE field = 'body' AND term = 'data'),
 m AS (SELECT a.doc_id, count(DISTINCT a.position)::INT AS freq FROM a JOIN b ON a.doc_id = b.doc_id
-      AND b.position - a.position >= 1 AND (b.position - a.position) - 1 <= 1 GROUP BY a.doc_id)
+      AND b.position - a.position >= 1 AND (b.position - a.position) - 1 <= 0 GROUP BY a.doc_id)
 SELECT doc_id, freq, row_number() OVER (ORDER BY freq DESC, doc_id)::INT AS rank FROM m
 """
 
@@ -253,7 +253,7 @@ SELECT doc_id, matched_terms, 1.0::DOUBLE AS score, row_number() OVER (ORDER BY
 SEARCH_PREFIX_SQL = _constant_sql("starts_with(term, 'ess')", "title")
 SEARCH_WILDCARD_SQL = _constant_sql("term LIKE 'da_a%'", "title")
 SEARCH_REGEX_SQL = _constant_sql("regexp_full_match(term, 'str[a-z]+m')", "title")
-SEARCH_TERM_RANGE_SQL = _constant_sql("term >= 'data' AND term < 'event'", "title")
+SEARCH_TERM_RANGE_SQL = _constant_sql("term >= 'data' AND term <= 'event'", "title")
 
 SEARCH_FUZZY_SQL = f"""
 WITH p AS ({POSTINGS_SQL}),

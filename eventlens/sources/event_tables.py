@@ -19,8 +19,10 @@ def read_stream_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored events of a stream table, or None when the table does not exist yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # absent, or nothing written yet
+            return None
+        raise
 
 
 def stream_tails(spark: SparkSession, path: str) -> DataFrame | None:
@@ -47,6 +49,7 @@ def number_from_tails(spark: SparkSession, events: DataFrame, path: str, order_b
             .drop("_tail"))
 
 
-def append_events(events: DataFrame, path: str) -> None:
-    """Append numbered events to a stream table, creating it when absent."""
+def append_events(events: DataFrame, path: str) -> DataFrame:
+    """Append numbered events to a stream table, creating it when absent; returns the whole table."""
     events.write.mode("append").partitionBy("segment").parquet(path)
+    return events.sparkSession.read.schema(events.schema).parquet(path)

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.functions.sequence import number_rows
+from eventlens.sources.event_tables import read_stream_table
 
 BATCH_COLUMN = "batch_id"
 
@@ -69,9 +69,8 @@ class NumberedBatchAppender:
         return f"{self.path}/_progress"
 
     def _earlier_progress(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            prog = spark.read.parquet(self.progress_path)
-        except AnalysisException:
+        prog = read_stream_table(spark, self.progress_path)
+        if prog is None:
             return None
         return (prog.filter(F.col(BATCH_COLUMN) < batch_id)
                 .groupBy(*self.counter_by).agg(F.max("_next").alias("_next")))
@@ -95,7 +94,9 @@ class NumberedBatchAppender:
         if self.finish:
             numbered = self.finish(numbered)
         write_batch_partition(numbered, self.path, batch_id)
-        written = spark.read.parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        # Read with the known schema: a batch without rows leaves no partition.
+        stored = numbered.withColumn(BATCH_COLUMN, F.lit(0).cast("long")).schema
+        written = spark.read.schema(stored).parquet(self.path).filter(F.col(BATCH_COLUMN) == int(batch_id))
         now = written.groupBy(*self.counter_by).agg((F.max(self.name) + 1).alias("_next"))
         if earlier is not None:
             now = now.unionByName(earlier).groupBy(*self.counter_by).agg(F.max("_next").alias("_next"))

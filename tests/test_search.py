@@ -4,12 +4,12 @@ import os
 from eventlens.operators import search as ops
 from eventlens.plans import search as jobs
 
-F6 = [(0, "Lucene in Action", "193398817"), (1, "Lucene for Dummies", "55320055Z"),
-      (2, "Managing Gigabytes", "55063554A"), (3, "The Art of Computer Science", "9900333X")]
+BOOKS = [(0, "Herons in Winter", "700100101"), (1, "Herons for Painters", "70010022K"),
+      (2, "Mending Harbours", "70010033B"), (3, "The Map of Tidal Rivers", "7001044Y")]
 
 
 def docs_df(spark):
-    rows = [(i, t, isbn, "Computing", "en", None) for i, t, isbn in F6]
+    rows = [(i, t, isbn, "Computing", "en", None) for i, t, isbn in BOOKS]
     return spark.createDataFrame(rows, "doc_id long, title string, isbn string, category string, lang string, body string")
 
 
@@ -23,13 +23,13 @@ def test_tokens_with_positions(spark):
     by_doc = {}
     for t in toks:
         by_doc.setdefault(t.doc_id, []).append((t.position, t.term))
-    assert sorted(by_doc[0]) == [(0, "lucene"), (2, "action")]
-    assert sorted(by_doc[3]) == [(1, "art"), (3, "computer"), (4, "science")]
+    assert sorted(by_doc[0]) == [(0, "herons"), (2, "winter")]
+    assert sorted(by_doc[3]) == [(1, "map"), (3, "tidal"), (4, "rivers")]
 
 
 def test_term_query_scores(spark):
     _, postings, n = index(spark)
-    got = ops.search_terms(spark, postings, n, "lucene").orderBy("rank").collect()
+    got = ops.search_terms(spark, postings, n, "herons").orderBy("rank").collect()
     expected = (1 + math.log(4 / 3)) / math.sqrt(2)
     assert [r.doc_id for r in got] == [0, 1]
     assert all(abs(r.score - expected) < 1e-6 for r in got)
@@ -38,14 +38,14 @@ def test_term_query_scores(spark):
 
 def test_boolean_phrase_prefix_keyword(spark):
     _, postings, n = index(spark)
-    b = ops.search_boolean(spark, postings, n, must=[("title", "lucene")], must_not=[("title", "dummies")])
+    b = ops.search_boolean(spark, postings, n, must=[("title", "herons")], must_not=[("title", "painters")])
     assert [r.doc_id for r in b.collect()] == [0]
-    assert ops.search_boolean(spark, postings, n, must_not=[("title", "lucene")]).count() == 0
-    assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "computer science").collect()] == [3]
-    assert ops.search_phrase(spark, postings, "title", "art computer", slop=0).count() == 0
-    assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "art computer", slop=1).collect()] == [3]
+    assert ops.search_boolean(spark, postings, n, must_not=[("title", "herons")]).count() == 0
+    assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "tidal rivers").collect()] == [3]
+    assert ops.search_phrase(spark, postings, "title", "map tidal", slop=0).count() == 0
+    assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "map tidal", slop=1).collect()] == [3]
     assert [r.doc_id for r in ops.search_prefix(postings, "title", "giga").collect()] == [2]
-    assert [r.doc_id for r in ops.search_keyword(postings, "isbn", "55320055Z").collect()] == [1]
+    assert [r.doc_id for r in ops.search_keyword(postings, "isbn", "70010022K").collect()] == [1]
     assert ops.search_keyword(postings, "isbn", "55320055z").count() == 0
 
 
@@ -63,10 +63,10 @@ def test_patterns(spark):
 
 def test_top_hits_per_query(spark):
     docs, postings, n = index(spark)
-    queries = spark.createDataFrame([(1, "lucene"), (2, "computer gigabytes"), (3, "the")], "query_id long, text string")
+    queries = spark.createDataFrame([(1, "herons"), (2, "tidal harbours"), (3, "the")], "query_id long, text string")
     out = ops.top_hits(spark, postings, docs, n, queries, k=1).collect()
     assert sorted((r.query_id, r.rank, r.doc_id) for r in out) == [(1, 1, 0), (2, 1, 2)]
-    single = ops.search_terms(spark, postings, n, "lucene").orderBy("rank").collect()[0]
+    single = ops.search_terms(spark, postings, n, "herons").orderBy("rank").collect()[0]
     assert abs([r for r in out if r.query_id == 1][0].score - single.score) < 1e-9
 
 
@@ -74,7 +74,7 @@ def test_export_round_trip(spark):
     import json
     objs = ops.export_documents(docs_df(spark)).collect()
     doc = json.loads([o for o in objs if o.object_key == "3"][0].content)
-    assert doc["title"] == "The Art of Computer Science" and doc["body"] is None and "body" in doc
+    assert doc["title"] == "The Map of Tidal Rivers" and doc["body"] is None and "body" in doc
 
 
 def test_queries_on_a_stored_index_equal_queries_on_the_catalogue(spark, data_root, work):
