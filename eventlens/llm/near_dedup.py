@@ -171,10 +171,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
              .select("id", F.coalesce("component", "id").alias("component"), F.explode(F.expr(
                  f"""flatten(transform(slice(entries, 1, {ENTRIES}), (one, i) ->
                              transform(slice(entries, {ENTRIES + 1}, {ENTRIES}), (other, j) -> xxhash64(i, j, one, other))))""")).alias("key")))
-    mixed = every.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                     F.array(*map(drawn, range(1, DRAWS + 1))).alias("drawn")).filter("low < high")
-    parts = every.groupBy("key", "component").agg(F.max("id").alias("id"))
-    more = confirmed(parts.join(mixed, "key").select("id", "component", F.explode("drawn").alias("leader"))
+    several = every.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    members = tables.store(every.join(several.select("key"), "key"))
+    others = members.groupBy("key").agg(F.array(*map(drawn, range(1, DRAWS + 1))).alias("drawn"))
+    parts = members.groupBy("key", "component").agg(F.max("id").alias("id"))
+    more = confirmed(parts.join(others, "key").select("id", "component", F.explode("drawn").alias("leader"))
                      .filter("component <> leader.component").select(*pair("id", "leader.id")).distinct())
     # Found components are links already: stars, far fewer than all links confirmed before.
     found = components(more.union(found.select(F.col("component").alias("a"), F.col("node").alias("b"))), tables.store)

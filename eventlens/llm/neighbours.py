@@ -25,8 +25,9 @@ from eventlens.session import work_path
 TREES = 8
 #: Most vectors that the trees are grown on.
 SAMPLE = 20_000
-#: Vectors of the table that a leaf is to hold.
-LEAF = 200
+#: Leaves of a tree.  A fixed number keeps the leaves that a query visits, and so its partial results, as many
+#: for any table.
+LEAVES = 64
 #: Vectors in the leaves that a query searches, all trees together, as a share of the table.  Vectors without
 #: clusters need a large one: in 64 dimensions 1.0 (about 0.65 of the distinct vectors) finds 0.96 of the nearest.
 SHARE = 1.0
@@ -132,9 +133,9 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 10, trees: int
     part = min(1.0, SAMPLE / max(total, 1))
     drawn = points.filter(F.shiftrightunsigned(hash_order(13, F.col("point")), 11) < int(part * 2 ** 53)).select("embedding")
     sample = _stacked(drawn.toArrow()["embedding"].combine_chunks()) if total else np.zeros((0, 1))
-    forest = spark.sparkContext.broadcast(Forest(sample, trees, int(LEAF * part)))
+    forest = spark.sparkContext.broadcast(Forest(sample, trees, len(sample) // LEAVES))
     wanted = max(share * total, LEAST) * part
-    blocks = int(max(LEAF, total / max(len(forest.value.sizes) / trees, 1)) // BLOCK) + 1
+    blocks = total // LEAVES // BLOCK + 1
 
     @F.arrow_udf("array<int>")
     def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
