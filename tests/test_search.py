@@ -44,21 +44,21 @@ def test_boolean_phrase_prefix_keyword(spark):
     assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "tidal rivers").collect()] == [3]
     assert ops.search_phrase(spark, postings, "title", "map tidal", slop=0).count() == 0
     assert [r.doc_id for r in ops.search_phrase(spark, postings, "title", "map tidal", slop=1).collect()] == [3]
-    assert [r.doc_id for r in ops.search_prefix(postings, "title", "giga").collect()] == [2]
+    assert [r.doc_id for r in ops.search_prefix(postings, "title", "harb").collect()] == [2]
     assert [r.doc_id for r in ops.search_keyword(postings, "isbn", "70010022K").collect()] == [1]
-    assert ops.search_keyword(postings, "isbn", "55320055z").count() == 0
+    assert ops.search_keyword(postings, "isbn", "70010022k").count() == 0
 
 
 def test_patterns(spark):
     _, postings, _n = index(spark)
-    assert [r.doc_id for r in ops.search_wildcard(postings, "title", "l?c*e").collect()] == [0, 1]
-    fuzzy = {r.doc_id: r.min_distance for r in ops.search_fuzzy(postings, "title", "lucine", 1).collect()}
+    assert [r.doc_id for r in ops.search_wildcard(postings, "title", "h?ro*s").collect()] == [0, 1]
+    fuzzy = {r.doc_id: r.min_distance for r in ops.search_fuzzy(postings, "title", "herins", 1).collect()}
     assert fuzzy == {0: 1, 1: 1}
-    rng = sorted(r.doc_id for r in ops.search_term_range(postings, "title", "a", "b").collect())
-    assert rng == [0, 3]
-    # The expression must cover the whole term: "luc" alone matches nothing.
-    assert [r.doc_id for r in ops.search_regex(postings, "title", "LUC[a-z]+").collect()] == [0, 1]
-    assert ops.search_regex(postings, "title", "luc").count() == 0
+    rng = sorted(r.doc_id for r in ops.search_term_range(postings, "title", "m", "n").collect())
+    assert rng == [2, 3]
+    # The expression must cover the whole term: "her" alone matches nothing.
+    assert [r.doc_id for r in ops.search_regex(postings, "title", "HER[a-z]+").collect()] == [0, 1]
+    assert ops.search_regex(postings, "title", "her").count() == 0
 
 
 def test_top_hits_per_query(spark):
