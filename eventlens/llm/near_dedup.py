@@ -8,7 +8,8 @@ the minhashes to compute grow with the square root of the number of tables.
 Documents of equal sets are one node.  No bucket is compared pair by pair.  First, eight of the tables link
 each node with one leader of its bucket, which joins most groups.  Then all tables are searched for buckets
 that still hold several components, and each of these components is compared with several members drawn from
-the bucket.  Every link is confirmed on the full sets, and linked nodes form components.
+the bucket.  Sets whose sizes rule a link out, or that agree in hardly any entry beyond the two of one table, are
+not fetched; every other link is confirmed on the full sets, and linked nodes form components.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ from eventlens.session import work_path
 ENTRIES = 8
 PER_ENTRY = 2
 SIMILARITY = 80
+#: Entries, of all 16, in which two sets agree at least if they are to be compared.  Of pairs that overlap by
+#: 80 % of their union, 3 in 100,000 agree in fewer; unrelated texts of one bucket mostly agree in just two.
+AGREEING = 3
 #: Members of a bucket that its components are compared with in the second search.
 DRAWS = 6
 _MIX = np.random.default_rng(20240301).integers(1, 2 ** 63, size=(2, 2 * ENTRIES * PER_ENTRY), dtype=np.uint64) | np.uint64(1)
@@ -143,12 +147,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     tables = _Tables(docs)
     sketches = tables.store(docs.select("doc_id", _sketches(words)("text").alias("sketch")).select("doc_id", "sketch.*"))
     nodes = tables.store(sketches.filter("node is not null and doc_id is not null").groupBy("node")
-                         .agg(F.min("doc_id").alias("id"), F.first("entries").alias("entries")))
+                         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("entries").alias("entries")))
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter("text is not null")
 
+    def likely(pairs: DataFrame) -> DataFrame:
+        """Those of the pairs ``a, b`` whose sizes and entries allow a link."""
+        one, other = (nodes.select(F.col("id").alias(side), F.struct("size", "entries").alias(f"_{side}")) for side in "ab")
+        agreeing = F.size(F.filter(F.zip_with("_a.entries", "_b.entries", lambda x, y: x == y), lambda same: same))
+        sizes = F.least("_a.size", "_b.size") * 100 >= F.greatest("_a.size", "_b.size") * similarity
+        return pairs.join(one, "a").join(other, "b").filter(sizes & (agreeing >= AGREEING)).select("a", "b")
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose sets are similar."""
-        pairs = tables.store(pairs)
+        pairs = tables.store(likely(pairs))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         sets = tables.store(texts.join(wanted, "id", "left_semi").select("id", _packed_sets(words)("text").alias("shingles")))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
@@ -163,7 +174,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
 
     some = nodes.select("id", F.col("id").alias("component"), F.explode(F.expr(
         f"transform(sequence(1, {ENTRIES}), i -> xxhash64(i, entries[i - 1], entries[{ENTRIES} + i - 1]))")).alias("key"))
-    leaders = some.groupBy("key").agg(F.count(F.lit(1)).alias("size"), drawn(0)["id"].alias("leader")).filter("size > 1")
+    # One order for all tables: a group mostly has the same leader in each, so its members are compared once.
+    leader = F.max(F.struct(F.xxhash64("id"), "id"))["id"]
+    leaders = some.groupBy("key").agg(F.count(F.lit(1)).alias("members"), leader.alias("leader")).filter("members > 1")
     links = confirmed(some.join(leaders, "key").filter("id <> leader").select(*pair("id", "leader")).distinct())
     found = components(links, tables.store)
 
