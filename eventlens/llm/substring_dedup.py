@@ -9,7 +9,8 @@ repeat it.  Longer repeats are the unions of such windows.
 
 Most suffixes are unique, and they leave beforehand.  Every window of a passage's length marks one of its
 short word runs, by a rule that looks at nothing but the window, so equal windows mark equal runs; a
-window whose marked run no second document has marked cannot be repeated.
+window whose marked run no second document has marked cannot be repeated.  Later copies of a whole text leave
+before that: each of their windows is repeated, and an earlier document holds them all.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from eventlens.session import work_path
 
 WINDOW = 13
 MARK = 4
+#: Stands for every window of a document among the places of repeated ones.
+ALL = -1
 
 
 def marks(numbers: np.ndarray, window: int) -> np.ndarray:
@@ -105,17 +108,19 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _without_passages(window: int):
     @F.arrow_udf("struct<text:string,n_words:long,n_removed:long>")
-    def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts in batches:
+    def without(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, firsts, lasts in batches:
             kept, totals, removed = [], [], []
-            for text, at in zip(texts, starts):
+            for text, first, last in zip(texts, firsts, lasts):
                 words = (text.as_py() or "").encode().split()
                 change = np.zeros(len(words) + window, dtype=np.int64)
-                if at.is_valid:
-                    places = np.unique(np.asarray(at.values))
-                    places = places[places + window <= len(words)]
-                    change[places] += 1
-                    change[places + window] -= 1
+                if first.is_valid and len(words) >= window:
+                    starts, ends = np.asarray(first.values), np.asarray(last.values) + window
+                    if starts[0] == ALL:
+                        starts, ends = np.array([0]), np.array([len(words)])
+                    fits = starts + window <= len(words)
+                    change[starts[fits]] += 1
+                    np.subtract.at(change, np.minimum(ends[fits], len(words)), 1)
                 stays = np.cumsum(change)[:len(words)] == 0
                 kept.append(b" ".join(itertools.compress(words, stays)).decode())
                 totals.append(len(words))
@@ -126,24 +131,35 @@ def _without_passages(window: int):
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, pos`` of every window of words that also starts in a document with a smaller id."""
+    """``doc_id, pos`` of every window of words that also starts in a document with a smaller id.
+
+    A document whose whole text an earlier one has gets a single row instead, with ``pos`` -1.
+    """
+    path = work_path(docs.sparkSession, "passages")
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", "text")
-    marked = texts.select("doc_id", F.explode(_marks_of(window)("text")).alias("mark"))
+    texts.select("doc_id", F.sha2("text", 256).alias("digest"), _marks_of(window)("text").alias("marks")).write.parquet(f"{path}/marks")
+    sketches = docs.sparkSession.read.parquet(f"{path}/marks")
+    originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"))
+    copies = (sketches.select("doc_id", "digest").join(originals, "digest")
+              .groupBy("doc_id").agg(F.min(F.col("original") < F.col("doc_id")).alias("copied")).filter("copied").select("doc_id"))
+    copies.write.parquet(f"{path}/copies")
+    copies = docs.sparkSession.read.parquet(f"{path}/copies")
+    marked = sketches.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("marks").alias("mark"))
     shared = (marked.groupBy("mark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .filter("low < high").select("mark"))
     per_doc = marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     suffixes = texts.join(per_doc, "doc_id").mapInArrow(_suffixes(window), "head int, tail long, doc_id long, pos int")
     order = ["head", "tail", "doc_id"]
     node = [F.when(~F.col("sure"), F.col(c)).alias(c) for c in ("head", "tail")]
-    path = work_path(docs.sparkSession, "passages")
     (suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(_repeats, "head int, tail long, doc_id long, pos int, sure boolean")
-     .select("doc_id", "pos", "sure", *node).write.parquet(path))
-    found = docs.sparkSession.read.parquet(path)
+     .select("doc_id", "pos", "sure", *node).write.parquet(f"{path}/repeats"))
+    found = docs.sparkSession.read.parquet(f"{path}/repeats")
     # The few undecided rows of each range find their node among the last nodes of the other ranges.
     ends = found.filter("pos = -1").groupBy("head", "tail").agg(F.min("doc_id").alias("first"))
     decided = found.filter("pos >= 0 and not sure").join(ends, ["head", "tail"]).filter("first < doc_id")
-    return found.filter("sure").select("doc_id", "pos").union(decided.select("doc_id", "pos"))
+    return (found.filter("sure").select("doc_id", "pos").union(decided.select("doc_id", "pos"))
+            .union(copies.select("doc_id", F.lit(ALL).alias("pos"))))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -155,8 +171,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     lose nor claim passages.  Rows repeated with one id are one document: no passage counts as a repeat of itself.
     """
     bound_batches(docs.sparkSession)
-    starts = repeated_windows(docs, window).groupBy("doc_id").agg(F.collect_set("pos").alias("_starts"))
-    cleaned = docs.join(starts, "doc_id", "left").withColumn("_clean", _without_passages(window)("text", "_starts"))
+    places = repeated_windows(docs, window).groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("at"))
+    # A passage is a run of neighbouring windows; its first and last say it all.
+    path = work_path(docs.sparkSession, "passage-bounds")
+    (places.select("doc_id", F.expr("filter(at, (p, i) -> i = 0 or at[i - 1] < p - 1)").alias("_firsts"),
+                   F.expr("filter(at, (p, i) -> i = size(at) - 1 or at[i + 1] > p + 1)").alias("_lasts"))
+     .write.parquet(path))
+    bounds = docs.sparkSession.read.parquet(path)
+    cleaned = docs.join(bounds, "doc_id", "left").withColumn("_clean", _without_passages(window)("text", "_firsts", "_lasts"))
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     return cleaned.select(*[F.col("_clean.text").alias(c) if c == "text" else F.col(c) for c in columns],
                           "_clean.n_words", "_clean.n_removed")
