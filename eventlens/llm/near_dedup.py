@@ -160,7 +160,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose sets are similar."""
         pairs = tables.store(likely(pairs))
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Stored, so that Spark knows how many they are: few ids travel to the texts, many ids meet them in a shuffle.
+        wanted = tables.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         sets = tables.store(texts.join(wanted, "id", "left_semi").select("id", _packed_sets(words)("text").alias("shingles")))
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
@@ -202,5 +203,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document, that of the smallest id, left of each component of near-duplicates."""
-    dropped = near_duplicates(docs, words, similarity).filter("not kept").select("doc_id").distinct()
+    found = near_duplicates(docs, words, similarity).filter("not kept").select("doc_id").distinct()
+    dropped = _Tables(docs).store(found)
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
