@@ -32,8 +32,6 @@ DOC_BLOCK = 1 << 16
 SCORE_DIGITS = 10
 # Steps per unit of log(1 + score) when ranks are counted over groups of scores.
 SCORE_STEPS = 1024
-# Most distinct query terms turned into a literal filter on the postings.
-LITERAL_TERMS = 10_000
 # Folder of the term dictionary inside a stored postings table.
 TERMS_FOLDER = "_terms"
 _STOP = frozenset(STOP_WORDS)
@@ -367,7 +365,7 @@ def fetch_hits(hits: DataFrame, docs: DataFrame, fields: Sequence[str] = ("title
     return hits.join(docs.select("doc_id", *fields), "doc_id").select("rank", "doc_id", "score", *fields)
 
 
-def top_hits(spark: SparkSession, postings: DataFrame, docs: DataFrame, n_docs: int,
+def top_hits(postings: DataFrame, docs: DataFrame, n_docs: int,
              queries: DataFrame, field: str = "title", k: int = 10, terms: DataFrame | None = None) -> DataFrame:
     """Answer a table of ``(query_id, text)`` with each query's ``k`` best documents.
 
@@ -378,13 +376,6 @@ def top_hits(spark: SparkSession, postings: DataFrame, docs: DataFrame, n_docs:
     qterms = (queries.select("query_id", F.posexplode(raw_tokens(F.col("text"))).alias("_p", "term"))
               .filter(~is_stop_word(F.col("term"))).select("query_id", "term").distinct())
     fp = postings.filter(F.col("field") == field).select("term", "doc_id", "tf", "field_len")
-    # When the queries use few distinct terms, they also become a literal filter: it reaches
-    # the postings scan (files sorted by term skip whole row groups) or, for postings built
-    # in the same plan, the tokens right after they are split.  Only up to the bound is
-    # ever fetched; beyond it the join alone selects the postings.
-    few = [r["term"] for r in qterms.select("term").distinct().limit(LITERAL_TERMS + 1).collect()]
-    if len(few) <= LITERAL_TERMS:
-        fp = fp.filter(F.col("term").isin(sorted(few)))
     matched = qterms.join(fp, "term")
     if terms is not None:
         dfs = qterms.join(terms.filter(F.col("field") == field).select("term", "df"), "term")

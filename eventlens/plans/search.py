@@ -144,7 +144,7 @@ def search_top_hits(spark: SparkSession, data_dir: str, queries=DEFAULT_TOP_QUER
     docs, postings, n = _index(spark, data_dir, index_path)
     schema = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("text", T.StringType())])
     qdf = spark.createDataFrame([(int(i), t) for i, t in queries], schema)
-    return ops.top_hits(spark, postings, docs, n, qdf, field, k, _terms(spark, index_path))
+    return ops.top_hits(postings, docs, n, qdf, field, k, _terms(spark, index_path))
 
 
 def export_documents(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ def test_patterns(spark):
 def test_top_hits_per_query(spark):
     docs, postings, n = index(spark)
     queries = spark.createDataFrame([(1, "herons"), (2, "tidal harbours"), (3, "the")], "query_id long, text string")
-    out = ops.top_hits(spark, postings, docs, n, queries, k=1).collect()
+    out = ops.top_hits(postings, docs, n, queries, k=1).collect()
     assert sorted((r.query_id, r.rank, r.doc_id) for r in out) == [(1, 1, 0), (2, 1, 2)]
     single = ops.search_terms(spark, postings, n, "herons").orderBy("rank").collect()[0]
     assert abs([r for r in out if r.query_id == 1][0].score - single.score) < 1e-9
