@@ -5,10 +5,10 @@ union.  Candidates come from tables in which similar documents fall into one buc
 an entry of one small collection of minhashes with an entry of another, so 8 + 8 entries key 64 tables and
 the minhashes to compute grow with the square root of the number of tables.
 
-Documents of equal sets are one node.  No bucket is compared pair by pair.  First, eight of the tables link
-each node with one leader of its bucket, which joins most groups.  Then all tables are searched for buckets
-that still hold several components, and each of these components is compared with several members drawn from
-the bucket.  Sets whose sizes rule a link out, or that agree in hardly any entry beyond the two of one table, are
+Documents of equal sets are one node.  First, eight of the tables link each node with one leader of its bucket,
+which joins most groups.  Then every pair of one bucket that is still in two components is examined.  For this,
+nodes meet by the entries of the first collection, eight times each and not once per table, in blocks of bounded
+size.  Sets whose sizes rule a link out, or that agree in hardly any entry beyond the two of one table, are
 not fetched; every other link is confirmed on the full sets, and linked nodes form components.
 """
 
@@ -34,8 +34,8 @@ SIMILARITY = 80
 #: Entries, of all 16, in which two sets agree at least if they are to be compared.  Of pairs that overlap by
 #: 80 % of their union, 3 in 100,000 agree in fewer; unrelated texts of one bucket mostly agree in just two.
 AGREEING = 3
-#: Members of a bucket that its components are compared with in the second search.
-DRAWS = 6
+#: Nodes whose entries, and shingles whose sets, are compared in one block.  Larger groups are dealt over several.
+BLOCK_NODES, BLOCK_SHINGLES = 4_000, 1_000_000
 _MIX = np.random.default_rng(20240301).integers(1, 2 ** 63, size=(2, 2 * ENTRIES * PER_ENTRY), dtype=np.uint64) | np.uint64(1)
 
 
@@ -99,6 +99,84 @@ def _similar(similarity: int):
     return similar
 
 
+def _partners(one: int, table: int, components: np.ndarray, sizes: np.ndarray, entries: np.ndarray, similarity: int) -> np.ndarray:
+    """Later members of a block that may be linked with member ``one`` and are not in its component yet.
+
+    Members of a block agree in entry ``table``.  Pairs that agree in an earlier one are left to that entry's block.
+    """
+    same = entries[one + 1:] == entries[one]
+    size, others = sizes[one], sizes[one + 1:]
+    possible = ((components[one + 1:] != components[one]) & (same.sum(axis=1) >= AGREEING)
+                & same[:, ENTRIES:].any(axis=1) & ~same[:, :table].any(axis=1)
+                & (np.minimum(size, others) * 100 >= np.maximum(size, others) * similarity))
+    return one + 1 + np.flatnonzero(possible)
+
+
+def _columns(members: pa.ListScalar) -> list:
+    """Ids, components, sizes and entries of a block's members, and whatever column follows."""
+    ids, components, sizes, entries, *more = members.values.flatten()
+    return [ids.to_numpy(), components.to_numpy().copy(), sizes.to_numpy(),
+            entries.flatten().to_numpy().reshape(len(ids), -1), *more]
+
+
+def _promising(similarity: int):
+    @F.arrow_udf("array<long>")
+    def promising(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """Ids of the members that may be linked with another one."""
+        for tables, blocks in batches:
+            out = []
+            for table, members in zip(tables.to_pylist(), blocks):
+                ids, *columns = _columns(members)
+                found = np.zeros(len(ids), bool)
+                for one in range(len(ids) - 1):
+                    partners = _partners(one, table, *columns, similarity)
+                    found[partners] = True
+                    found[one] |= len(partners) > 0
+                out.append(ids[found])
+            yield pa.array(out, pa.list_(pa.int64()))
+    return promising
+
+
+def _links(similarity: int):
+    @F.arrow_udf("array<struct<a:long,b:long>>")
+    def links(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        """Links that join all members of a block which similar sets connect."""
+        for tables, blocks in batches:
+            out = []
+            for table, members in zip(tables.to_pylist(), blocks):
+                ids, components, sizes, entries, packed = _columns(members)
+                sets = [np.frombuffer(one.as_buffer(), np.uint64) for one in packed]
+                numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+                sets = np.split(numbers, np.cumsum([len(one) for one in sets])[:-1])
+                marked, joined = np.zeros(len(numbers), bool), []
+                for one in range(len(ids) - 1):
+                    partners = _partners(one, table, components, sizes, entries, similarity)
+                    marked[sets[one]] = True
+                    both = np.array([np.count_nonzero(marked[sets[other]]) for other in partners], np.int64)
+                    marked[sets[one]] = False
+                    similar = partners[100 * both >= similarity * (sizes[one] + sizes[partners] - both)]
+                    for other in similar:
+                        if components[other] != components[one]:
+                            joined.append({"a": ids[one], "b": ids[other]})
+                            components[components == components[other]] = components[one]
+                out.append(joined)
+            yield pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+    return links
+
+
+def _blocks(members: DataFrame, weight, most: int) -> DataFrame:
+    """``members`` of groups (``table, entry``) with the ``block`` they are compared in.
+
+    A group that weighs more than ``most`` is cut into parts, and each two parts meet in a block of about that weight.
+    """
+    parts = F.when(F.col("_weight") > most, F.ceil(F.col("_weight") * 2 / most)).otherwise(1)
+    groups = members.groupBy("table", "entry").agg(F.sum(weight).alias("_weight")).select("table", "entry", parts.alias("_parts"))
+    dealt = members.join(groups, ["table", "entry"]).withColumn("_part", F.pmod(F.xxhash64("id"), "_parts"))
+    met = F.expr("""if(_parts = 1, array(0L), transform(filter(sequence(0L, _parts - 1), other -> other <> _part),
+                                                        other -> least(_part, other) * _parts + greatest(_part, other)))""")
+    return dealt.withColumn("block", F.explode(met)).drop("_parts", "_part")
+
+
 class _Tables:
     """Intermediate tables of one run, each in a folder of its own."""
 
@@ -157,12 +235,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
         sizes = F.least("_a.size", "_b.size") * 100 >= F.greatest("_a.size", "_b.size") * similarity
         return pairs.join(one, "a").join(other, "b").filter(sizes & (agreeing >= AGREEING)).select("a", "b")
 
+    def packed_sets(ids: DataFrame) -> DataFrame:
+        """``id, shingles`` of the wanted documents."""
+        # Stored, so that Spark knows how many they are: few ids travel to the texts, many ids meet them in a shuffle.
+        wanted = tables.store(ids)
+        return tables.store(texts.join(wanted, "id", "left_semi").select("id", _packed_sets(words)("text").alias("shingles")))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` whose sets are similar."""
         pairs = tables.store(likely(pairs))
-        # Stored, so that Spark knows how many they are: few ids travel to the texts, many ids meet them in a shuffle.
-        wanted = tables.store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-        sets = tables.store(texts.join(wanted, "id", "left_semi").select("id", _packed_sets(words)("text").alias("shingles")))
+        sets = packed_sets(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a")
                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"))
         return tables.store(both.filter(_similar(similarity)("one", "other")).select("a", "b"))
@@ -170,9 +252,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     def pair(one: str, other: str) -> list:
         return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
-    def drawn(number: int):
-        return F.max(F.struct(F.xxhash64("key", "id", F.lit(number)), "id", "component"))
-
     some = nodes.select("id", F.col("id").alias("component"), F.explode(F.expr(
         f"transform(sequence(1, {ENTRIES}), i -> xxhash64(i, entries[i - 1], entries[{ENTRIES} + i - 1]))")).alias("key"))
     # One order for all tables: a group mostly has the same leader in each, so its members are compared once.
@@ -181,16 +260,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     links = confirmed(some.join(leaders, "key").filter("id <> leader").select(*pair("id", "leader")).distinct())
     found = components(links, tables.store)
 
-    every = (nodes.join(found.withColumnRenamed("node", "id"), "id", "left")
-             .select("id", F.coalesce("component", "id").alias("component"), F.explode(F.expr(
-                 f"""flatten(transform(slice(entries, 1, {ENTRIES}), (one, i) ->
-                             transform(slice(entries, {ENTRIES + 1}, {ENTRIES}), (other, j) -> xxhash64(i, j, one, other))))""")).alias("key")))
-    several = every.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    members = tables.store(every.join(several.select("key"), "key"))
-    others = members.groupBy("key").agg(F.array(*map(drawn, range(1, DRAWS + 1))).alias("drawn"))
-    parts = members.groupBy("key", "component").agg(F.max("id").alias("id"))
-    more = confirmed(parts.join(others, "key").select("id", "component", F.explode("drawn").alias("leader"))
-                     .filter("component <> leader.component").select(*pair("id", "leader.id")).distinct())
+    placed = (nodes.join(found.withColumnRenamed("node", "id"), "id", "left")
+              .select("id", F.coalesce("component", "id").alias("component"), "size", "entries"))
+    every = placed.select("id", "component", F.posexplode(F.slice("entries", 1, ENTRIES)).alias("table", "entry"))
+    several = (every.groupBy("table", "entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .filter("low < high").select("table", "entry"))
+    members = tables.store(every.join(several, ["table", "entry"]).select("table", "entry", "id"))
+
+    def compared(members: DataFrame, compare, *columns: str) -> DataFrame:
+        """``table, entry, found``: what ``compare`` finds in each block."""
+        block = F.collect_list(F.struct("id", "component", "size", "entries", *columns)).alias("members")
+        return (members.groupBy("table", "entry", "block").agg(block)
+                .select("table", "entry", F.explode(compare(similarity)("table", "members")).alias("found")))
+
+    promising = tables.store(compared(_blocks(members, F.lit(1), BLOCK_NODES).join(placed, "id"), _promising)
+                             .select("table", "entry", F.col("found").alias("id")).distinct())
+    sets = packed_sets(promising.select("id").distinct()).join(placed, "id")
+    weighed = _blocks(promising.join(placed.select("id", "size"), "id"), F.col("size"), BLOCK_SHINGLES).drop("size")
+    more = tables.store(compared(weighed.join(sets, "id"), _links, "shingles").select("found.*"))
     # Found components are links already: stars, far fewer than all links confirmed before.
     found = components(more.union(found.select(F.col("component").alias("a"), F.col("node").alias("b"))), tables.store)
     classes = (nodes.select("node", "id").join(found.withColumnRenamed("node", "id"), "id", "left")

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from eventlens.llm import (byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding,
@@ -76,6 +77,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_dedup.drop_near_duplicates(docs_df(spark, rows), words=2).count() == len(set(lowest.values()))
 
 
+def test_pairs_are_found_in_a_large_family_of_texts_that_are_hardly_similar(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 700)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 50_000)
+    rng, texts = random.Random(7), []
+    for number in range(2_400):  # made-up edits of one text; each second one edits the text before it further
+        text = list(texts[-1]) if number % 2 else [f"w{i}" for i in range(100)]
+        for place in rng.sample(range(100), 8 if number % 2 else 11):
+            text[place] = f"new{rng.randrange(2_000)}"
+        texts.append(text)
+    sets = np.zeros((len(texts), 2_100), np.float32)
+    for row, text in zip(sets, texts):
+        row[[int(word[3:]) + 100 if word.startswith("new") else int(word[1:]) for word in text]] = 1
+    both, sizes = sets @ sets.T, sets.sum(axis=1)
+    similar = 100 * both >= 80 * (sizes[:, None] + sizes - both)
+    lowest = np.arange(len(texts))
+    while (lower := np.where(similar, lowest, len(texts)).min(axis=1)).tolist() != lowest.tolist():
+        lowest = lower
+    assert 1_000 < len(set(lowest.tolist())) < 1_400
+    rows = [(i, " ".join(text), "a") for i, text in enumerate(texts)]
+    got = near_dedup.near_duplicates(docs_df(spark, rows), words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(lowest.tolist()))
+
+
 def test_mix_meets_targets_to_the_word_and_repeats(spark):
     rows = [(i, " ".join(words(1 + i % 40, i)), [None, "a", "b", "c"][i % 4]) for i in range(400)]
     mixed = mixing.mix_sources(docs_df(spark, rows)).toPandas()
