@@ -102,6 +102,8 @@ def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 ho
 
     The stream emits each record once, when it is complete; after the input is drained,
     the records left open are assembled from the stored lines and written beside them.
+    So are all records of a source with lines that came too late for the emitted ones,
+    which are then left out.
     """
     base = _root(spark, "log-records-stream", root)
     lines = stream_table(spark, data_dir, "log_lines", max_files_per_trigger)
@@ -111,7 +113,11 @@ def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 ho
     # its records still open) leaves a folder without data files.
     stored = T.StructType(records.schema.fields + [T.StructField("batch_id", T.LongType())])
     emitted = spark.read.schema(stored).parquet(f"{base}/emitted")
-    records_stream.close_open_records(read_table(spark, data_dir, "log_lines"), emitted) \
+    stored_lines = read_table(spark, data_dir, "log_lines")
+    revised = work_path(spark, "revised-log-sources")
+    records_stream.revised_sources(stored_lines, emitted).write.parquet(revised)
+    emitted = emitted.join(spark.read.parquet(revised), "source", "left_anti")
+    records_stream.close_open_records(stored_lines, emitted) \
         .write.mode("overwrite").parquet(f"{base}/closed")
     final = emitted.drop("batch_id").unionByName(spark.read.parquet(f"{base}/closed"))
     return final.select("source", "first_line_no", "ts", "level", "lines", "n_lines", "exception_class",

@@ -12,9 +12,11 @@ lines arrive in shipping order, so that holds once the line after the run shippe
 at or before the watermark, or more than ``lateness`` before the latest line of its
 own source seen so far.  The second test lets a large first batch (a backlog) emit
 its complete records at once, so the state keeps only each source's last
-``lateness`` of lines.  A source that goes quiet is closed by an event-time timeout.
-When the input ends for good, ``close_open_records`` assembles what is still open
-by the same rules, as a batch step of Spark windows.
+``lateness`` of lines.  A source that goes quiet emits its lines by an event-time timeout
+and keeps its stamp and last line number.  When the input ends for good, ``close_open_records``
+assembles what is still open by the same rules, as a batch step of Spark windows.  Lines
+that came later than ``lateness`` belong among records already emitted; ``revised_sources``
+finds their sources, so that the same step can assemble these anew.
 
 Stamps, level words, exception names and stack frames are found by Spark
 expressions before the stateful step; Python only groups runs.
@@ -126,7 +128,10 @@ def assemble_with_state(lateness_ms: int):
         latest_us = saved.get("latest")
         if state.hasTimedOut:
             records, _ = _records(source, rows, carry)
-            state.remove()
+            if records:
+                carry = records[-1]["ts"].value // 1000 if records[-1]["ts"] is not None else None
+                last = records[-1]["last_line_no"]
+            state.update((json.dumps({"carry": carry, "last": last, "rows": [], "latest": latest_us}),))
             if records:
                 yield _frame(records)
             return
@@ -169,6 +174,25 @@ def stream_log_records(lines: DataFrame, lateness: str = "1 hour", lateness_ms:
         GroupStateTimeout.EventTimeTimeout)
 
 
+def revised_sources(lines: DataFrame, emitted: DataFrame) -> DataFrame:
+    """``source`` of each file whose emitted records are not those of all its ``lines``.
+
+    That is so if they lack lines up to the last emitted one, which came too late, or if a
+    record goes on after it was emitted, because its source had been quiet for long.
+    """
+    in_source = Window.partitionBy("source").orderBy("last_line_no")
+    goes_on = F.lag("last_line_no").over(in_source).isNotNull() & F.lag("ts").over(in_source).eqNullSafe(F.col("ts"))
+    done = (emitted.select("source", "last_line_no", "ts", "n_lines", goes_on.alias("_on")).groupBy("source")
+            .agg(F.max(F.struct("last_line_no", "ts")).alias("_d"), F.sum("n_lines").alias("_n"), F.max("_on").alias("_on")))
+    later = F.col("line_no") > F.col("_d.last_line_no")
+    found = (log_ops.stamp_lines(lines).select("source", "line_no", "own_ts").join(done, "source")
+             .groupBy("source", "_d", "_n", "_on")
+             .agg(F.count_distinct(F.when(~later, F.col("line_no"))).alias("_lines"),
+                  F.min(F.when(later, F.struct("line_no", "own_ts"))).alias("_next")))
+    open_goes_on = F.col("_next").isNotNull() & F.coalesce("_next.own_ts", "_d.ts").eqNullSafe(F.col("_d.ts"))
+    return found.filter((F.col("_lines") != F.col("_n")) | F.col("_on") | open_goes_on).select("source")
+
+
 def close_open_records(lines: DataFrame, emitted: DataFrame) -> DataFrame:
     """Records still open when the input has ended: the lines after each source's last
     emitted line, carried on from that record's stamp.
@@ -176,9 +200,9 @@ def close_open_records(lines: DataFrame, emitted: DataFrame) -> DataFrame:
     This is a batch step with Spark windows, not Python: per source, the open lines are
     sorted by line number, stamps are carried forward (starting from the last emitted
     record's stamp), a run starts wherever the carried stamp changes, and each run is
-    assembled like a batch record.  The open lines of a source are at most its last
-    ``lateness`` of shipping, and a window sorts them with spilling, so no task holds
-    them in memory at once.
+    assembled like a batch record.  The open lines of a source are its last ``lateness``
+    of shipping, or all its lines if ``emitted`` has no record of it, and a window sorts
+    them with spilling, so no task holds them in memory at once.
     """
     done = emitted.groupBy("source").agg(F.max(F.struct("last_line_no", "ts")).alias("_d")).select(
         F.col("source").alias("_src"), F.col("_d.last_line_no").alias("_last"), F.col("_d.ts").alias("_carry"))

@@ -134,6 +134,26 @@ def test_stream_records_emit_from_one_large_batch(spark, work):
     assert sorted(map(tuple, final.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
 
 
+def test_stream_records_hold_lines_that_come_after_their_record_was_emitted(spark, work):
+    t0 = dt.datetime(2024, 3, 1)
+
+    def line(source, no, minute):  # made-up log lines: every third one has a stamp
+        text = f"2024-03-01 10:{no:02d}:00,000 INFO svc - m{no}" if no % 3 == 1 else f"\tat frame{no}"
+        return (no, source, no, text, t0 + dt.timedelta(minutes=minute))
+
+    late = {3, 7}
+    batches = [[line("late", no, no) for no in range(1, 21) if no not in late] + [line("whole", no, no) for no in range(1, 21)]
+               + [line("quiet", no, no) for no in (1, 2)],
+               [line("whole", 21, 200)], [line("whole", 22, 300)],
+               [line("late", no, 301) for no in sorted(late)] + [line("quiet", 3, 301)]]
+    src = f"{work}/in"
+    for rows in batches:
+        add_file(log_lines(spark, rows), src, "log_lines")
+    got = stream_jobs.stream_log_records(spark, src, "5 minutes", 300_000, root=f"{work}/out", max_files_per_trigger=1)
+    expected = log_ops.log_records(log_lines(spark, [row for rows in batches for row in rows]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+
+
 def test_late_sessions_accept_lines_within_lateness_and_drop_older_ones(spark, work):
     def stamped(no, clock, lid):
         return (lid, "s", no, f"2024-03-01 {clock} INFO svc - m{no}", dt.datetime(2024, 3, 1, 12))
