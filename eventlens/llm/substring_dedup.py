@@ -1,11 +1,9 @@
-"""Remove passages that an earlier document also holds, with suffix trees split by prefix.
-
-The suffixes of all documents, cut off at the length of a passage, are sorted and dealt out so that each
-task gets a range of about equal size.  The bounds of a range are suffix prefixes, as long as it takes to
-cut there, so a task holds whole subtrees of the common suffix tree, or a part of one node's leaves where
-a passage is so common that its node outgrows a task.  Reading its range in order, a task meets the nodes
-of passage depth as runs of equal suffixes: the first document of a run keeps the passage, and the others
-repeat it.  Longer repeats are the unions of such windows.
+"""Remove passages that an earlier document also holds, by sorting hashed windows of words.
+
+The suffixes of all documents, cut off at the length of a passage and hashed, are sorted and dealt out so that
+each task gets a range of about equal size, whatever the passages.  Reading its range in order, a task meets
+equal suffixes as runs: the first document of a run keeps the passage, and the others repeat it.  A passage so
+common that its run outgrows a task is settled between the ranges.  Longer repeats are the unions of such windows.
 
 Most suffixes are unique, and they leave beforehand.  Every window of a passage's length marks one of its
 short word runs, by a rule that looks at nothing but the window, so equal windows mark equal runs; a
