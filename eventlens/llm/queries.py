@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding, substring_dedup, toxicity
+from eventlens.llm import (byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding, substring_dedup,
+                           toxicity, whitening)
 from eventlens.sources.tables import read_table
 
 
@@ -65,3 +66,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without passages that an earlier one holds: counts, and a digest of what is left."""
     cleaned = substring_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's coordinates on the 16 components of most variance, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
