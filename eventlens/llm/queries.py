@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import (byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding, substring_dedup,
-                           toxicity, whitening)
+from eventlens.llm import (byte_bpe, class_ngrams, exact_dedup, line_dedup, mixing, near_dedup, neighbours, pii, sharding,
+                           substring_dedup, toxicity, whitening)
 from eventlens.sources.tables import read_table
 
 
@@ -71,3 +71,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's coordinates on the 16 components of most variance, scaled to unit variance."""
     return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document by a class-based model; a seventh of the documents is not learned from."""
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    scored = class_ngrams.score_texts(read_table(spark, data_dir, "documents"), part != 2)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
