@@ -29,11 +29,9 @@ SAMPLE = 20_000
 #: for any table.
 LEAVES = 64
 #: Vectors in the leaves that a query searches, all trees together, as a share of the table.  Vectors without
-#: clusters need a large one: in 64 dimensions 1.0 (about 0.65 of the distinct vectors) finds 0.96 of the nearest.
-SHARE = 1.0
-#: And at least this many, so that small tables are searched whole.
-LEAST = 20_000
-#: Rows of a leaf that one group of a task holds: larger leaves are searched in parts.
+#: clusters need a large one: in 64 dimensions 1.5 finds 0.96 to 0.99 of the nearest, in small tables as in large ones.
+SHARE = 1.5
+#: Vectors and queries of a leaf that one group of a task holds: larger leaves are searched in parts.
 BLOCK = 20_000
 
 
@@ -134,8 +132,9 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 10, trees: int
     drawn = points.filter(F.shiftrightunsigned(hash_order(13, F.col("point")), 11) < int(part * 2 ** 53)).select("embedding")
     sample = _stacked(drawn.toArrow()["embedding"].combine_chunks()) if total else np.zeros((0, 1))
     forest = spark.sparkContext.broadcast(Forest(sample, trees, len(sample) // LEAVES))
-    wanted = max(share * total, LEAST) * part
+    wanted = share * total * part
     blocks = total // LEAVES // BLOCK + 1
+    parts = rows.filter(is_query).count() // BLOCK + 1
 
     @F.arrow_udf("array<int>")
     def leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -147,6 +146,9 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 10, trees: int
         for batch in batches:
             yield pa.array([forest.value.search(query, wanted) for query in _stacked(batch)], pa.list_(pa.int32()))
 
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+
     def rerank(indexed: pa.Table, queries: pa.Table) -> pa.Table:
         out = []
         if indexed.num_rows and queries.num_rows:
@@ -160,13 +162,13 @@ def nearest(vectors: DataFrame, is_query: Column | str, k: int = 10, trees: int
                          "ids": indexed["ids"].take(pa.array(rows_, pa.int64()))})
 
     index = points.select("ids", "embedding", F.explode(leaves("embedding")).alias("leaf"),
-                          F.pmod(F.xxhash64("point"), F.lit(blocks)).alias("block"))
+                          F.pmod(F.xxhash64("point"), F.lit(blocks)).alias("block")).withColumn("part", every(parts))
     asked = rows.filter(is_query).select(F.col("vec_id").alias("query_id"), "embedding").distinct()
     named = asked.join(spark.read.parquet(path).select("embedding", "point"), "embedding")
     probes = (named.select("point", "embedding").distinct()
               .select("point", "embedding", F.explode(searched("embedding")).alias("leaf"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
-    close = (index.groupBy("leaf", "block").cogroup(probes.groupBy("leaf", "block"))
+              .withColumn("block", every(blocks)).withColumn("part", F.pmod(F.xxhash64("point"), F.lit(parts))))
+    close = (index.groupBy("leaf", "block", "part").cogroup(probes.groupBy("leaf", "block", "part"))
              .applyInArrow(rerank, "query long, score double, ids array<long>"))
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     found = (close.select("query", "score", F.explode("ids").alias("vec_id")).distinct()

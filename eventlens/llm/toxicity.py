@@ -30,9 +30,10 @@ WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(4, 8)
 THRESHOLD = 0.3
 MEMBERS = 3
-#: Bounds of the training sample: toxic documents, unlabelled documents per classifier, features per document.
+#: Bounds of the training sample, for toxic documents and for unlabelled ones per classifier: rows, and bytes of text
+#: at the documents' mean length.  Of a sampled document every word is learned from, however long it is.
 SAMPLE = 6_000
-SAMPLE_FEATURES = 4_000
+SAMPLE_BYTES = 32 * 2 ** 20
 REMEMBERED = 500_000
 
 
@@ -56,12 +57,13 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
 
     Only features at least ``lift`` times as common in toxic as in unlabelled documents are weighed.
     """
-    docs = [*toxic, *unlabelled]
-    rows = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-    features, columns = np.unique(np.concatenate(docs), return_inverse=True)
+    names, times = np.unique(np.concatenate(toxic), return_counts=True)
+    features = names[times >= 3]  # all others are left out before documents are put side by side
+    docs = [np.flatnonzero(np.isin(features, doc, assume_unique=True)) for doc in (*toxic, *unlabelled)]
+    rows, columns = np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs)
     in_toxic = np.bincount(columns[rows < len(toxic)], minlength=len(features))
     in_other = np.bincount(columns[rows >= len(toxic)], minlength=len(features))
-    marks = (in_toxic >= 3) & (in_toxic / len(toxic) >= lift * (in_other + 0.5) / max(len(unlabelled), 1))
+    marks = in_toxic / len(toxic) >= lift * (in_other + 0.5) / max(len(unlabelled), 1)
     used = marks[columns]
     features, rows, columns = features[marks], rows[used], (np.cumsum(marks) - 1)[columns[used]]
     weights, bias = np.zeros(len(features)), np.log(prior / (1 - prior))
@@ -105,14 +107,12 @@ class Scorer:
 
 @F.arrow_udf(BinaryType())
 def _sample_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:  # the smallest numbers are an even sample of a very long text's features
-        yield pa.array((np.sort(text_features(text.as_py()))[:SAMPLE_FEATURES].tobytes() for text in batch),
-                       size=len(batch), type=pa.binary())
+    for batch in batches:
+        yield pa.array((text_features(text.as_py()).tobytes() for text in batch), size=len(batch), type=pa.binary())
 
 
-def _sampled(docs: DataFrame, wanted: int, seed: int) -> DataFrame:
-    """About ``wanted`` rows, or all if there are fewer; the same on every run."""
-    share = wanted / max(docs.count(), 1)
+def _sampled(docs: DataFrame, share: float, seed: int) -> DataFrame:
+    """About that share of the rows, the same on every run."""
     return docs if share >= 1 else docs.filter(
         F.shiftrightunsigned(hash_order(seed, F.col("doc_id")), 11) < F.lit(int(share * 2 ** 53)))
 
@@ -126,8 +126,12 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, sample: int = SAM
     many unlabelled ones per classifier are used.  Without toxic documents every text scores 0.
     """
     texts = docs.select("doc_id", "text")
-    toxic = _sampled(texts.join(toxic_ids.select("doc_id").distinct(), "doc_id", "left_semi"), sample, 3)
-    others = _sampled(texts, sample * members, 5)
+    total, size = texts.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    wanted = min(sample, SAMPLE_BYTES / max((size or 0) / max(total, 1), 1))
+    known = toxic_ids.select("doc_id").distinct()
+    chosen = _sampled(known, wanted / max(known.count(), 1), 3)
+    toxic = texts.join(F.broadcast(chosen), "doc_id", "left_semi")  # no more than about `sample` ids
+    others = _sampled(texts, wanted * members / max(total, 1), 5)
     every_member = F.explode(F.sequence(F.lit(0), F.lit(members - 1)))
     examples = (toxic.select(F.lit(True).alias("toxic"), _sample_features("text").alias("features"))
                 .select(every_member.alias("member"), "toxic", "features")

@@ -186,3 +186,30 @@ def test_neighbours_equal_brute_force_and_bad_vectors_take_no_part(spark):
         found = sorted((r["rank"], r.vec_id, r.score) for r in got if r.query_id == query)
         assert [(i, round(d, 9)) for d, i in best] == [(i, round(d, 9)) for _, i, d in found]
     assert {r.query_id for r in got} == {0, 100, 200}
+
+
+def test_neighbours_found_by_searching_a_part_of_the_forest(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 7)  # leaves and their queries are split over several groups
+    vectors = np.random.default_rng(9).normal(size=(2_000, 24))
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1, vectors[1].tolist())] * 3
+    table = spark.createDataFrame([(i, v, 0, "x") for i, v in rows], "vec_id long, embedding array<double>, rank int, leaf string")
+    got = neighbours.nearest(table, "vec_id % 100 = 0").toPandas()
+    found = 0
+    for query, hits in got.groupby("query_id"):
+        far = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+        assert np.allclose(hits.score, far[hits.vec_id]) and list(hits["rank"]) == list(range(1, 11))
+        found += len(set(np.argsort(far)[1:11]) & set(hits.vec_id))
+    assert found >= 0.9 * 200
+    assert neighbours.nearest(table.limit(0), "true").count() == 0
+
+
+def test_an_insult_is_learned_from_very_long_texts(spark):
+    rng, rows = random.Random(4), []
+    for i in range(120):
+        text = words(3_000, i) + [f"{a}{i}{b}" for a in "pqrst" for b in "uvwxyz" * 20]
+        text += ["vilewordish"] if i % 3 == 0 else []  # stands for an insult
+        rng.shuffle(text)
+        rows.append((i, " ".join(text), "a"))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(80)], "doc_id long, toxic int")
+    got = toxicity.score_documents(docs_df(spark, rows), labels).filter("doc_id >= 80").toPandas()
+    assert (got[got.doc_id % 3 == 0].score.min() > got[got.doc_id % 3 != 0].score.max())
