@@ -270,7 +270,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARIT
     def compared(members: DataFrame, compare, *columns: str) -> DataFrame:
         """``table, entry, found``: what ``compare`` finds in each block."""
         block = F.collect_list(F.struct("id", "component", "size", "entries", *columns)).alias("members")
-        return (members.groupBy("table", "entry", "block").agg(block)
+        return (members.repartition("table", "entry", "block")  # else a layout by group would put all its blocks in one task
+                .groupBy("table", "entry", "block").agg(block)
                 .select("table", "entry", F.explode(compare(similarity)("table", "members")).alias("found")))
 
     promising = tables.store(compared(_blocks(members, F.lit(1), BLOCK_NODES).join(placed, "id"), _promising)
