@@ -31,9 +31,11 @@ def one_json_object(text: Column, schema: T.StructType) -> Column:
 
     Text after the object, a second object, single quotes and other JSON values are not accepted.
     """
-    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
-    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(found) == 1)
-    return F.when(whole, F.get(found, F.lit(0)))
+    # The parser stops where the array ends.  Only if it gets to the closing element was the whole text one object.
+    typed = T.ArrayType(T.StructType([*schema.fields, T.StructField("_closing", T.BooleanType())]))
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(', {"_closing": true}]')), typed, {"allowSingleQuotes": "false"})
+    whole = text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(found) == 2) & F.get(found, F.lit(1))["_closing"]
+    return F.when(whole, F.get(found, F.lit(0)).dropFields("_closing"))
 
 
 def raw_tokens(text: Column) -> Column:

@@ -9,7 +9,7 @@ Unusable lines are kept aside with a reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,3 +150,36 @@ def summarize_events(events: DataFrame, as_of, segments: int = 1) -> DataFrame:
     return ages.select("src_scope", "src_segment", "src_offset", "ts", key.alias("routing_key"),
                        segment_for(key, segments).alias("segment"), "username", "hours_before",
                        summary.alias("summary"), utf8_bytes(summary).alias("payload"))
+
+
+FINAL_STAGE = "ResponseComplete"
+
+
+def parse_requests(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``line_id`` and the fields of an audit record that tell who did what; ``audit_id`` is null if it is no record.
+
+    A record is a JSON object with a text ``auditID``.  A field that is absent or of another type is null.
+    """
+    names = ("auditID", "stage", "user", "verb", "objectRef", "responseStatus", "requestReceivedTimestamp", "stageTimestamp")
+    doc = one_json_object(F.col(col), T.StructType([T.StructField(name, T.VariantType()) for name in names]))
+
+    def field(name: str, path: str = "$", kind: str = "string", stored: str = "STRING") -> Column:
+        value = F.try_variant_get(F.col(f"_doc.{name}"), path, "variant")
+        return F.when(F.schema_of_variant(value) == stored, F.try_variant_get(value, "$", kind))
+
+    return lines.select("*", F.explode(F.array(doc)).alias("_doc")).select(
+        *lines.columns, field("auditID").alias("audit_id"), field("stage").alias("stage"),
+        field("user", "$.username").alias("username"), field("verb").alias("verb"),
+        *[field("objectRef", f"$.{name}").alias(name) for name in ("resource", "namespace", "name")],
+        field("responseStatus", "$.code", "int", "BIGINT").alias("code"),
+        parse_iso_utc(field("requestReceivedTimestamp")).alias("received_at"),
+        parse_iso_utc(field("stageTimestamp")).alias("finished_at"))
+
+
+def merge_requests(parsed: DataFrame) -> DataFrame:
+    """One row per request from its records: the final stage decides, then the latest time, then the last line."""
+    values = ["stage", "username", "verb", "resource", "namespace", "name", "code", "received_at", "finished_at"]
+    final = F.coalesce(F.col("stage") == FINAL_STAGE, F.lit(False))
+    best = F.max_by(F.struct(*values), F.struct(final, "finished_at", "line_id"))  # null times order first
+    return (parsed.filter("audit_id is not null").groupBy("audit_id")
+            .agg(best.alias("_best"), F.count(F.lit(1)).alias("n_lines")).select("audit_id", "_best.*", "n_lines"))

@@ -66,6 +66,13 @@ def _json_type(col: str, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(F.try_parse_json(col), f"$.current_observation.{path}", "variant"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal text that reads back as the same double, without an exponent up to 20 digits."""
+    text = number.cast("string")
+    written_out = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(written_out, text)).otherwise(text)
+
+
 def flatten_weather(obs: DataFrame, col: str = "body") -> DataFrame:
     """City, state, temperature and a three-line report; a body containing ``error`` is rejected."""
     staged = obs.withColumn("_w", one_json_object(F.col(col), WEATHER))
@@ -79,7 +86,7 @@ def flatten_weather(obs: DataFrame, col: str = "body") -> DataFrame:
           & _json_type(col, "temp_f").rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"))
     ok = F.coalesce(ok, F.lit(False))
     report = F.concat(F.lit("City:"), city, F.lit("\r\n"), F.lit("State:"), state, F.lit("\r\n"),
-                      F.lit("Temperature:"), temp.cast("string"), F.lit(" F"))
+                      F.lit("Temperature:"), plain_decimal(temp), F.lit(" F"))
     return staged.select(
         "*", F.when(ok, F.lit(OK)).otherwise(F.lit(NOT_FOUND)).alias("status"),
         F.when(ok, city).alias("city"), F.when(ok, state).alias("state"),

@@ -226,3 +226,21 @@ def request_latency(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return grouped.select("method", "host", "n_requests", "n_answered", "n_server_errors",
                           F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p90_ms"),
                           F.col("_q")[2].alias("p99_ms"), "max_ms")
+
+
+def exception_groups(records: DataFrame) -> DataFrame:
+    """Records with a stack trace, grouped by exception class and trace: counts, sources and time span.
+
+    ``trace`` lists the place of each frame in line order: the text after "at", without file name and
+    line number.  So a fault keeps its group when lines of its source code move.
+    """
+    frame = r"^[ \t]*at ([^(]*)"
+    places = F.transform(F.filter("lines", lambda line: line.rlike(STACK_FRAME_PATTERN)),
+                         lambda line: F.regexp_replace(F.regexp_extract(line, frame, 1), r"^\s+|\s+$", ""))
+    traced = records.select("source", "ts", "exception_class", places.alias("trace")).filter(F.size("trace") > 0)
+    # Counted per source first, so a fault that one source logs all the time is combined before it is shuffled.
+    by_source = traced.groupBy("exception_class", "trace", "source").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return by_source.groupBy("exception_class", "trace").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_sources"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.inet import with_ipv4_text, with_ipv6_text
+from eventlens.functions.sequence import number_rows
 
 V4_PROTOCOLS = ("tcp", "udp", "raw")
 V6_PROTOCOLS = ("tcp6", "udp6", "raw6")
@@ -148,3 +149,35 @@ def connection_states(labelled: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("device").alias("n_devices"),
         F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))
+
+
+POLL_CHUNK = 1 << 14
+
+
+def connection_lifetimes(lines: DataFrame) -> DataFrame:
+    """Lives of connections: longest runs of successive polls of a device that all list the connection.
+
+    A device's polls are the distinct snapshot times of all its rows, whatever they hold.  A connection is its
+    device, protocol and endpoints.  One poll without it ends its life, a pause between polls does not.  ``closed`` tells
+    whether the device was polled again after the life's last poll.
+
+    Polls are numbered per device, so a life is a run of adjacent numbers.  Runs are found inside
+    chunks of polls and then joined across chunks, so a socket that stays open for years is not one task.
+    """
+    polls = number_rows(lines.select("device", "snapshot_ts").distinct(), ["snapshot_ts"], ["device"],
+                        [F.date_trunc("day", "snapshot_ts")], name="_poll", total_name="_polls")
+    connection = ["device", "protocol", "local_ip", "local_port", "remote_ip", "remote_port"]
+    seen = (all_connections(lines).select(*connection, "snapshot_ts").distinct().join(polls, ["device", "snapshot_ts"])
+            .withColumn("_chunk", F.floor(F.col("_poll") / POLL_CHUNK)))
+    in_chunk = Window.partitionBy(*connection, "_chunk").orderBy("_poll")
+    parts = (seen.withColumn("_run", F.col("_poll") - F.row_number().over(in_chunk))
+             .groupBy(*connection, "_chunk", "_run")
+             .agg(F.min("_poll").alias("_from"), F.max("_poll").alias("_to"), F.min("snapshot_ts").alias("first_seen"),
+                  F.max("snapshot_ts").alias("last_seen"), F.first("_polls").alias("_polls")))
+    over_chunks = Window.partitionBy(*connection).orderBy("_from")
+    begins = F.coalesce(F.lag("_to").over(over_chunks) + 1 != F.col("_from"), F.lit(True))
+    lives = parts.withColumn("_begins", begins.cast("long")).withColumn("_life", F.sum("_begins").over(over_chunks))
+    return lives.groupBy(*connection, "_life").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum(F.col("_to") - F.col("_from") + 1).alias("n_polls"),
+        (F.max("_to") < F.max("_polls")).alias("closed")).drop("_life")

@@ -4,7 +4,7 @@ Documents are indexed into a postings table with one row per ``(field, term, doc
 holding the term frequency, its positions and the field length.  Text fields are
 tokenised (runs of Unicode letters and digits, lower-cased, English stop words dropped
 after positions are given); keyword fields are one exact term each.  Queries take
-structured arguments - terms, boolean clauses, phrases, patterns - not a query string.
+structured arguments - terms, boolean clauses, phrases, patterns - or one typed line (``parse_query``).
 
 Ranking uses the classic vector-space similarity with N documents and df(t) holding t::
 
@@ -17,8 +17,10 @@ Ranking uses the classic vector-space similarity with N documents and df(t) hold
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,33 +153,62 @@ def clause_key(field: Column | str, term: Column | str) -> Column:
     return F.concat_ws("\u0000", f, t)
 
 
-def score_clauses(postings: DataFrame, clauses: Sequence[tuple[str, str]], n_docs: int,
+class Clause(NamedTuple):
+    """One indexed term that documents must, should or must not hold, and the weight of holding it."""
+
+    field: str
+    term: str
+    occur: str = "should"
+    boost: float = 1.0
+
+
+def match_clauses(postings: DataFrame, clauses: Sequence[Clause], n_docs: int,
                   terms: DataFrame | None = None) -> DataFrame:
-    """``doc_id, score, matched`` for documents holding any clause, by the formula above.
+    """``doc_id, score, matched`` of the documents that answer the clauses, by the formula above.
 
-    Document frequencies of the query's own clauses are counted on the cluster (or read
-    from the term dictionary ``terms`` when given) and only those few numbers come back,
-    to build literal weights for the scoring pass.
+    A document holds every ``must``, no ``must_not`` and, where nothing is required, some ``should``.  Excluded clauses
+    enter no part of the score; repeated clauses each count.  A boost multiplies a clause's weight, and its idf in the
+    query norm.  All of it comes from one aggregation of the matching postings.  Document frequencies of the
+    query's own clauses are counted on the cluster (or read from the term dictionary ``terms`` when given) and
+    only those few numbers come back, to build literal weights for the scoring pass.
     """
-    if not clauses:
+    scoring = [c for c in clauses if c.occur != "must_not"]
+    if not scoring:
         return postings.limit(0).select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("matched"))
-    counts = Counter(clauses)
-    matched = postings.filter(_clause_filter(list(counts)))
-    source = terms if terms is not None else matched.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    df_rows = source.filter(_clause_filter(list(counts))).select("field", "term", "df").collect()
-    dfs = {(r["field"], r["term"]): r["df"] for r in df_rows}
-    idf = {c: 1.0 + math.log(n_docs / (dfs.get(c, 0) + 1)) for c in counts}
-    norm_sq = sum(counts[c] * idf[c] ** 2 for c in counts)
-    query_norm = 1.0 / math.sqrt(norm_sq) if norm_sq > 0 else 0.0
-    n_clauses = sum(counts.values())
-    weight = _literal_map({"\u0000".join(c): counts[c] * idf[c] ** 2 for c in counts})
-    multiplicity = _literal_map({"\u0000".join(c): counts[c] for c in counts})
+    wanted = {(c.field, c.term) for c in scoring}
+    needed = {(c.field, c.term) for c in scoring if c.occur == "must"}
+    excluded = {(c.field, c.term) for c in clauses if c.occur == "must_not"}
+    source = terms
+    if source is None:
+        source = postings.filter(_clause_filter(list(wanted))).groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    dfs = {(r["field"], r["term"]): r["df"]
+           for r in source.filter(_clause_filter(list(wanted))).select("field", "term", "df").collect()}
+    idf = {c: 1.0 + math.log(n_docs / (dfs.get(c, 0) + 1)) for c in wanted}
+    norm_sq = sum((idf[c.field, c.term] * c.boost) ** 2 for c in scoring)
+    weights, copies = Counter(), Counter()
+    for c in scoring:
+        weights[c.field, c.term] += idf[c.field, c.term] ** 2 * c.boost
+        copies[c.field, c.term] += 1
     key = clause_key("field", "term")
-    per_doc = matched.groupBy("doc_id").agg(
-        F.sum(F.sqrt(F.col("tf")) * F.element_at(weight, key) / F.sqrt(F.col("field_len"))).alias("_sum"),
-        F.sum(F.element_at(multiplicity, key)).cast("int").alias("matched"))
-    score = F.col("matched") / F.lit(float(n_clauses)) * F.lit(query_norm) * F.col("_sum")
-    return per_doc.select("doc_id", F.round(score, SCORE_DIGITS).alias("score"), "matched")
+
+    def looked_up(values: dict) -> Column:
+        return F.coalesce(F.try_element_at(_literal_map({"\u0000".join(c): v for c, v in values.items()}), key), F.lit(0.0))
+
+    per_doc = postings.filter(_clause_filter(list(wanted | excluded))).groupBy("doc_id").agg(
+        F.sum(F.sqrt(F.col("tf")) * looked_up(weights) / F.sqrt(F.col("field_len"))).alias("_sum"),
+        F.sum(looked_up(copies)).cast("int").alias("matched"),
+        F.sum(looked_up(dict.fromkeys(needed, 1))).alias("_needed"),
+        F.sum(looked_up(dict.fromkeys(excluded, 1))).alias("_excluded"))
+    query_norm = 1.0 / math.sqrt(norm_sq) if norm_sq > 0 else 0.0
+    score = F.col("matched") / F.lit(float(len(scoring))) * F.lit(query_norm) * F.col("_sum")
+    return (per_doc.filter((F.col("matched") > 0) & (F.col("_needed") == len(needed)) & (F.col("_excluded") == 0))
+            .select("doc_id", F.round(score, SCORE_DIGITS).alias("score"), "matched"))
+
+
+def score_clauses(postings: DataFrame, clauses: Sequence[tuple[str, str]], n_docs: int,
+                  terms: DataFrame | None = None) -> DataFrame:
+    """``doc_id, score, matched`` for documents holding any of the ``(field, term)`` clauses."""
+    return match_clauses(postings, [Clause(field, term) for field, term in clauses], n_docs, terms)
 
 
 def rank_by_score(scored: DataFrame, name: str = "rank", total_name: str | None = None) -> DataFrame:
@@ -210,21 +241,37 @@ def search_boolean(spark: SparkSession, postings: DataFrame, n_docs: int,
                    must: Sequence[tuple[str, str]] = (), should: Sequence[tuple[str, str]] = (),
                    must_not: Sequence[tuple[str, str]] = (), terms: DataFrame | None = None) -> DataFrame:
     """Documents with every must clause, no must_not clause and, without musts, some should."""
-    def expand(clauses):
-        return [(f, t) for f, term in clauses for t in analyze_clause(spark, f, term)]
-    must_c, should_c, not_c = expand(must), expand(should), expand(must_not)
-    if not must_c and not should_c:
-        return postings.limit(0).select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("rank"))
-    scored = score_clauses(postings, must_c + should_c, n_docs, terms)
-    if must_c:
-        need = Counter(must_c)
-        holds = (postings.filter(_clause_filter(list(need)))
-                 .groupBy("doc_id").agg(F.count(F.lit(1)).alias("_musts")))
-        scored = scored.join(holds.filter(F.col("_musts") == len(need)), "doc_id", "left_semi")
-    if not_c:
-        excluded = postings.filter(_clause_filter(not_c)).select("doc_id")
-        scored = scored.join(excluded, "doc_id", "left_anti")
-    return rank_by_score(scored.select("doc_id", "score"))
+    clauses = [Clause(field, token, occur) for occur, given in (("must", must), ("should", should), ("must_not", must_not))
+               for field, term in given for token in analyze_clause(spark, field, term)]
+    return rank_by_score(match_clauses(postings, clauses, n_docs, terms).select("doc_id", "score"))
+
+
+#: A clause of a typed query: "+" or "-", a field name and a colon, the word, "^" and a boost above zero.
+_TYPED_CLAUSE = re.compile(
+    r"([+-]?)(?:(" + "|".join((*TEXT_FIELDS, *KEYWORD_FIELDS)) + r"):)?(.+?)(?:\^(?=[0-9.]*[1-9])([0-9]+(?:\.[0-9]+)?|\.[0-9]+))?",
+    re.DOTALL)
+_OCCUR = {"+": "must", "-": "must_not", "": "should"}
+
+
+def parse_query(spark: SparkSession, query: str, field: str = "title") -> list[Clause]:
+    """Clauses of a query typed as one line, such as ``+essential body:stream^2 -category:Science``.
+
+    White space separates clauses; ``field`` is searched where a clause names none.  In text fields every token
+    of a word is a clause of its own, and words without tokens vanish; keyword words stay as typed.
+    """
+    out = []
+    for part in query.split():
+        sign, named, word, boost = _TYPED_CLAUSE.fullmatch(part).groups()
+        searched = named or field
+        out += [Clause(searched, token, _OCCUR[sign], float(boost or 1)) for token in analyze_clause(spark, searched, word)]
+    return out
+
+
+def best_hits(scored: DataFrame, docs: DataFrame, k: int = 10, fields: Sequence[str] = ("isbn", "title")) -> DataFrame:
+    """The ``k`` best documents by score, then id, with stored fields; only they are sorted and joined."""
+    best = scored.orderBy(F.col("score").desc(), "doc_id").limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("score").desc(), "doc_id")).cast("int"))
+    return docs.select("doc_id", *fields).join(F.broadcast(ranked), "doc_id").select("rank", "doc_id", "score", *fields)
 
 
 def search_phrase(spark: SparkSession, postings: DataFrame, field: str, words: str,

@@ -105,6 +105,24 @@ def audit_forward_summaries(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
         F.col("src_offset").alias("offset"), "routing_key", "username", "hours_before", "summary")
 
 
+def audit_requests(spark: SparkSession, data_dir: str, set_aside_path: str | None = None) -> DataFrame:
+    """Whole audit clean-up job: one row per request, saying who did what to which object, with what result.
+
+    Lines that are no records are written to a table of their own.  Lines are parsed once; the narrow
+    parsed rows stay on executor disks for both outputs, and the result is stored and returned as read back.
+    """
+    kept = ops.drop_non_events(_lines(spark, data_dir))
+    aside = set_aside_path or work_path(spark, "audit-set-aside")
+    target = work_path(spark, "audit-requests")
+    parsed = ops.parse_requests(kept.select("line_id", "file", "line_no", "line")).drop("line").persist(StorageLevel.DISK_ONLY)
+    try:
+        parsed.filter("audit_id is null").select("line_id", "file", "line_no").write.parquet(aside)
+        ops.merge_requests(parsed).write.parquet(target)
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(target)
+
+
 def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NonEvent lines that cannot be used for age analysis, with their reason."""
     return ops.quarantined(ops.drop_non_events(_lines(spark, data_dir)))
@@ -199,3 +217,28 @@ SELECT src_scope AS scope, src_segment AS segment, src_offset AS "offset", coale
        json_object('username', username, 'before', hours_before::VARCHAR)::VARCHAR AS summary
 FROM p WHERE reason IS NULL
 """
+
+def _typed(path: str, kind: str = "VARCHAR") -> str:
+    value = f"json_extract_string(line, '{path}')" if kind == "VARCHAR" else f"json_extract(line, '{path}')::INT"
+    return f"CASE WHEN json_type(line, '{path}') {'= ' + repr(kind) if kind == 'VARCHAR' else 'IN ' + kind} THEN {value} END"
+
+
+def _moment(path: str) -> str:
+    text = _typed(path)
+    return f"CASE WHEN regexp_matches({text}, '^\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d{{1,6}})?Z$') THEN try_cast({text} AS TIMESTAMPTZ) END"
+
+
+AUDIT_REQUESTS_SQL = f"""
+WITH k AS (SELECT line_id, line FROM audit_lines WHERE line NOT LIKE '%NonEvent%' AND json_valid(line)),
+r AS (SELECT line_id, {_typed('$.auditID')} AS audit_id, {_typed('$.stage')} AS stage,
+             {_typed('$.user.username')} AS username, {_typed('$.verb')} AS verb,
+             {_typed('$.objectRef.resource')} AS resource, {_typed('$.objectRef.namespace')} AS namespace,
+             {_typed('$.objectRef.name')} AS name, {_typed('$.responseStatus.code', "('UBIGINT', 'BIGINT')")} AS code,
+             {_moment('$.requestReceivedTimestamp')} AS received_at, {_moment('$.stageTimestamp')} AS finished_at
+      FROM k WHERE json_type(line) = 'OBJECT')
+SELECT audit_id, stage, username, verb, resource, namespace, name, code, received_at, finished_at,
+       count(*) OVER (PARTITION BY audit_id)::BIGINT AS n_lines
+FROM r WHERE audit_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY coalesce(stage = 'ResponseComplete', false) DESC,
+                           finished_at DESC NULLS LAST, line_id DESC) = 1
+"""

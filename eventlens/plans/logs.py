@@ -63,6 +63,11 @@ def http_latency_by_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STAMP = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3})"
 
+def exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole triage job: which faults recur, how widely and since when."""
+    return ops.exception_groups(ops.log_records(_lines(spark, data_dir)))
+
+
 # DuckDB statement of distinct lines with their own and carried stamps.
 CARRIED_LINES_SQL = rf"""
 WITH d AS (SELECT DISTINCT ON (source, line_no) source, line_no, line FROM log_lines ORDER BY source, line_no),
@@ -155,3 +160,13 @@ SELECT n.source, n.line_no, CAST(n.rid AS BIGINT) AS request_id, n.method, n.uri
        a.status, a.took_ms
 FROM nxt n LEFT JOIN ans a ON a.source = n.source AND a.line_no = n.line_no
 """
+
+EXCEPTION_GROUPS_SQL = rf"""
+WITH t AS (SELECT source, ts, exception_class,
+                  list_transform(list_filter(lines, lambda l: regexp_matches(l, '^[ \t]*at ')),
+                                 lambda l: regexp_replace(regexp_extract(l, '^[ \t]*at ([^(]*)', 1), '^\s+|\s+$', '', 'g')) AS trace
+           FROM ({LOG_RECORDS_SQL}))
+SELECT exception_class, trace, count(*)::BIGINT AS n, count(DISTINCT source)::BIGINT AS n_sources,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM t WHERE len(trace) > 0 GROUP BY exception_class, trace
+"""

@@ -75,6 +75,13 @@ def host_shares_by_device(spark: SparkSession, data_dir: str, since=None, k: int
     """Each device's top remote hosts with their share of that device's shown connections."""
     return ops.device_host_shares(_resolved(spark, data_dir, since), k)
 
+
+def connection_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole connection history job: when each socket of each polled device was opened, last seen and closed."""
+    use_utc(spark)
+    return ops.connection_lifetimes(read_table(spark, data_dir, "device_polls"))
+
+
 _H = "[0-9A-Fa-f]"
 _B = r"[ \t]+"
 
@@ -185,3 +192,17 @@ SELECT l.protocol_label, l.status, count(*)::BIGINT AS n, count(DISTINCT c.devic
        min(c.snapshot_ts) AS first_seen, max(c.snapshot_ts) AS last_seen
 FROM l JOIN c USING (line_id) GROUP BY l.protocol_label, l.status
 """
+
+CONNECTION_LIFETIMES_SQL = f"""
+WITH p AS (SELECT device, snapshot_ts, row_number() OVER (PARTITION BY device ORDER BY snapshot_ts) AS poll,
+                  count(*) OVER (PARTITION BY device) AS polls
+           FROM (SELECT DISTINCT device, snapshot_ts FROM device_polls)),
+c AS (SELECT DISTINCT device, protocol, local_ip, local_port, remote_ip, remote_port, snapshot_ts
+      FROM ({ALL_CONNECTIONS_SQL.replace("socket_lines", "device_polls")})),
+r AS (SELECT c.*, poll, polls, poll - row_number() OVER (
+        PARTITION BY device, protocol, local_ip, local_port, remote_ip, remote_port ORDER BY poll) AS run
+      FROM c JOIN p USING (device, snapshot_ts))
+SELECT device, protocol, local_ip, local_port, remote_ip, remote_port, min(snapshot_ts) AS first_seen,
+       max(snapshot_ts) AS last_seen, count(*)::BIGINT AS n_polls, max(poll) < max(polls) AS closed
+FROM r GROUP BY device, protocol, local_ip, local_port, remote_ip, remote_port, run
+"""

@@ -16,6 +16,7 @@ DEFAULT_TOP_QUERIES = (
     (1, "essential data"), (2, "stream backup index"), (3, "Ångström résumé"),
     (4, "the of and"), (5, "Event-Not cluster"), (6, "journal"),
 )
+DEFAULT_TYPED_QUERY = "+essential data^2 body:stream body:backup^0.5 -category:Science"
 DEFAULT_MUST = (("title", "essential"),)
 DEFAULT_SHOULD = (("body", "stream"), ("body", "backup"))
 DEFAULT_MUST_NOT = (("category", "Science"),)
@@ -71,6 +72,14 @@ def search_boolean(spark: SparkSession, data_dir: str, must=DEFAULT_MUST, should
     return ops.search_boolean(spark, postings, n, must, should, must_not, terms).select("doc_id", "score", "rank")
 
 
+def search_query_string(spark: SparkSession, data_dir: str, query: str = DEFAULT_TYPED_QUERY, field: str = "title",
+                        k: int = 10, index_path: str | None = None) -> DataFrame:
+    """Whole search program: the ``k`` best documents for a query typed as one line."""
+    docs, postings, n = _index(spark, data_dir, index_path)
+    clauses = ops.parse_query(spark, query, field)
+    return ops.best_hits(ops.match_clauses(postings, clauses, n, _terms(spark, index_path)), docs, k)
+
+
 def search_phrase(spark: SparkSession, data_dir: str, field: str = "body", words: str = "essential data",
                   slop: int = 0, index_path: str | None = None) -> DataFrame:
     """Documents with the words in order, within ``slop`` extra positions."""

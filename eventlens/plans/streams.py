@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventlens.operators.events import select_stream
-from eventlens.plans import audit, backup, intake, logs, network
+from eventlens.plans import audit, backup, events, intake, logs, network
 from eventlens.plans.audit import DEFAULT_AS_OF
 from eventlens.plans.backup import DEFAULT_RUN_ID
 from eventlens.session import use_utc, work_path
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.streaming import jobs
 from eventlens.streaming import records as records_stream
-from eventlens.streaming.sinks import IdempotentBatchWriter, run_available
+from eventlens.streaming.sinks import IdempotentBatchWriter, newest_version, run_available
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -28,13 +28,22 @@ def _root(spark: SparkSession, name: str, root: str | None) -> str:
     return root or work_path(spark, name)
 
 
+# Stored events; tables are read back with the schema they are written with, as a stream without rows leaves no files.
+EVENTS = "scope string, stream string, segment int, offset long, routing_key string, ts timestamp, payload binary"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    names = [column.split()[0] for column in schema.split(", ")]
+    return spark.read.schema(f"{schema}, batch_id long").parquet(path).select(*names)
+
+
 def audit_ingest_lines(spark: SparkSession, data_dir: str, routing_key: str = "audit",
                        root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving audit lines appended as events under one routing key, exactly once."""
     base = _root(spark, "audit-ingest", root)
     lines = stream_table(spark, data_dir, "audit_lines", max_files_per_trigger)
     jobs.ingest_lines(lines, f"{base}/table", f"{base}/checkpoint", routing_key)
-    return spark.read.parquet(f"{base}/table").select("segment", "offset", "routing_key", "payload")
+    return _stored(spark, f"{base}/table", "segment int, offset long, routing_key string, payload binary")
 
 
 def audit_stream_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -43,7 +52,7 @@ def audit_stream_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     base = _root(spark, "audit-histogram", root)
     lines = stream_table(spark, data_dir, "audit_lines", max_files_per_trigger)
     jobs.audit_histogram(lines, f"{base}/table", f"{base}/checkpoint", as_of)
-    return spark.read.parquet(f"{base}/table").select("hours_before", "n")
+    return newest_version(spark.read.schema("hours_before long, n long, batch_id long").parquet(f"{base}/table"))
 
 
 def exactly_once_event_sink(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -52,8 +61,7 @@ def exactly_once_event_sink(spark: SparkSession, data_dir: str, root: str | None
     base = _root(spark, "event-sink", root)
     events = stream_table(spark, data_dir, "stream_events", max_files_per_trigger)
     jobs.copy_events(events, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(
-        "scope", "stream", "segment", "offset", "routing_key", "ts", "payload")
+    return _stored(spark, f"{base}/table", EVENTS)
 
 
 def stream_audit_events(spark: SparkSession, data_dir: str, scope: str | None = None, root: str | None = None,
@@ -62,8 +70,17 @@ def stream_audit_events(spark: SparkSession, data_dir: str, scope: str | None =
     base = _root(spark, "audit-events", root)
     events = select_stream(stream_table(spark, data_dir, "stream_events", max_files_per_trigger), scope, "audit")
     jobs.filter_events(events, f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(
-        "scope", "stream", "segment", "offset", "routing_key", "ts", "payload")
+    return _stored(spark, f"{base}/table", EVENTS)
+
+
+def event_time_counts(spark: SparkSession, data_dir: str, window: str = "1 minute", root: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Generated events per scope and window of their own event time, late ones included."""
+    base = _root(spark, "event-time-counts", root)
+    events = select_stream(stream_table(spark, data_dir, "stream_events", max_files_per_trigger), None, "generated")
+    jobs.event_time_counts(events, f"{base}/partial", f"{base}/checkpoint", window)
+    partial = "scope string, window_start timestamp, n long, batch_id long"
+    return jobs.sum_counts(spark.read.schema(partial).parquet(f"{base}/partial"))
 
 
 def resume_backup(spark: SparkSession, data_dir: str, scope: str = "prod", stream: str = "logs",
@@ -73,8 +90,8 @@ def resume_backup(spark: SparkSession, data_dir: str, scope: str = "prod", strea
     base = _root(spark, "backup-stream", root)
     events = select_stream(stream_table(spark, data_dir, "stream_events", max_files_per_trigger), scope, stream)
     jobs.backup_continuously(events, f"{base}/objects", f"{base}/checkpoint", run_id)
-    return spark.read.parquet(f"{base}/objects").select(
-        "object_key", "sequence", "segment", "offset", "routing_key", "ts", "payload")
+    return _stored(spark, f"{base}/objects", "object_key string, sequence long, segment int, offset long, "
+                                              "routing_key string, ts timestamp, payload binary")
 
 
 def stream_post_intake(spark: SparkSession, data_dir: str, routing_key: str = "intake", segments: int = 1,
@@ -83,8 +100,8 @@ def stream_post_intake(spark: SparkSession, data_dir: str, routing_key: str = "i
     base = _root(spark, "post-intake", root)
     posts = stream_table(spark, data_dir, "posts", max_files_per_trigger)
     jobs.intake_posts(posts, f"{base}/table", f"{base}/checkpoint", routing_key, segments)
-    return spark.read.parquet(f"{base}/table").select(
-        "post_id", "position", "segment", "offset", "routing_key", "payload")
+    return _stored(spark, f"{base}/table", "post_id long, position int, segment int, offset long, routing_key string, "
+                                            "payload binary")
 
 
 def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -93,7 +110,7 @@ def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = No
     base = _root(spark, "host-counts", root)
     lines = stream_table(spark, data_dir, "socket_lines", max_files_per_trigger)
     jobs.host_counts(lines, read_table(spark, data_dir, "host_names"), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select("host", "n")
+    return newest_version(spark.read.schema("host string, n long, batch_id long").parquet(f"{base}/table"))
 
 
 def stream_log_records(spark: SparkSession, data_dir: str, lateness: str = "1 hour", lateness_ms: int = 3_600_000,
@@ -130,7 +147,8 @@ def late_log_sessions(spark: SparkSession, data_dir: str, lateness: str = "4 sec
     base = _root(spark, "late-sessions", root)
     lines = stream_table(spark, data_dir, "log_lines", max_files_per_trigger)
     jobs.late_sessions(lines, f"{base}/table", f"{base}/checkpoint", lateness)
-    return spark.read.parquet(f"{base}/table").drop("batch_id")
+    return _stored(spark, f"{base}/table", "source string, session_start timestamp, session_end timestamp, n_lines long, "
+                                            "first_line_no long")
 
 
 # Reference statements: after all input is processed, a stream job's table equals these.
@@ -167,3 +185,8 @@ STREAM_LOG_RECORDS_SQL = logs.LOG_RECORDS_SQL.replace(
     "), w AS (", "), c AS (SELECT * FROM c0), r AS (SELECT *, sum(CASE WHEN ts IS NOT DISTINCT FROM prev THEN 0 ELSE 1 END) "
     "OVER (PARTITION BY source ORDER BY line_no) AS run FROM (SELECT *, lag(ts) OVER (PARTITION BY source ORDER BY line_no) "
     "AS prev, row_number() OVER (PARTITION BY source ORDER BY line_no) AS rn FROM c)), w AS (", 1)
+
+EVENT_TIME_COUNTS_SQL = f"""
+SELECT scope, make_timestamptz(epoch_us(event_time) // 60000000 * 60000000) AS window_start, count(*)::BIGINT AS n
+FROM ({events.PARSE_ENVELOPES_SQL}) WHERE event_time IS NOT NULL GROUP BY ALL
+"""

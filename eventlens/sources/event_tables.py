@@ -50,6 +50,17 @@ def number_from_tails(spark: SparkSession, events: DataFrame, path: str, order_b
 
 
 def append_events(events: DataFrame, path: str) -> DataFrame:
-    """Append numbered events to a stream table, creating it when absent; returns the whole table."""
+    """Append numbered events to a stream table, creating it when absent; returns the events appended.
+
+    Offsets must lie beyond each segment's tail, as ``number_from_tails`` gives them; the tails before the
+    append, one number per segment, tell the new events from those of earlier runs.  One writer per table is assumed.
+    """
+    spark = events.sparkSession
+    tails = stream_tails(spark, path)
+    before = {} if tails is None else {row["segment"]: row["_tail"] for row in tails.collect()}
     events.write.mode("append").partitionBy("segment").parquet(path)
-    return events.sparkSession.read.schema(events.schema).parquet(path)
+    stored = spark.read.schema(events.schema).parquet(path)
+    if not before:
+        return stored
+    tail = F.try_element_at(F.create_map(*[F.lit(x) for pair in before.items() for x in pair]), F.col("segment"))
+    return stored.filter(F.col("offset") >= F.coalesce(tail, F.lit(0)))

@@ -16,12 +16,12 @@ from eventlens.functions.routing import segment_for
 from eventlens.functions.text import utf8_bytes, utf8_text
 from eventlens.operators import audit as audit_ops
 from eventlens.operators import backup as backup_ops
+from eventlens.operators import events as event_ops
 from eventlens.operators import intake as intake_ops
 from eventlens.operators import logs as log_ops
 from eventlens.operators import network as net_ops
 from eventlens.operators.events import OFFSET_BUCKET, observe_counts
-from eventlens.streaming.sinks import (CompleteTableWriter, IdempotentBatchWriter, NumberedBatchAppender,
-                                       run_available)
+from eventlens.streaming.sinks import IdempotentBatchWriter, NumberedBatchAppender, run_available
 
 ID_BUCKET = 1 << 16
 
@@ -80,6 +80,27 @@ def copy_events(events: DataFrame, table: str, checkpoint: str, counters: str =
     return run_available(observe_counts(events, counters), IdempotentBatchWriter(table), checkpoint)
 
 
+def event_time_counts(events: DataFrame, path: str, checkpoint: str, window: str = "1 minute",
+                      delay: str = "1 hour") -> StreamingQuery:
+    """Count generated events per scope and window of their own event time, however late they arrive.
+
+    The watermark trails event time by ``delay`` and is reported with each micro-batch's progress.  It closes nothing:
+    a micro-batch counts its own events and stores these partial counts once, and the partial counts of a window,
+    whenever they came, add up to its count (``sum_counts``).  So no state is kept and no event is too late.
+    """
+    timed = event_ops.parse_envelopes(events).filter("event_time is not null").withWatermark("event_time", delay)
+
+    def count(batch: DataFrame) -> DataFrame:
+        return (batch.groupBy("scope", F.window("event_time", window)["start"].alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return run_available(timed.select("scope", "event_time"), IdempotentBatchWriter(path, count), checkpoint)
+
+
+def sum_counts(partial: DataFrame) -> DataFrame:
+    """Counts per scope and window from the partial counts of all micro-batches."""
+    return partial.groupBy("scope", "window_start").agg(F.sum("n").alias("n"))
+
+
 def backup_continuously(events: DataFrame, path: str, checkpoint: str, run_id: str) -> None:
     """Archive each arriving event as one object; sequences continue densely across restarts."""
     def finish(numbered: DataFrame) -> DataFrame:
@@ -108,16 +129,19 @@ def intake_posts(posts: DataFrame, table: str, checkpoint: str, routing_key: str
 
 
 def audit_histogram(lines: DataFrame, table: str, checkpoint: str, as_of) -> None:
-    """Keep the audit hour histogram current; the state store carries counts across restarts."""
+    """Keep the audit hour histogram current, one version per micro-batch (``sinks.newest_version``).
+
+    The state store carries counts across restarts.
+    """
     ages = audit_ops.audit_ages(audit_ops.drop_non_events(lines), as_of)
     hist = audit_ops.age_histogram(ages)
-    run_available(hist, CompleteTableWriter(table), checkpoint, output_mode="complete")
+    run_available(hist, IdempotentBatchWriter(table), checkpoint, output_mode="complete")
 
 
 def host_counts(lines: DataFrame, hosts: DataFrame, table: str, checkpoint: str) -> None:
-    """Keep connection counts per remote host current as socket snapshots arrive."""
+    """Keep connection counts per remote host current, one version per micro-batch, as socket snapshots arrive."""
     resolved = net_ops.resolve_hosts(net_ops.all_connections(lines), hosts)
-    run_available(net_ops.host_counts(resolved), CompleteTableWriter(table), checkpoint, output_mode="complete")
+    run_available(net_ops.host_counts(resolved), IdempotentBatchWriter(table), checkpoint, output_mode="complete")
 
 
 def late_sessions(lines: DataFrame, path: str, checkpoint: str, lateness: str = "4 seconds",

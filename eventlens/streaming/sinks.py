@@ -105,14 +105,14 @@ class NumberedBatchAppender:
          .partitionBy(BATCH_COLUMN).parquet(self.progress_path))
 
 
-class CompleteTableWriter:
-    """``foreachBatch`` function for complete-mode aggregates: each batch replaces the table."""
+def newest_version(table: DataFrame) -> DataFrame:
+    """The latest complete result among those that a complete-mode aggregate stored, one per micro-batch.
 
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(self.path)
+    Each version is a partition of its own and appears only when its write has committed, so readers never find the
+    table missing or half written.  Finding the newest one reads partition names only.
+    """
+    newest = table.agg(F.max(BATCH_COLUMN)).first()[0]
+    return table.filter(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
 def run_available(stream: DataFrame, sink: Callable, checkpoint: str, output_mode: str = "append",

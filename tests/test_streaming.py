@@ -9,7 +9,7 @@ from eventlens.sources.lines import stream_lines
 from eventlens.sources.tables import stream_table
 from eventlens.streaming import jobs
 from eventlens.streaming import records as rec
-from eventlens.streaming.sinks import IdempotentBatchWriter, NumberedBatchAppender, run_available
+from eventlens.streaming.sinks import IdempotentBatchWriter, NumberedBatchAppender, newest_version, run_available
 
 AUDIT_SCHEMA = "line_id long, file string, line_no long, line string"
 
@@ -62,7 +62,7 @@ def test_stream_histogram_equals_batch(spark, work):
     jobs.audit_histogram(stream_table(spark, src, "audit_lines"), f"{work}/h", f"{work}/ck", "2024-03-02T00:00:00Z")
     add_file(audit_rows(spark, range(20, 50)), src, "audit_lines")
     jobs.audit_histogram(stream_table(spark, src, "audit_lines"), f"{work}/h", f"{work}/ck", "2024-03-02T00:00:00Z")
-    got = {(r.hours_before, r.n) for r in spark.read.parquet(f"{work}/h").collect()}
+    got = {(r.hours_before, r.n) for r in newest_version(spark.read.parquet(f"{work}/h")).collect()}
     batch = aops.age_histogram(aops.audit_ages(aops.drop_non_events(audit_rows(spark, range(50))),
                                                "2024-03-02T00:00:00Z"))
     assert got == {(r.hours_before, r.n) for r in batch.collect()}

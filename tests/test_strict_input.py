@@ -39,3 +39,15 @@ def test_numbers_go_on_after_a_batch_without_rows(spark, work):
     for batch, part in enumerate([rows.limit(0), rows, rows.limit(0), rows]):
         sink(part, batch)
     assert sorted(r.offset for r in spark.read.parquet(f"{work}/events").collect()) == list(range(6))
+
+
+def test_text_after_an_object_is_no_object_and_odd_points_stay_alone(spark):
+    from eventlens.operators.enrich import plain_decimal
+    from eventlens.operators.metrics import ingest_metrics
+    bodies = ['{"Namespace": "n", "MetricData": [5, {"MetricName": "m", "Value": 2}]}', '{"Namespace": "n", "MetricData": []}] x {}']
+    puts = spark.createDataFrame([(i, None, b) for i, b in enumerate(bodies)], "request_id long, received_at timestamp, body string")
+    got = [(r.request_id, r.position, r.metric_name, r.value) for r in ingest_metrics(puts).orderBy("position").collect()]
+    assert got == [(0, 0, None, None), (0, 1, "m", 2.0)]
+    numbers = spark.createDataFrame([(12345678.5,), (0.0001,), (7.0,), (35.3,), (-1e7,), (1e300,)], "t double")
+    assert [r[0] for r in numbers.select(plain_decimal(numbers["t"])).collect()] == [
+        "12345678.5", "0.0001", "7.0", "35.3", "-10000000.0", "1.0E300"]
