@@ -82,6 +82,11 @@ class ByteBpe:
         return (character[starts], character[ends - 1] + 1) if len(ends) else (starts[:0], starts[:0])
 
 
+    def spans(self, text: str) -> bytes:
+        """``offsets`` of the text's own tokens, start and end by turns, as little-endian unsigned 32-bit integers."""
+        return np.column_stack(self.offsets(text, self.encode(text))).astype("<u4").tobytes()
+
+
 @functools.lru_cache(maxsize=2)
 def _loaded(vocabulary: str) -> ByteBpe:
     return ByteBpe(vocabulary)
@@ -116,14 +121,22 @@ def decode_column(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
     return _per_value(spark, vocabulary, lambda bpe, value: bpe.decode(value or b""), "binary")(ids)
 
 
-def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def offsets_column(spark: SparkSession, text: Column, vocabulary: str) -> Column:
+    """First character and end (exclusive) of each token of a text column, packed by turns like token ids."""
+    return _per_value(spark, vocabulary, lambda bpe, value: bpe.spans(value or ""), "binary")(text)
+
+
+def encode_documents(docs: DataFrame, folder: str | None = None, offsets: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (packed token ids of the whole text) and ``n_tokens``.
 
-    Null and empty texts have no tokens.  Other columns are kept; columns of these two names are replaced.
+    With ``offsets`` there is also a column of that name, which tells where in the text each token stands (see
+    ``offsets_column``).  Null and empty texts have no tokens.  Repeated rows are encoded alike.  Other columns are
+    kept; columns of the new names are replaced.
     """
-    vocabulary = read_vocabulary(folder)
-    return (docs.withColumn("ids", encode_column(docs.sparkSession, F.col("text"), vocabulary))
-            .withColumn("n_tokens", F.expr("cast(octet_length(ids) div 4 as long)")))
+    spark, vocabulary = docs.sparkSession, read_vocabulary(folder)
+    out = (docs.withColumn("ids", encode_column(spark, F.col("text"), vocabulary))
+           .withColumn("n_tokens", F.expr("cast(octet_length(ids) div 4 as long)")))
+    return out.withColumn("offsets", offsets_column(spark, F.col("text"), vocabulary)) if offsets else out
 
 
 def decode_documents(encoded: DataFrame, folder: str | None = None) -> DataFrame:
