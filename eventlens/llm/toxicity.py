@@ -16,8 +16,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,27 +51,42 @@ def text_features(text: str | None) -> np.ndarray:
     return np.fromiter(found, dtype=np.int64, count=len(found))
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300,
-        rate: float = 0.05, decay: float = 3e-3, lift: float = 1.5) -> tuple[np.ndarray, np.ndarray, float]:
+def _numbers(examples: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(examples.column("features").to_pylist()), dtype=np.int64)
+
+
+def fit(examples: pa.Table, prior: float, steps: int = 300, rate: float = 0.05, decay: float = 3e-3,
+        lift: float = 1.5) -> tuple[np.ndarray, np.ndarray, float]:
     """Features, their weights and the bias of a linear classifier with the least corrected risk.
 
-    Only features at least ``lift`` times as common in toxic as in unlabelled documents are weighed.
+    ``examples`` has a row per document: whether it is ``toxic`` (else unlabelled), and its packed ``features``.  Only
+    features of three toxic documents, and at least ``lift`` times as common in toxic as in unlabelled ones, are weighed;
+    the others are left out batch by batch.
     """
-    names, times = np.unique(np.concatenate(toxic), return_counts=True)
-    features = names[times >= 3]  # all others are left out before documents are put side by side
-    docs = [np.flatnonzero(np.isin(features, doc, assume_unique=True)) for doc in (*toxic, *unlabelled)]
-    rows, columns = np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs)
-    in_toxic = np.bincount(columns[rows < len(toxic)], minlength=len(features))
-    in_other = np.bincount(columns[rows >= len(toxic)], minlength=len(features))
-    marks = in_toxic / len(toxic) >= lift * (in_other + 0.5) / max(len(unlabelled), 1)
+    batches, is_toxic = examples.to_batches(), examples["toxic"].to_numpy()
+    n_toxic, n_other = int(is_toxic.sum()), max(int((~is_toxic).sum()), 1)
+    names, times = np.unique(np.concatenate([_numbers(b.filter(b.column("toxic"))) for b in batches]), return_counts=True)
+    features = np.append(names[times >= 3], np.iinfo(np.int64).max)  # closed by a number that no feature has
+    rows, columns, first = [], [], 0
+    for batch in batches:
+        numbers = _numbers(batch)
+        places = np.searchsorted(features, numbers)
+        held = features[places] == numbers
+        lengths = pc.binary_length(batch.column("features")).to_numpy() // 8
+        rows.append(np.repeat(np.arange(first, first + len(lengths), dtype=np.int32), lengths)[held])
+        columns.append(places[held].astype(np.int32))
+        first += len(lengths)
+    rows, columns = np.concatenate(rows), np.concatenate(columns)
+    in_toxic = np.bincount(columns[is_toxic[rows]], minlength=len(features))
+    in_other = np.bincount(columns[~is_toxic[rows]], minlength=len(features))
+    marks = (in_toxic > 0) & (in_toxic / n_toxic >= lift * (in_other + 0.5) / n_other)
     used = marks[columns]
     features, rows, columns = features[marks], rows[used], (np.cumsum(marks) - 1)[columns[used]]
     weights, bias = np.zeros(len(features)), np.log(prior / (1 - prior))
-    share = np.concatenate([np.full(len(toxic), 1 / len(toxic)), np.full(len(unlabelled), 1 / max(len(unlabelled), 1))])
-    is_toxic = np.arange(len(docs)) < len(toxic)
+    share = np.where(is_toxic, 1 / n_toxic, 1 / n_other)
     mean, spread = np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(rows, weights[columns], minlength=len(docs)) + bias
+        margin = np.bincount(rows, weights[columns], minlength=len(is_toxic)) + bias
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
         cost_if_clean = -np.log1p(-np.minimum(chance, 1 - 1e-12)) * share
         corrected = cost_if_clean[~is_toxic].sum() - prior * cost_if_clean[is_toxic].sum()
@@ -138,15 +153,14 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, sample: int = SAM
                 .union(others.select(F.pmod(hash_order(7, F.col("doc_id")), F.lit(members)).cast("int"),
                                      F.lit(False), _sample_features("text"))))
 
-    def fit_member(group: pd.DataFrame) -> pd.DataFrame:
-        known = [np.frombuffer(f, dtype=np.int64) for f in group.features[group.toxic]]
-        unknown = [np.frombuffer(f, dtype=np.int64) for f in group.features[~group.toxic]]
-        if not known:
-            return pd.DataFrame({"feature": [], "weight": []}).astype({"feature": "int64", "weight": "float64"})
-        features, weights, bias = fit(known, unknown, prior)
-        return pd.DataFrame({"feature": np.append(features, -1), "weight": np.append(weights, bias)})
+    def fit_member(group: pa.Table) -> pa.Table:
+        found = ([], [])
+        if pc.any(group["toxic"]).as_py():
+            features, weights, bias = fit(group, prior)
+            found = np.append(features, -1), np.append(weights, bias)
+        return pa.table({"feature": pa.array(found[0], pa.int64()), "weight": pa.array(found[1], pa.float64())})
 
-    fitted = examples.groupBy("member").applyInPandas(fit_member, "feature long, weight double")
+    fitted = examples.groupBy("member").applyInArrow(fit_member, "feature long, weight double")
     weights = {row.feature: row.weight / members for row in fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).collect()}
     return weights, weights.pop(-1, -30.0)
 
