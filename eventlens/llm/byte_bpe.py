@@ -28,7 +28,7 @@ from eventlens.llm.batches import bound_batches
 VOCABULARY = "byte_bpe_50k.json"
 #: The split pattern that the vocabulary was made with.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def byte_names() -> list[str]:

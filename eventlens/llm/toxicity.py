@@ -34,13 +34,13 @@ MEMBERS = 3
 #: at the documents' mean length.  Of a sampled document every word is learned from, however long it is.
 SAMPLE = 6_000
 SAMPLE_BYTES = 32 * 2 ** 20
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def word_features(word: str) -> list[int]:
     """Numbers of a lower-cased word's beginnings of 4 to 7 letters and of the word itself."""
     parts = [word[:n] for n in STEMS if len(word) >= n] + [word + " "]
-    return [xxhash.xxh3_64_intdigest(part) >> 1 for part in parts]
+    return [xxhash.xxh3_64_intdigest(part) >> 32 for part in parts]
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -48,11 +48,11 @@ def text_features(text: str | None) -> np.ndarray:
     found: set[int] = set()
     for word in set(WORD.findall((text or "").lower())):
         found.update(word_features(word))
-    return np.fromiter(found, dtype=np.int64, count=len(found))
+    return np.fromiter(found, dtype=np.uint32, count=len(found))
 
 
 def _numbers(examples: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(examples.column("features").to_pylist()), dtype=np.int64)
+    return np.frombuffer(b"".join(examples.column("features").to_pylist()), dtype=np.uint32)
 
 
 def fit(examples: pa.Table, prior: float, steps: int = 300, rate: float = 0.05, decay: float = 3e-3,
@@ -66,13 +66,13 @@ def fit(examples: pa.Table, prior: float, steps: int = 300, rate: float = 0.05,
     batches, is_toxic = examples.to_batches(), examples["toxic"].to_numpy()
     n_toxic, n_other = int(is_toxic.sum()), max(int((~is_toxic).sum()), 1)
     names, times = np.unique(np.concatenate([_numbers(b.filter(b.column("toxic"))) for b in batches]), return_counts=True)
-    features = np.append(names[times >= 3], np.iinfo(np.int64).max)  # closed by a number that no feature has
+    features = np.append(names[times >= 3].astype(np.int64), 2 ** 32)  # closed by a number that no feature has
     rows, columns, first = [], [], 0
     for batch in batches:
         numbers = _numbers(batch)
         places = np.searchsorted(features, numbers)
         held = features[places] == numbers
-        lengths = pc.binary_length(batch.column("features")).to_numpy() // 8
+        lengths = pc.binary_length(batch.column("features")).to_numpy() // 4
         rows.append(np.repeat(np.arange(first, first + len(lengths), dtype=np.int32), lengths)[held])
         columns.append(places[held].astype(np.int32))
         first += len(lengths)
