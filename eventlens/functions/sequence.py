@@ -79,18 +79,20 @@ def number_rows(df: DataFrame, order_by: Sequence, partition_by: Sequence[str] =
     return out.drop("_bkt_base", *bcols, *ccols)
 
 
-def sum_before(df: DataFrame, value: Column, order_by: Sequence, buckets: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows before this one in ``order_by`` order.
+def sum_before(df: DataFrame, value: Column, order_by: Sequence, buckets: Sequence[Column], name: str,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows of ``partition_by`` before this one in ``order_by`` order.
 
     ``buckets`` never decrease along the order, as in ``number_rows``: bucket sums are added up first, so a
     task only sorts the rows of one bucket.
     """
     keys = [f"_bkt{i}" for i in range(len(buckets))]
     staged = df.select("*", value.alias("_value"), *[b.alias(k) for b, k in zip(buckets, keys)])
-    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    bases = (staged.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
-             .select(*keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base")))
-    inside = Window.partitionBy(*keys).orderBy(*_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
-    return (staged.join(bases, keys)
+    part = list(partition_by)
+    earlier = Window.partitionBy(*part).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    bases = (staged.groupBy(*part, *keys).agg(F.sum("_value").alias("_sum"))
+             .select(*part, *keys, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_base")))
+    inside = Window.partitionBy(*part, *keys).orderBy(*_cols(order_by)).rowsBetween(Window.unboundedPreceding, -1)
+    return (staged.join(bases, [*part, *keys])
             .withColumn(name, (F.col("_base") + F.coalesce(F.sum("_value").over(inside), F.lit(0))).cast("long"))
             .drop("_base", "_value", *keys))

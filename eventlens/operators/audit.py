@@ -183,3 +183,20 @@ def merge_requests(parsed: DataFrame) -> DataFrame:
     best = F.max_by(F.struct(*values), F.struct(final, "finished_at", "line_id"))  # null times order first
     return (parsed.filter("audit_id is not null").groupBy("audit_id")
             .agg(best.alias("_best"), F.count(F.lit(1)).alias("n_lines")).select("audit_id", "_best.*", "n_lines"))
+
+
+FORBIDDEN = 403
+
+
+def access_review(requests: DataFrame) -> DataFrame:
+    """What each user did, and was refused, per namespace and kind of object.
+
+    ``requests`` has one row per request, as ``merge_requests`` gives it.  Requests that lack a user, verb, resource or
+    code are left out; objects outside any namespace (null) are a group of their own.  Only code 403 is a refusal.
+    """
+    allowed = F.col("code") != FORBIDDEN
+    return (requests.dropna(subset=["username", "verb", "resource", "code"]).groupBy("username", "namespace", "resource").agg(
+        F.array_sort(F.collect_set(F.when(allowed, F.col("verb")))).alias("allowed_verbs"),
+        F.array_sort(F.collect_set(F.when(~allowed, F.col("verb")))).alias("refused_verbs"),
+        F.count_if(allowed).alias("n_allowed"), F.count_if(~allowed).alias("n_refused"),
+        F.max(F.when(allowed, F.col("received_at"))).alias("last_allowed")))

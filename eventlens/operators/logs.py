@@ -244,3 +244,24 @@ def exception_groups(records: DataFrame) -> DataFrame:
     return by_source.groupBy("exception_class", "trace").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_sources"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
+def log_patterns(lines: DataFrame) -> DataFrame:
+    """Log entries that differ only in numbers and spacing, as one ``pattern``: counts, sources and time span.
+
+    An entry is a line that begins with a stamp; other lines, such as stack frames, are left out.  In a pattern each
+    number is ``#`` and each stretch of blanks one blank.  A re-sent line counts once, by its first ``line_id``.
+    """
+    line = F.col("line")
+    stamp_length = len("yyyy-MM-dd HH:mm:ss,SSS")
+    words = F.regexp_replace(F.regexp_replace(F.substr(line, F.lit(stamp_length + 1)), "[0-9]+", "#"), r"[ \t\r]+", " ")
+    entry = F.when(line.rlike("^" + LOG_STAMP_PATTERN), F.trim(words))
+    first = F.min_by(F.struct(entry.alias("pattern"), parse_log_stamp(F.left(line, F.lit(stamp_length))).alias("ts")), "line_id")
+    entries = (lines.groupBy("source", "line_no").agg(first.alias("_entry")).select("source", "_entry.*")
+               .filter("pattern is not null"))
+    # Counted per source first, so a message that everything logs is combined before it is shuffled.
+    by_source = entries.groupBy("pattern", "source").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return by_source.groupBy("pattern").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_sources"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))

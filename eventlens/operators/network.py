@@ -154,6 +154,12 @@ def connection_states(labelled: DataFrame) -> DataFrame:
 POLL_CHUNK = 1 << 14
 
 
+def numbered_polls(lines: DataFrame) -> DataFrame:
+    """The polls of each device, the distinct snapshot times of all its rows, numbered in ``_poll``; ``_polls`` counts them."""
+    return number_rows(lines.select("device", "snapshot_ts").distinct(), ["snapshot_ts"], ["device"],
+                       [F.date_trunc("day", "snapshot_ts")], name="_poll", total_name="_polls")
+
+
 def connection_lifetimes(lines: DataFrame) -> DataFrame:
     """Lives of connections: longest runs of successive polls of a device that all list the connection.
 
@@ -164,10 +170,8 @@ def connection_lifetimes(lines: DataFrame) -> DataFrame:
     Polls are numbered per device, so a life is a run of adjacent numbers.  Runs are found inside
     chunks of polls and then joined across chunks, so a socket that stays open for years is not one task.
     """
-    polls = number_rows(lines.select("device", "snapshot_ts").distinct(), ["snapshot_ts"], ["device"],
-                        [F.date_trunc("day", "snapshot_ts")], name="_poll", total_name="_polls")
     connection = ["device", "protocol", "local_ip", "local_port", "remote_ip", "remote_port"]
-    seen = (all_connections(lines).select(*connection, "snapshot_ts").distinct().join(polls, ["device", "snapshot_ts"])
+    seen = (all_connections(lines).select(*connection, "snapshot_ts").distinct().join(numbered_polls(lines), ["device", "snapshot_ts"])
             .withColumn("_chunk", F.floor(F.col("_poll") / POLL_CHUNK)))
     in_chunk = Window.partitionBy(*connection, "_chunk").orderBy("_poll")
     parts = (seen.withColumn("_run", F.col("_poll") - F.row_number().over(in_chunk))
@@ -181,3 +185,25 @@ def connection_lifetimes(lines: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
         F.sum(F.col("_to") - F.col("_from") + 1).alias("n_polls"),
         (F.max("_to") < F.max("_polls")).alias("closed")).drop("_life")
+
+
+def application_host_time(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Seconds per device, UTC day, application (``uid``) and remote host in which a socket between them was open.
+
+    The pause between two successive polls of a device counts if one socket is listed in both, and counts once however
+    many sockets there are.  Sockets without a remote end (port 0) are left out.
+
+    A listed socket stands at the end of one pause and at the start of the next, so each of its rows is sent to both;
+    a pause that received two different times was bridged.  No socket's history is ever sorted in one task.
+    """
+    socket = ["device", "uid", "protocol", "local_ip", "local_port", "remote_ip", "remote_port"]
+    listed = all_connections(lines).filter("remote_port <> 0").join(numbered_polls(lines), ["device", "snapshot_ts"])
+    bridged = (listed.select(*socket, "snapshot_ts", F.explode(F.array(F.col("_poll") - 1, F.col("_poll"))).alias("_pause"))
+               .groupBy(*socket, "_pause").agg(F.min("snapshot_ts").alias("_from"), F.max("snapshot_ts").alias("_to"))
+               .filter(F.col("_from") < F.col("_to")))
+    connected = resolve_hosts(bridged, hosts).select("device", "uid", "host", "_from", "_to").distinct()
+    days = connected.withColumn("day", F.explode(F.sequence(F.to_date("_from"), F.to_date("_to"))))
+    begin = F.greatest("_from", F.col("day").cast("timestamp"))
+    end = F.least("_to", F.date_add("day", 1).cast("timestamp"))
+    return (days.withColumn("_micros", F.unix_micros(end) - F.unix_micros(begin)).filter("_micros > 0")
+            .groupBy("device", "day", "uid", "host").agg((F.sum("_micros") / F.lit(1e6)).alias("seconds")))

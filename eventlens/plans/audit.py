@@ -123,6 +123,11 @@ def audit_requests(spark: SparkSession, data_dir: str, set_aside_path: str | Non
     return spark.read.parquet(target)
 
 
+def audit_access_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole access review: verbs that each user was allowed and refused per namespace and resource, to trim permissions."""
+    return ops.access_review(ops.merge_requests(ops.parse_requests(ops.drop_non_events(_lines(spark, data_dir)))))
+
+
 def audit_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-NonEvent lines that cannot be used for age analysis, with their reason."""
     return ops.quarantined(ops.drop_non_events(_lines(spark, data_dir)))
@@ -242,3 +247,14 @@ FROM r WHERE audit_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY audit_id ORDER BY coalesce(stage = 'ResponseComplete', false) DESC,
                            finished_at DESC NULLS LAST, line_id DESC) = 1
 """
+
+AUDIT_ACCESS_REVIEW_SQL = f"""
+SELECT username, namespace, resource,
+       coalesce(list_sort(list(DISTINCT verb) FILTER (code <> 403)), []) AS allowed_verbs,
+       coalesce(list_sort(list(DISTINCT verb) FILTER (code = 403)), []) AS refused_verbs,
+       count(*) FILTER (code <> 403)::BIGINT AS n_allowed, count(*) FILTER (code = 403)::BIGINT AS n_refused,
+       max(received_at) FILTER (code <> 403) AS last_allowed
+FROM ({AUDIT_REQUESTS_SQL})
+WHERE username IS NOT NULL AND verb IS NOT NULL AND resource IS NOT NULL AND code IS NOT NULL
+GROUP BY username, namespace, resource
+"""

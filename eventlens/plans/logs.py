@@ -68,6 +68,11 @@ def exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.exception_groups(ops.log_records(_lines(spark, data_dir)))
 
 
+def log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole log overview: what is logged, how often, by how many sources and since when."""
+    return ops.log_patterns(_lines(spark, data_dir))
+
+
 # DuckDB statement of distinct lines with their own and carried stamps.
 CARRIED_LINES_SQL = rf"""
 WITH d AS (SELECT DISTINCT ON (source, line_no) source, line_no, line FROM log_lines ORDER BY source, line_no),
@@ -170,3 +175,12 @@ SELECT exception_class, trace, count(*)::BIGINT AS n, count(DISTINCT source)::BI
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM t WHERE len(trace) > 0 GROUP BY exception_class, trace
 """
+
+LOG_PATTERNS_SQL = rf"""
+WITH d AS (SELECT source, arg_min(line, line_id) AS line FROM log_lines GROUP BY source, line_no),
+e AS (SELECT source, try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') AS ts,
+             trim(regexp_replace(regexp_replace(substr(line, 24), '[0-9]+', '#', 'g'), '[ \t\r]+', ' ', 'g'), ' ') AS pattern
+      FROM d WHERE regexp_matches(line, '^{_STAMP}'))
+SELECT pattern, count(*)::BIGINT AS n, count(DISTINCT source)::BIGINT AS n_sources, min(ts) AS first_ts, max(ts) AS last_ts
+FROM e GROUP BY pattern
+"""

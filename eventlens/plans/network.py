@@ -82,6 +82,12 @@ def connection_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.connection_lifetimes(read_table(spark, data_dir, "device_polls"))
 
 
+def app_host_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole screen-time job: how long each application of each device was connected to each remote host per day."""
+    use_utc(spark)
+    return ops.application_host_time(read_table(spark, data_dir, "device_polls"), read_table(spark, data_dir, "host_names"))
+
+
 _H = "[0-9A-Fa-f]"
 _B = r"[ \t]+"
 
@@ -206,3 +212,20 @@ SELECT device, protocol, local_ip, local_port, remote_ip, remote_port, min(snaps
        max(snapshot_ts) AS last_seen, count(*)::BIGINT AS n_polls, max(poll) < max(polls) AS closed
 FROM r GROUP BY device, protocol, local_ip, local_port, remote_ip, remote_port, run
 """
+
+APP_HOST_TIME_SQL = f"""
+WITH p AS (SELECT device, snapshot_ts, lead(snapshot_ts) OVER (PARTITION BY device ORDER BY snapshot_ts) AS next_ts
+           FROM (SELECT DISTINCT device, snapshot_ts FROM device_polls)),
+c AS (SELECT DISTINCT device, snapshot_ts, uid, remote_ip, (protocol, local_ip, local_port, remote_port) AS socket
+      FROM ({ALL_CONNECTIONS_SQL.replace("socket_lines", "device_polls")}) WHERE remote_port <> 0),
+s AS (SELECT DISTINCT a.device, a.uid, coalesce(h.host, regexp_replace(a.remote_ip, '^::ffff:', '')) AS host,
+             p.snapshot_ts AS t0, p.next_ts AS t1
+      FROM c a JOIN p USING (device, snapshot_ts)
+      JOIN c b ON b.device = a.device AND b.snapshot_ts = p.next_ts AND b.uid = a.uid AND b.remote_ip = a.remote_ip
+              AND b.socket = a.socket
+      LEFT JOIN host_names h ON h.ip = regexp_replace(a.remote_ip, '^::ffff:', '')),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', t0), t1, INTERVAL 1 DAY)) AS d0 FROM s)
+SELECT device, d0::DATE AS day, uid, host,
+       sum(epoch_us(least(t1, d0 + INTERVAL 1 DAY)) - epoch_us(greatest(t0, d0))) / 1e6 AS seconds
+FROM d GROUP BY ALL HAVING seconds > 0
+"""
