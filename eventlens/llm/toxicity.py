@@ -148,10 +148,12 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, sample: int = SAM
     toxic = texts.join(F.broadcast(chosen), "doc_id", "left_semi")  # no more than about `sample` ids
     others = _sampled(texts, wanted * members / max(total, 1), 5)
     every_member = F.explode(F.sequence(F.lit(0), F.lit(members - 1)))
-    examples = (toxic.select(F.lit(True).alias("toxic"), _sample_features("text").alias("features"))
-                .select(every_member.alias("member"), "toxic", "features")
-                .union(others.select(F.pmod(hash_order(7, F.col("doc_id")), F.lit(members)).cast("int"),
+    examples = (toxic.select("doc_id", F.lit(True).alias("toxic"), _sample_features("text").alias("features"))
+                .select(every_member.alias("member"), "doc_id", "toxic", "features")
+                .union(others.select(F.pmod(hash_order(7, F.col("doc_id")), F.lit(members)).cast("int"), "doc_id",
                                      F.lit(False), _sample_features("text"))))
+    # Fitting adds up rounding errors in the order of the rows, so each member gets its examples in a fixed order.
+    ordered = examples.repartition("member").sortWithinPartitions("member", "toxic", "doc_id").drop("doc_id")
 
     def fit_member(group: pa.Table) -> pa.Table:
         found = ([], [])
@@ -160,7 +162,7 @@ def train(docs: DataFrame, toxic_ids: DataFrame, prior: float, sample: int = SAM
             found = np.append(features, -1), np.append(weights, bias)
         return pa.table({"feature": pa.array(found[0], pa.int64()), "weight": pa.array(found[1], pa.float64())})
 
-    fitted = examples.groupBy("member").applyInArrow(fit_member, "feature long, weight double")
+    fitted = ordered.groupBy("member").applyInArrow(fit_member, "feature long, weight double")
     weights = {row.feature: row.weight / members for row in fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).collect()}
     return weights, weights.pop(-1, -30.0)
 

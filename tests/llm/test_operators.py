@@ -164,6 +164,15 @@ def test_tokens_decode_to_the_same_bytes_and_know_their_characters(spark):
     assert all(a < b for a, b in zip(starts, ends))
 
 
+def test_the_order_of_rows_does_not_change_what_is_learned(spark):
+    rows = [(i, " ".join(words(40, i) + ["vilewordish"] * (i % 7 == 0)), "a") for i in range(300)]  # stands for an insult
+    docs, toxic_ids = docs_df(spark, rows), spark.createDataFrame([(i,) for i in range(0, 300, 7)], "doc_id long")
+    first, second = (toxicity.train(docs.repartition(parts), toxic_ids, 0.1) for parts in (2, 7))
+    assert first[0].keys() == second[0].keys() and first[0]
+    for feature, weight in first[0].items():
+        assert abs(weight - second[0][feature]) < 1e-15
+
+
 def test_toxic_words_are_learned_without_clean_labels(spark):
     rng, rows = random.Random(3), []
     for i in range(600):
