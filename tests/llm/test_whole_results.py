@@ -65,6 +65,14 @@ def test_token_ids_equal_those_of_tiktoken(spark):
         assert len(spans) == row.n_tokens and spans[0, 0] == 0 and spans[-1, 1] == len(row.text)
 
 
+def test_tokens_are_stored_before_a_task_decodes_them(spark, capsys):
+    texts = ["a b", None, "", "é🙂 " * 50]
+    tokens = corpus_pipeline.tokenized(spark, documents(spark, texts), "")
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1  # each one needs a Python worker of its own in every task
+    assert {r.doc_id: (r.n_tokens > 0, r.exact) for r in tokens.collect()} == {i: (bool(t), True) for i, t in enumerate(texts)}
+
+
 def test_the_pipeline_runs_over_odd_documents(spark, tmp_path):
     rng = random.Random(4)
     texts = [" ".join(f"w{rng.randrange(5_000)}" for _ in range(60)) + (" vilewordish" if i % 6 == 0 else "") for i in range(150)]
